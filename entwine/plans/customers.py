@@ -171,3 +171,93 @@ def changed_since(spark: SparkSession, folder: str,
     from entwine.operators.sync import changed_since as keep_changed
     src = Tables(prepare(spark), folder).cust_source
     return keep_changed(src, since).select("c_custkey", "updated_at")
+
+
+# ---- SQL statements of the same results, for checking over the same Parquet tables -----------
+
+# Customer profiles after a first load (ANSI SQL with DuckDB's regexp and time functions).
+CUSTOMER_PROFILES_SQL = r"""
+WITH rollup AS (
+  SELECT o_custkey, count(*) AS order_count, sum(o_totalprice) AS total, max(o_orderdate) AS last_date
+  FROM order_source GROUP BY o_custkey),
+cand AS (
+  SELECT c.*, n.n_nationkey, n.n_name, g.r_name,
+         regexp_replace(c.c_acctbal, '^[[:space:]]+|[[:space:]]+$', '', 'g') AS bal
+  FROM cust_source c
+  JOIN src_nation n ON c.c_nationkey = n.n_nationkey
+  JOIN src_region g ON n.n_regionkey = g.r_regionkey)
+SELECT c_custkey AS custkey, CAST(c_custkey AS VARCHAR) AS source_ref, c_name AS canonical_name,
+       CASE WHEN bal IS NULL OR bal = '' THEN 0.0 ELSE TRY_CAST(bal AS DOUBLE) END AS account_balance_usd,
+       CAST(coalesce(r.order_count, 0) AS INTEGER) AS order_count,
+       CAST(coalesce(r.total, 0) AS DOUBLE) AS lifetime_spend_usd,
+       r.last_date AS last_order_date, n_nationkey AS nation_key, n_name AS nation, r_name AS region,
+       c_mktsegment AS market_segment,
+       CASE WHEN coalesce(r.order_count, 0) > 0 THEN 'active' ELSE 'prospect' END AS activity_state,
+       strftime(timezone('UTC', updated_at), '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS source_updated_at
+FROM cand LEFT JOIN rollup r ON cand.c_custkey = r.o_custkey
+WHERE c_name IS NOT NULL AND c_name <> '' AND updated_at IS NOT NULL
+  AND (bal IS NULL OR bal = ''
+       OR (regexp_full_match(bal, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+           AND isfinite(TRY_CAST(bal AS DOUBLE))))
+"""
+
+# Order rollup per customer key of the orders.
+CHILD_ROLLUP_SQL = """
+SELECT o_custkey, CAST(count(*) AS INTEGER) AS order_count, sum(o_totalprice) AS total_orderprice,
+       max(o_orderdate) AS last_order_date
+FROM order_source GROUP BY o_custkey
+"""
+
+# Every source customer with its order rollup, zeros without orders.
+DENORMALIZE_WITH_ROLLUP_SQL = """
+SELECT c.c_custkey, CAST(coalesce(count(o.o_orderkey), 0) AS INTEGER) AS order_count,
+       coalesce(sum(o.o_totalprice), 0) AS total_orderprice, max(o.o_orderdate) AS last_order_date
+FROM cust_source c LEFT JOIN order_source o ON o.o_custkey = c.c_custkey
+GROUP BY c.c_custkey
+"""
+
+# Customers with their nation and region.
+ENRICH_DIMENSIONS_SQL = """
+SELECT c.c_custkey, n.n_nationkey, n.n_name, n.n_regionkey, g.r_name
+FROM cust_source c JOIN src_nation n ON c.c_nationkey = n.n_nationkey
+JOIN src_region g ON n.n_regionkey = g.r_regionkey
+"""
+
+# Orders naming no source customer.
+ORPHAN_ORDERS_SQL = """
+SELECT o.o_orderkey, o.o_custkey, o.o_totalprice FROM order_source o
+WHERE NOT EXISTS (SELECT 1 FROM cust_source c WHERE c.c_custkey = o.o_custkey)
+"""
+
+# Customers whose orders changed after the customer row.
+STALE_ROLLUPS_SQL = """
+SELECT c.c_custkey, c.updated_at AS customer_updated_at, max(o.updated_at) AS latest_order_update,
+       count(*) FILTER (WHERE o.updated_at > c.updated_at) AS orders_after
+FROM cust_source c JOIN order_source o ON o.o_custkey = c.c_custkey
+WHERE c.updated_at IS NOT NULL
+GROUP BY c.c_custkey, c.updated_at
+HAVING count(*) FILTER (WHERE o.updated_at > c.updated_at) > 0
+"""
+
+# Customer entities whose source key is gone.
+VANISHED_SOURCE_ROWS_SQL = """
+SELECT e.object_id, e.source_ref, e.canonical_name FROM entity_store e
+WHERE e.subtype = 'customer' AND e.source = 'tpch'
+  AND NOT EXISTS (SELECT 1 FROM cust_source c WHERE CAST(c.c_custkey AS VARCHAR) = e.source_ref)
+"""
+
+# Balance text as a number or an error.
+NORMALIZE_NUMBERS_SQL = r"""
+WITH t AS (SELECT c_custkey, c_acctbal,
+                  regexp_replace(c_acctbal, '^[[:space:]]+|[[:space:]]+$', '', 'g') AS bal
+           FROM cust_source),
+v AS (SELECT c_custkey, bal,
+             CASE WHEN regexp_full_match(bal, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN TRY_CAST(bal AS DOUBLE) END AS parsed
+      FROM t)
+SELECT c_custkey,
+       CASE WHEN bal IS NULL OR bal = '' THEN 0.0
+            WHEN parsed IS NOT NULL AND isfinite(parsed) THEN parsed END AS value,
+       NOT (bal IS NULL OR bal = '' OR (parsed IS NOT NULL AND isfinite(parsed))) AS is_error
+FROM v
+"""
