@@ -301,3 +301,14 @@ def extract_context_fields(spark: SparkSession, folder: str) -> DataFrame:
         typed("$.temporals.source_updated_at", _is_string, "string").alias("source_updated_at"),
         F.when(_kind(doc, "$.attributes.tags").startswith("ARRAY"),
                F.try_variant_get(doc, "$.attributes.tags", "array<string>")).alias("tags"))
+
+
+def validate_context_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Every violation of the declared customer context schema in customer staging rows."""
+    from entwine.functions.context_schema import context_violations
+
+    st = _tables(spark, folder).stage_rows.where(
+        (F.col("subtype") == "customer") & F.col("context").isNotNull())
+    found = st.select("staging_id", F.explode(context_violations("context")).alias("v"))
+    return found.select("staging_id", F.col("v.path").alias("path"),
+                        F.col("v.check").alias("check")).distinct()
