@@ -312,3 +312,96 @@ def validate_context_schema(spark: SparkSession, folder: str) -> DataFrame:
     found = st.select("staging_id", F.explode(context_violations("context")).alias("v"))
     return found.select("staging_id", F.col("v.path").alias("path"),
                         F.col("v.check").alias("check")).distinct()
+
+
+# ---- SQL statements of the same results, for checking over the same Parquet tables -----------
+
+# Rows per rejection reason within each batch, ranked.
+REJECTION_REASONS_SQL = """
+SELECT batch_id, last_error, count(*) AS rows,
+       CAST(row_number() OVER (PARTITION BY batch_id ORDER BY count(*) DESC, last_error) AS INTEGER) AS rank
+FROM stage_rows WHERE last_error IS NOT NULL GROUP BY batch_id, last_error
+"""
+
+# Row states per batch and mode.
+BATCH_STATES_SQL = """
+SELECT batch_id, mode, count(*) AS rows,
+       count(*) FILTER (WHERE promoted_at IS NULL AND last_error IS NULL) AS pending,
+       count(*) FILTER (WHERE promoted_at IS NULL AND last_error IS NOT NULL) AS held,
+       count(*) FILTER (WHERE promoted_at IS NOT NULL AND last_error IS NULL) AS accepted,
+       count(*) FILTER (WHERE promoted_at IS NOT NULL AND last_error IS NOT NULL) AS rejected,
+       min(ingested_at) AS first_ingested, max(promoted_at) AS last_promoted
+FROM stage_rows GROUP BY batch_id, mode
+"""
+
+# Entities per subtype with staging rejects.
+LOAD_VERIFICATION_SQL = """
+SELECT e.subtype, e.entities, coalesce(r.rejects, 0) AS rejects, r.first_error
+FROM (SELECT subtype, count(*) AS entities FROM entity_store GROUP BY subtype) e
+LEFT JOIN (SELECT subtype, count(*) AS rejects, min(last_error) AS first_error FROM stage_rows
+           WHERE promoted_at IS NOT NULL AND last_error IS NOT NULL GROUP BY subtype) r
+  ON r.subtype = e.subtype
+"""
+
+# The twenty newest rejected staging rows.
+RECENT_REJECTS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY promoted_at DESC, staging_id DESC) AS INTEGER) AS rank,
+         staging_id, batch_id, canonical_name, last_error, promoted_at
+  FROM stage_rows WHERE last_error IS NOT NULL AND promoted_at IS NOT NULL) WHERE rank <= 20
+"""
+
+# The twenty identities with the most staging rows.
+HOT_IDENTITIES_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, subtype, canonical_name) AS INTEGER) AS rank,
+         subtype, canonical_name, count(*) AS rows, count(*) FILTER (WHERE promoted_at IS NULL) AS pending
+  FROM stage_rows WHERE subtype IS NOT NULL AND canonical_name IS NOT NULL
+  GROUP BY subtype, canonical_name) WHERE rank <= 20
+"""
+
+# Changes per UTC day and type.
+CHANGE_ACTIVITY_DAILY_SQL = """
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, change_type, count(*) AS entries,
+       count(DISTINCT subject_id) AS subjects
+FROM change_log GROUP BY 1, 2
+"""
+
+# Unresolved dead letters per pipeline and reason.
+OPEN_DEAD_LETTERS_SQL = """
+SELECT pipeline_name, reason_code, count(*) AS open, min(rejected_at) AS oldest, max(rejected_at) AS newest
+FROM dead_letter WHERE reprocessed_at IS NULL GROUP BY pipeline_name, reason_code
+"""
+
+# The five latest runs of every pipeline.
+RECENT_RUNS_SQL = """
+SELECT * FROM (
+  SELECT pipeline_name,
+         CAST(row_number() OVER (PARTITION BY pipeline_name ORDER BY started_at DESC, run_id DESC) AS INTEGER) AS rank,
+         run_id, mode, status, started_at,
+         (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS duration_s, rows_inserted, rows_rejected
+  FROM run_ledger) WHERE rank <= 5
+"""
+
+# Run counts, success rate and nearest-rank duration percentiles.
+RUN_DURATION_STATS_SQL = """
+WITH d AS (SELECT pipeline_name, mode, status,
+                  (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS dur FROM run_ledger),
+r AS (SELECT pipeline_name, mode, dur,
+             row_number() OVER (PARTITION BY pipeline_name, mode ORDER BY dur) AS rn,
+             count(*) OVER (PARTITION BY pipeline_name, mode) AS n
+      FROM d WHERE dur IS NOT NULL),
+p AS (SELECT pipeline_name, mode,
+             min(dur) FILTER (WHERE rn >= ceil(0.5 * n)) AS p50_s,
+             min(dur) FILTER (WHERE rn >= ceil(0.95 * n)) AS p95_s, max(dur) AS max_s
+      FROM r GROUP BY pipeline_name, mode)
+SELECT s.pipeline_name, s.mode, s.runs, s.succeeded, s.failed, s.running,
+       CASE WHEN s.succeeded + s.failed > 0 THEN s.succeeded / (s.succeeded + s.failed) END AS success_rate,
+       p.p50_s, p.p95_s, p.max_s
+FROM (SELECT pipeline_name, mode, count(*) AS runs,
+             count(*) FILTER (WHERE status = 'succeeded') AS succeeded,
+             count(*) FILTER (WHERE status = 'failed') AS failed,
+             count(*) FILTER (WHERE status = 'running') AS running
+      FROM d GROUP BY pipeline_name, mode) s
+LEFT JOIN p ON p.pipeline_name = s.pipeline_name AND p.mode = s.mode
+"""

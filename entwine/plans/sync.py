@@ -165,7 +165,7 @@ def expire_runs_in_ledger(ledger: DataFrame, as_of: str = DEFAULT_AS_OF,
 def latest_feed_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The newest version of each customer in the change feed (largest updated_at, then offset)."""
     feed = _tables(spark, folder).cust_feed
-    cols = feed.columns
+    cols = ["c_custkey", "feed_offset"] + [c for c in feed.columns if c not in ("c_custkey", "feed_offset")]
     latest = feed.groupBy("c_custkey").agg(
         F.max_by(F.struct(*cols), F.struct("updated_at", "feed_offset")).alias("r"))
     return latest.select("r.*")
@@ -330,3 +330,54 @@ def reprocess_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Open dead letters retried through the customer mapping rules."""
     dl = _tables(spark, folder).dead_letter.where(F.col("reprocessed_at").isNull())
     return reprocess_check(dl).select("rejection_id", F.col("error").isNull().alias("passed"), "error")
+
+
+# ---- SQL statements of the same results, for checking over the same Parquet tables -----------
+
+# The watermark of each pipeline's most recently started successful run.
+LATEST_SUCCESSFUL_WATERMARK_SQL = """
+SELECT pipeline_name, run_id, watermark_set AS watermark FROM (
+  SELECT *, row_number() OVER (PARTITION BY pipeline_name ORDER BY started_at DESC, run_id DESC) AS rn
+  FROM run_ledger WHERE status = 'succeeded') WHERE rn = 1
+"""
+
+# Runs still running an hour before 2026-04-01.
+EXPIRE_ORPHAN_RUNS_SQL = """
+SELECT run_id, pipeline_name, started_at, 'failed' AS new_status FROM run_ledger
+WHERE status = 'running' AND started_at < TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 1 HOUR
+"""
+
+# The newest version of each customer in the feed.
+LATEST_FEED_VERSIONS_SQL = """
+SELECT c_custkey, feed_offset, c_name, c_address, c_nationkey, c_phone, c_acctbal, c_mktsegment,
+       c_comment, updated_at, arrived_at
+FROM (SELECT *, row_number() OVER (PARTITION BY c_custkey ORDER BY updated_at DESC, feed_offset DESC) AS rn
+      FROM cust_feed) WHERE rn = 1
+"""
+
+# Stored customer entities of the keys in the feed.
+LOOKUP_BY_SOURCE_REF_SQL = """
+SELECT object_id, source_ref, canonical_name FROM entity_store
+WHERE subtype = 'customer' AND source = 'tpch'
+  AND source_ref IN (SELECT CAST(c_custkey AS VARCHAR) FROM cust_feed)
+"""
+
+# Feed rows a strict watermark sync never reads.
+MISSED_LATE_ROWS_SQL = """
+WITH runs AS (SELECT started_at, CAST(watermark_set AS TIMESTAMPTZ) AS wm FROM run_ledger
+              WHERE pipeline_name = 'customer_sync' AND status = 'succeeded'
+                AND watermark_set IS NOT NULL AND watermark_set <> ''),
+feed AS (SELECT DISTINCT feed_offset, c_custkey, updated_at, arrived_at FROM cust_feed),
+j AS (SELECT f.feed_offset, f.c_custkey, f.updated_at, f.arrived_at,
+             (SELECT max(r.wm) FROM runs r WHERE r.started_at < f.arrived_at) AS watermark
+      FROM feed f)
+SELECT feed_offset, c_custkey, updated_at, arrived_at, watermark,
+       (epoch_us(arrived_at) - epoch_us(updated_at)) / 1e6 AS lag_seconds
+FROM j WHERE watermark IS NOT NULL AND watermark >= updated_at
+"""
+
+# Retention candidates: resolved more than seven days before 2026-04-01.
+STAGING_RETENTION_SQL = """
+SELECT count(*) AS candidates, CAST(0 AS BIGINT) AS deleted FROM stage_rows
+WHERE promoted_at IS NOT NULL AND promoted_at < TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 7 DAY
+"""

@@ -7,8 +7,10 @@ import math
 import duckdb
 import pytest
 
+from entwine.plans import audit as A
 from entwine.plans import customers as C
 from entwine.plans import loading as L
+from entwine.plans import sync as Y
 from entwine.tables import LOADER_TABLES, SOURCE_TABLES, table_path
 
 PAIRS = [
@@ -22,6 +24,21 @@ PAIRS = [
     (C.normalize_numbers, C.NORMALIZE_NUMBERS_SQL),
     (L.pending_rows, L.PENDING_ROWS_SQL),
     (L.match_identity, L.MATCH_IDENTITY_SQL),
+    (A.rejection_reasons, A.REJECTION_REASONS_SQL),
+    (A.batch_states, A.BATCH_STATES_SQL),
+    (A.load_verification, A.LOAD_VERIFICATION_SQL),
+    (A.recent_rejects, A.RECENT_REJECTS_SQL),
+    (A.hot_identities, A.HOT_IDENTITIES_SQL),
+    (A.change_activity_daily, A.CHANGE_ACTIVITY_DAILY_SQL),
+    (A.open_dead_letters, A.OPEN_DEAD_LETTERS_SQL),
+    (A.recent_runs, A.RECENT_RUNS_SQL),
+    (A.run_duration_stats, A.RUN_DURATION_STATS_SQL),
+    (Y.latest_successful_watermark, Y.LATEST_SUCCESSFUL_WATERMARK_SQL),
+    (Y.expire_orphan_runs, Y.EXPIRE_ORPHAN_RUNS_SQL),
+    (Y.latest_feed_versions, Y.LATEST_FEED_VERSIONS_SQL),
+    (Y.lookup_by_source_ref, Y.LOOKUP_BY_SOURCE_REF_SQL),
+    (Y.missed_late_rows, Y.MISSED_LATE_ROWS_SQL),
+    (Y.staging_retention, Y.STAGING_RETENTION_SQL),
 ]
 
 
@@ -56,7 +73,7 @@ def duck_rows(folder, sql):
 
 
 @pytest.mark.parametrize("query,sql", PAIRS, ids=[q.__name__ for q, _ in PAIRS])
-@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_query_matches_sql(spark, which, query, sql):
     from conftest import data_dir
 
