@@ -3,8 +3,12 @@
 Candidates come from prefix filtering (Chaudhuri et al., 2006; Vernica et al., 2010): order every
 record's tokens by global frequency, rarest first; two sets with Jaccard similarity of at least
 ``t`` must share a token among the first ``|A| - ceil(t * |A|) + 1`` of each. Records are joined
-on their prefix tokens only, pairs outside the length bound ``t * |A| <= |B| <= |A| / t`` are
-dropped, and every surviving pair is verified exactly. Nothing is capped, so the result is exact.
+on their prefix tokens only. Pairs outside the length bound ``t * |A| <= |B| <= |A| / t`` are
+dropped, and so are joined rows failing the positional bound of PPJoin (Xiao et al., 2008): at
+the first shared token, at positions i and j, the overlap is at most
+``1 + min(|A| - i, |B| - j)`` and must reach ``ceil(t / (1 + t) * (|A| + |B|))``. A true pair
+passes at its first shared token, so the filters lose nothing. Every surviving pair is verified
+exactly; nothing is capped.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ def _with_prefix(records: DataFrame, freq: DataFrame, threshold: float) -> DataF
     w = Window.partitionBy("id").orderBy("df", "token")
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(EPS)) + 1
     return (ranked.withColumn("pos", F.row_number().over(w))
-            .where(F.col("pos") <= prefix_len).select("id", "block", "n", "token"))
+            .where(F.col("pos") <= prefix_len).select("id", "block", "n", "token", "pos"))
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
@@ -36,11 +40,16 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     tokens = left.select(F.explode("tokens").alias("token")).unionAll(
         right.select(F.explode("tokens").alias("token")))
     freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    lp = _with_prefix(left, freq, threshold).withColumnRenamed("id", "left_id").withColumnRenamed("n", "ln")
-    rp = _with_prefix(right, freq, threshold).withColumnRenamed("id", "right_id").withColumnRenamed("n", "rn")
+    lp = _with_prefix(left, freq, threshold).select(
+        F.col("id").alias("left_id"), "block", "token", F.col("n").alias("ln"), F.col("pos").alias("lpos"))
+    rp = _with_prefix(right, freq, threshold).select(
+        F.col("id").alias("right_id"), "block", "token", F.col("n").alias("rn"), F.col("pos").alias("rpos"))
+    needed = F.ceil(F.lit(threshold / (1 + threshold)) * (F.col("ln") + F.col("rn")) - F.lit(EPS))
+    bound = 1 + F.least(F.col("ln") - F.col("lpos"), F.col("rn") - F.col("rpos"))
     cand = (lp.join(rp, ["block", "token"])
             .where((F.col("rn") >= F.col("ln") * threshold - EPS)
-                   & (F.col("rn") <= F.col("ln") / threshold + EPS))
+                   & (F.col("rn") <= F.col("ln") / threshold + EPS)
+                   & (bound >= needed))
             .select("left_id", "right_id").distinct())
     lt = left.select(F.col("id").alias("left_id"), F.col("tokens").alias("lt"))
     rt = right.select(F.col("id").alias("right_id"), F.col("tokens").alias("rt"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from entwine.functions.json_columns import json_kind
 from entwine.operators import upsert as U
+from entwine.session import materialize
 
 ENVELOPE = ("subtype", "source", "source_ref", "canonical_name")
 # Fields a sync checks, in this order; the first failing one names the error.
@@ -106,7 +107,7 @@ def drain_outcomes(staging: DataFrame, store: DataFrame,
     Returns staging_id, batch_id, the envelope, outcome, error, changed_paths (sorted, empty unless
     updated), and the fold's per-chunk end documents for building the new entity table.
     """
-    pending = validate_bulk(pending_incremental(staging))
+    pending = materialize(validate_bulk(pending_incremental(staging)))
     rejected = pending.where(F.col("error").isNotNull()).select(
         "staging_id", "batch_id", *ENVELOPE, F.lit(U.REJECTED).alias("outcome"), "error",
         F.array().cast("array<string>").alias("changed_paths"),

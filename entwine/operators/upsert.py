@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from entwine.functions import documents as D
 from entwine.operators.ordered import dense_numbers, none_if_nan, scan_sorted_groups
+from entwine.session import materialize
 
 IDENTITY = ["subtype", "canonical_name"]
 DEFAULT_CHUNK_WIDTH = 65536
@@ -129,6 +130,7 @@ def fold_in_order(rows: DataFrame, store: DataFrame,
     keyed = rows.select(F.col("order_key").cast("bigint").alias("order_key"), *IDENTITY,
                         "source", "source_ref", "context", tag.alias("tag"),
                         F.expr(f"order_key div {int(chunk_width)}").cast("bigint").alias("chunk"))
+    keyed = materialize(keyed)
     stored = store.select(*IDENTITY, F.col("context").alias("stored_context"))
 
     spans = keyed.groupBy(*IDENTITY).agg(F.min("chunk").alias("c0"), F.max("chunk").alias("c1"))

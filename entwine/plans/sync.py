@@ -42,9 +42,12 @@ def initial_entities(t: Tables) -> DataFrame:
     """Entities a first load inserts: smallest key per identity, identities not yet stored."""
     mapped = M.mapped_customers(
         M.customer_candidates(t.cust_source, t.order_source, t.src_nation, t.src_region))
-    winners = mapped.groupBy(*U.IDENTITY).agg(F.min("c_custkey").alias("c_custkey"))
-    fresh = winners.join(t.entity_store.select(*U.IDENTITY), U.IDENTITY, "left_anti")
-    return mapped.join(fresh.select("c_custkey"), "c_custkey", "left_semi")
+    # min_by keeps the winning row itself, so the mapped rows are computed once; the aggregate
+    # combines map-side, so a name shared by many keys costs one partial row per split.
+    row = F.struct("c_custkey", "source", "source_ref", "context", "partition_key")
+    winners = (mapped.groupBy(*U.IDENTITY).agg(F.min_by(row, F.col("c_custkey")).alias("w"))
+               .select(*U.IDENTITY, "w.*"))
+    return winners.join(t.entity_store.select(*U.IDENTITY), U.IDENTITY, "left_anti")
 
 
 def initial_load(spark: SparkSession, folder: str) -> DataFrame:

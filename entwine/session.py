@@ -92,3 +92,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Compute a DataFrame once and cut its lineage (a reliable checkpoint in the shared folder).
+
+    Used where one input feeds several later scans, so the source is read and joined once, and a
+    lost executor is recovered from the checkpoint rather than by recomputing the whole lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

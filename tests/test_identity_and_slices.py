@@ -100,3 +100,24 @@ def test_key_ranges_small_case(spark):
 
 def test_future_since_gives_no_slices(spark, odd):
     assert X.scan_by_key_values(spark, odd, since="2099-01-01 00:00:00+00").count() == 0
+
+
+def test_fuzzy_candidates_equal_all_pairs_on_odd(spark, odd):
+    from entwine.tables import Tables
+
+    t = Tables(spark, odd)
+    pending = [r for r in t.stage_rows.collect()
+               if r.promoted_at is None and r.canonical_name not in (None, "")]
+    stored = t.entity_store.collect()
+    grams = {}
+    want = set()
+    for p in pending:
+        gp = grams.setdefault(p.canonical_name, trigrams(p.canonical_name))
+        for e in stored:
+            if e.subtype != p.subtype or e.canonical_name == p.canonical_name:
+                continue
+            ge = grams.setdefault(e.canonical_name, trigrams(e.canonical_name))
+            if gp and ge and len(gp & ge) / len(gp | ge) >= 0.8:
+                want.add((p.staging_id, e.object_id))
+    got = {(r.staging_id, r.object_id) for r in I.fuzzy_identity_candidates(spark, odd).collect()}
+    assert got == want
