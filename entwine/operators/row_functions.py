@@ -20,8 +20,13 @@ from pyspark.sql import types as T
 from entwine.operators.ordered import none_if_nan
 
 
-def apply_row_function(df: DataFrame, fn: Callable[[dict], dict], schema: T.StructType) -> DataFrame:
-    """``fn`` applied to every row; output columns of ``schema`` plus ``error`` (NULL when OK)."""
+def apply_row_function(df: DataFrame, fn: Callable[[dict], dict], schema: T.StructType,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
+    """``fn`` applied to every row; output columns of ``schema`` plus ``error`` (NULL when OK).
+
+    Columns named in ``keep`` (present in both the input and ``schema``) are copied from the
+    input row when the call fails, so failed rows can still be routed by key.
+    """
     out_schema = T.StructType(list(schema.fields) + [T.StructField("error", T.StringType())])
     names = out_schema.fieldNames()
 
@@ -34,7 +39,8 @@ def apply_row_function(df: DataFrame, fn: Callable[[dict], dict], schema: T.Stru
                     result = dict(fn(clean))
                     result["error"] = None
                 except Exception as exc:
-                    result = {"error": f"{type(exc).__name__}: {exc}"}
+                    result = {k: clean.get(k) for k in keep}
+                    result["error"] = f"{type(exc).__name__}: {exc}"
                 out.append(result)
             yield pd.DataFrame(out, columns=names)
 

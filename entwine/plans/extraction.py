@@ -61,7 +61,7 @@ def custom_row_transformer(spark: SparkSession, folder: str) -> DataFrame:
     views = {name: getattr(t, name) for name in ("cust_source", "order_source", "src_nation",
                                                  "src_region")}
     rows = read_sql_slices(spark, CUSTOMER_EXTRACTION_SQL, views, "c_nationkey")
-    return apply_row_function(rows, customer_row_to_entity, ENTITY_ROW_SCHEMA)
+    return apply_row_function(rows, customer_row_to_entity, ENTITY_ROW_SCHEMA, keep=("c_custkey",))
 
 
 def bulk_delivery(spark: SparkSession, folder: str, chunk_size: int = 500) -> DataFrame:

@@ -171,7 +171,7 @@ def entity_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """The change-log rows a drain appends: created and updated outcomes only."""
     t = _tables(spark, folder)
     outcomes = _drain(t)
-    return change_log_rows(outcomes, drained_table(t, outcomes))
+    return change_log_rows(outcomes, drained_table(t, outcomes)).orderBy("staging_id")
 
 
 def outcome_totals(spark: SparkSession, folder: str,
