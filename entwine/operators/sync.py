@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from entwine.functions.values import watermark_from_text
 
 
-def changed_since(rows: DataFrame, since: str | None, column: str = "updated_at") -> DataFrame:
+def changed_since(rows: DataFrame, since: str | None, column: str = "updated_at",
+                  lookback_seconds: int = 0) -> DataFrame:
     """Rows changed strictly after ``since`` (watermark text); NULL or '' keeps every row.
 
+    ``lookback_seconds`` moves the bound back, so rows committed late at or below the saved
+    watermark are read again; rows already applied come out unchanged, so re-reading is safe.
     The bound is a literal, so the comparison reaches the Parquet scan as a pushed filter.
     """
     if since is None or since.strip() == "":
         return rows
     bound = watermark_from_text(F.lit(since))
+    if lookback_seconds:
+        bound = bound - F.make_dt_interval(secs=F.lit(int(lookback_seconds)))
     return rows.where(F.col(column) > bound)
 
-
-def changed_after(rows: DataFrame, bound_ts: F.Column | None, column: str = "updated_at") -> DataFrame:
-    """Rows changed strictly after a timestamp column expression; NULL keeps every row."""
-    if bound_ts is None:
-        return rows
-    return rows.where(bound_ts.isNull() | (F.col(column) > bound_ts))

@@ -129,7 +129,8 @@ def run_initial_load(spark: SparkSession, source: str, wh: Warehouse, run_id: st
 
 def run_incremental_sync(spark: SparkSession, source: str, wh: Warehouse, run_id: str | None = None,
                          batch_id: str | None = None, since: str | None = None,
-                         as_of: str = "2026-04-01 00:00:00+00", fail_before_ledger: bool = False) -> str:
+                         as_of: str = "2026-04-01 00:00:00+00", fail_before_ledger: bool = False,
+                         lookback_seconds: int = 0) -> str:
     """Sync customers changed after the saved watermark (or ``since``): stage them as one
     incremental batch, drain it in key order, write back the staging rows, the entity table, the
     change log and dead letters, and save the captured watermark only on success."""
@@ -142,7 +143,7 @@ def run_incremental_sync(spark: SparkSession, source: str, wh: Warehouse, run_id
 
     def body():
         watermark = _source_watermark(t.cust_source)
-        changed = changed_since(t.cust_source, bound)
+        changed = changed_since(t.cust_source, bound, lookback_seconds=lookback_seconds)
         candidates = wh.write(run_id, "candidates", M.with_mapping_check(
             M.customer_candidates(changed, t.order_source, t.src_nation, t.src_region,
                                   restrict_orders=True)))

@@ -75,9 +75,10 @@ def stage_batch(spark: SparkSession, folder: str,
 
 # ---- incremental sync ----------------------------------------------------------------------
 
-def sync_outcomes(t: Tables, since: str | None, chunk_width: int = U.DEFAULT_CHUNK_WIDTH) -> DataFrame:
+def sync_outcomes(t: Tables, since: str | None, chunk_width: int = U.DEFAULT_CHUNK_WIDTH,
+                  lookback_seconds: int = 0) -> DataFrame:
     """Outcome per source row changed after ``since``: created, updated, unchanged or failed."""
-    changed = changed_since(t.cust_source, since)
+    changed = changed_since(t.cust_source, since, lookback_seconds=lookback_seconds)
     candidates = M.with_mapping_check(
         M.customer_candidates(changed, t.order_source, t.src_nation, t.src_region,
                               restrict_orders=True))
@@ -94,11 +95,13 @@ def sync_outcomes(t: Tables, since: str | None, chunk_width: int = U.DEFAULT_CHU
     return applied.unionByName(failed)
 
 
-def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers changed since the saved watermark, applied in key order to the entity store."""
+def incremental_sync(spark: SparkSession, folder: str, lookback_seconds: int = 0) -> DataFrame:
+    """Customers changed since the saved watermark, applied in key order to the entity store.
+
+    ``lookback_seconds`` (default 0, the strict bound) re-reads a margin below the watermark."""
     t = _tables(spark, folder)
     since = LG.saved_watermark(t.run_ledger, M.PIPELINE_NAME)
-    return sync_outcomes(t, since)
+    return sync_outcomes(t, since, lookback_seconds=lookback_seconds)
 
 
 def replay_window(spark: SparkSession, folder: str, since: str = DEFAULT_REPLAY_SINCE) -> DataFrame:
@@ -174,6 +177,23 @@ def latest_feed_versions(spark: SparkSession, folder: str) -> DataFrame:
     return latest.select("r.*")
 
 
+def feed_lateness_daily(spark: SparkSession, folder: str, late_after_seconds: int = 3600) -> DataFrame:
+    """How late change-feed rows arrive, per UTC day of arrival, to size a sync's look-back.
+
+    Redeliveries count once. lag is arrived_at minus updated_at in seconds; late counts rows with
+    a lag above ``late_after_seconds``; p50 and p99 are nearest-rank percentiles.
+    """
+    feed = _tables(spark, folder).cust_feed.dropDuplicates(["feed_offset"])
+    lagged = feed.select(F.to_date("arrived_at").alias("day"),
+                         seconds_between(F.col("arrived_at"), F.col("updated_at")).alias("lag_s"))
+    return lagged.groupBy("day").agg(
+        F.count(F.lit(1)).alias("offsets"),
+        F.count_if(F.col("lag_s") > late_after_seconds).alias("late"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag_s)").cast("double").alias("p50_lag_s"),
+        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY lag_s)").cast("double").alias("p99_lag_s"),
+        F.max("lag_s").alias("max_lag_s"))
+
+
 def lookup_by_source_ref(spark: SparkSession, folder: str) -> DataFrame:
     """Stored customer entities of the source keys that appear in the change feed."""
     t = _tables(spark, folder)
@@ -384,3 +404,16 @@ STAGING_RETENTION_SQL = """
 SELECT count(*) AS candidates, CAST(0 AS BIGINT) AS deleted FROM stage_rows
 WHERE promoted_at IS NOT NULL AND promoted_at < TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 7 DAY
 """
+
+# Feed lateness per UTC day of arrival (nearest-rank percentiles).
+FEED_LATENESS_DAILY_SQL = """
+WITH f AS (SELECT DISTINCT feed_offset, updated_at, arrived_at FROM cust_feed),
+l AS (SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS day,
+             (epoch_us(arrived_at) - epoch_us(updated_at)) / 1e6 AS lag_s FROM f),
+r AS (SELECT day, lag_s, row_number() OVER (PARTITION BY day ORDER BY lag_s) AS rn,
+             count(*) OVER (PARTITION BY day) AS n FROM l)
+SELECT day, count(*) AS offsets, count(*) FILTER (WHERE lag_s > 3600) AS late,
+       min(lag_s) FILTER (WHERE rn >= ceil(0.5 * n)) AS p50_lag_s,
+       min(lag_s) FILTER (WHERE rn >= ceil(0.99 * n)) AS p99_lag_s, max(lag_s) AS max_lag_s
+FROM r GROUP BY day
+"""

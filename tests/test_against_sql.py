@@ -39,6 +39,7 @@ PAIRS = [
     (Y.lookup_by_source_ref, Y.LOOKUP_BY_SOURCE_REF_SQL),
     (Y.missed_late_rows, Y.MISSED_LATE_ROWS_SQL),
     (Y.staging_retention, Y.STAGING_RETENTION_SQL),
+    (Y.feed_lateness_daily, Y.FEED_LATENESS_DAILY_SQL),
 ]
 
 
