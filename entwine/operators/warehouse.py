@@ -1,8 +1,8 @@
 """Where jobs write: plain Parquet per run, and a ledger that readers follow.
 
 A warehouse starts from a seed folder holding the loader's tables. Every run writes what it
-produces under ``runs/<run_id>/`` (new snapshots of the entity and staging tables, and the rows
-it appends to the change log and dead letters) and appends events to ``run_ledger/``: one when it
+produces under ``runs/<run_id>/`` (new snapshots of the entity, staging and dead-letter tables,
+and the rows it appends to the change log) and appends events to ``run_ledger/``: one when it
 starts and one when it finishes, the finish written last. A run's output counts only once its
 ``succeeded`` event is in the ledger, so a run that fails half-way leaves nothing visible and a
 rerun starts from the same state. This assumes one writer per warehouse.
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from entwine.operators.ledger import LEDGER_COLUMNS, SUCCEEDED
 from entwine.tables import read_table
 
-SNAPSHOT_TABLES = ("entity_store", "stage_rows")
-APPENDED_TABLES = ("change_log", "dead_letter")
+SNAPSHOT_TABLES = ("entity_store", "stage_rows", "dead_letter")
+APPENDED_TABLES = ("change_log",)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -26,6 +26,12 @@ from entwine.session import prepare
 from entwine.tables import Tables
 
 
+DEFAULT_AS_OF = "2026-04-01 00:00:00+00"
+MAINTENANCE = "maintenance"
+# Ledger name of runs that promote, drain or tidy without reading the source.
+UPKEEP_PIPELINE = f"{M.PIPELINE_NAME}_upkeep"
+
+
 class GateFailed(RuntimeError):
     """A staged batch holds fewer rows than the minimum."""
 
@@ -58,18 +64,69 @@ def _log_rows(rows: DataFrame, first_id: int, as_of) -> DataFrame:
                            "metadata", as_of.alias("created_at"))
 
 
-def _run(wh: Warehouse, run_id: str, mode: str, batch_id: str, as_of, body, watermark_used=None):
+def _promote(wh: Warehouse, run_id: str, staging: DataFrame, considered: DataFrame, store: DataFrame,
+             ts) -> tuple[int, int]:
+    """Promote the pending initial rows of ``considered``; write staging, entities and markers."""
+    outcomes = wh.write(run_id, "promote_outcomes", S.promote_outcomes(considered, store))
+    answered = outcomes.where(F.col("outcome").isin("rejected", "inserted", "skipped"))
+    stamped = (staging.join(answered.select("staging_id", F.col("last_error").alias("_err"),
+                                            F.lit(True).alias("_hit")), "staging_id", "left")
+               .withColumn("promoted_at", F.when(F.col("_hit"), ts).otherwise(F.col("promoted_at")))
+               .withColumn("last_error", F.when(F.col("_hit"), F.col("_err")).otherwise(F.col("last_error")))
+               .drop("_err", "_hit"))
+    inserted = outcomes.where(F.col("outcome") == "inserted")
+    new_entities = dense_numbers(inserted.select(*U.IDENTITY, "source", "source_ref", "context"),
+                                 U.IDENTITY, F.lit(_next_ids(store, "object_id")), "object_id")
+    table = store.unionByName(new_entities.select(
+        "object_id", *U.IDENTITY, "source", "source_ref", "context",
+        ts.alias("created_at"), ts.alias("updated_at")), allowMissingColumns=True)
+    first_rows = outcomes.groupBy("batch_id").agg(F.min("staging_id").alias("first_row"))
+    markers = load_markers(outcomes).join(first_rows, "batch_id").withColumnRenamed("first_row", "seq")
+    log = _log_rows(markers.select(
+        "change_type", "subject_id", "seq",
+        F.to_json(F.struct("pipeline_name", "batch_id", "inserted_count", "rejected_count"))
+        .alias("metadata")), _next_ids(wh.table("change_log"), "log_id"), ts)
+    wh.write(run_id, "entity_store", table)
+    wh.write(run_id, "stage_rows", stamped)
+    wh.write(run_id, "change_log", log)
+    counts = outcomes.agg(F.count_if(F.col("outcome") == "inserted").alias("i"),
+                          F.count_if(F.col("outcome") == "rejected").alias("r")).first()
+    return counts["i"], counts["r"]
+
+
+def _drain(wh: Warehouse, run_id: str, staging: DataFrame, to_drain: DataFrame, store: DataFrame,
+           ts) -> tuple[int, int]:
+    """Drain the pending incremental rows of ``to_drain``; write entities, staging and log."""
+    outcomes = wh.write(run_id, "drain_outcomes", S.drain_outcomes(to_drain, store))
+    table = U.apply_to_table(store, U.touched_finals(
+        outcomes.where(F.col("outcome") != U.REJECTED), "staging_id"), ts).drop("touched")
+    table = wh.write(run_id, "entity_store", table)
+    stamped = S.write_back(staging, outcomes, ts)
+    log = _log_rows(change_log_rows(outcomes, table).withColumn("seq", F.col("staging_id")),
+                    _next_ids(wh.table("change_log"), "log_id"), ts)
+    wh.write(run_id, "stage_rows", stamped)
+    wh.write(run_id, "change_log", log)
+    totals = outcomes.agg(F.count_if(F.col("outcome").isin(U.CREATED, U.UPDATED)).alias("i"),
+                          F.count_if(F.col("outcome") == U.REJECTED).alias("r")).first()
+    return totals["i"], totals["r"]
+
+
+def _run(wh: Warehouse, run_id: str, mode: str, batch_id: str, as_of, body, watermark_used=None,
+         pipeline: str = M.PIPELINE_NAME):
+    """Record the run's start, run ``body`` and record its success (with the watermark it returns)
+    or its failure. Runs that read no source use their own pipeline name, so their empty
+    watermark never replaces the one a sync saved."""
     spark = wh.spark
-    wh.record(ledger_event(spark, run_id, M.PIPELINE_NAME, mode, batch_id, as_of, LG.RUNNING,
+    wh.record(ledger_event(spark, run_id, pipeline, mode, batch_id, as_of, LG.RUNNING,
                            watermark_used=watermark_used))
     try:
         watermark, inserted, rejected = body()
     except Exception as exc:
-        wh.record(ledger_event(spark, run_id, M.PIPELINE_NAME, mode, batch_id, as_of, LG.FAILED,
+        wh.record(ledger_event(spark, run_id, pipeline, mode, batch_id, as_of, LG.FAILED,
                                finished_at=F.current_timestamp(), watermark_used=watermark_used,
                                error=f"{type(exc).__name__}: {exc}"[:2000]))
         raise
-    wh.record(ledger_event(spark, run_id, M.PIPELINE_NAME, mode, batch_id, as_of, LG.SUCCEEDED,
+    wh.record(ledger_event(spark, run_id, pipeline, mode, batch_id, as_of, LG.SUCCEEDED,
                            finished_at=F.current_timestamp(), watermark_used=watermark_used,
                            watermark_set=watermark, rows_inserted=inserted, rows_rejected=rejected))
 
@@ -95,33 +152,9 @@ def run_initial_load(spark: SparkSession, source: str, wh: Warehouse, run_id: st
         staged = batch.count()
         if staged < min_rows:
             raise GateFailed(f"batch {batch_id} staged {staged} rows, below the minimum {min_rows}")
-        store = wh.table("entity_store")
-        everything = staging.unionByName(batch)
-        outcomes = S.promote_outcomes(batch, store)
-        outcomes = wh.write(run_id, "promote_outcomes", outcomes)
-        answered = outcomes.where(F.col("outcome").isin("rejected", "inserted", "skipped"))
-        stamped = (everything.join(answered.select("staging_id", F.col("last_error").alias("_err"),
-                                                   F.lit(True).alias("_hit")), "staging_id", "left")
-                   .withColumn("promoted_at", F.when(F.col("_hit"), ts).otherwise(F.col("promoted_at")))
-                   .withColumn("last_error", F.when(F.col("_hit"), F.col("_err")).otherwise(F.col("last_error")))
-                   .drop("_err", "_hit"))
-        inserted = outcomes.where(F.col("outcome") == "inserted")
-        new_entities = dense_numbers(inserted.select(*U.IDENTITY, "source", "source_ref", "context"),
-                                     U.IDENTITY, F.lit(_next_ids(store, "object_id")), "object_id")
-        table = store.unionByName(new_entities.select(
-            "object_id", *U.IDENTITY, "source", "source_ref", "context",
-            ts.alias("created_at"), ts.alias("updated_at")), allowMissingColumns=True)
-        markers = load_markers(outcomes).withColumn("seq", F.col("batch_id"))
-        log = _log_rows(markers.select(
-            "change_type", "subject_id", "seq",
-            F.to_json(F.struct("pipeline_name", "batch_id", "inserted_count", "rejected_count"))
-            .alias("metadata")), _next_ids(wh.table("change_log"), "log_id"), ts)
-        wh.write(run_id, "entity_store", table)
-        wh.write(run_id, "stage_rows", stamped)
-        wh.write(run_id, "change_log", log)
-        counts = outcomes.agg(F.count_if(F.col("outcome") == "inserted").alias("i"),
-                              F.count_if(F.col("outcome") == "rejected").alias("r")).first()
-        return watermark, counts["i"], counts["r"]
+        inserted, rejected = _promote(wh, run_id, staging.unionByName(batch), batch,
+                                      wh.table("entity_store"), ts)
+        return watermark, inserted, rejected
 
     _run(wh, run_id, S.INITIAL, batch_id, ts, body)
     return run_id
@@ -152,14 +185,8 @@ def run_incremental_sync(spark: SparkSession, source: str, wh: Warehouse, run_id
         staging = wh.table("stage_rows")
         batch = wh.write(run_id, "staged_batch", _staged_rows(
             mapped, _next_ids(staging, "staging_id"), batch_id, S.INCREMENTAL, ts))
-        store = wh.table("entity_store")
-        outcomes = wh.write(run_id, "drain_outcomes", S.drain_outcomes(batch, store))
-        table = U.apply_to_table(store, U.touched_finals(
-            outcomes.where(F.col("outcome") != U.REJECTED), "staging_id"), ts).drop("touched")
-        table = wh.write(run_id, "entity_store", table)
-        stamped = S.write_back(staging.unionByName(batch), outcomes, ts)
-        log = _log_rows(change_log_rows(outcomes, table).withColumn("seq", F.col("staging_id")),
-                        _next_ids(wh.table("change_log"), "log_id"), ts)
+        created_or_updated, rejected = _drain(wh, run_id, staging.unionByName(batch), batch,
+                                              wh.table("entity_store"), ts)
         bad = candidates.where(F.col("error_field").isNotNull())
         dead = dense_numbers(bad.select(
             F.lit(M.PIPELINE_NAME).alias("pipeline_name"), F.lit(batch_id).alias("batch_id"),
@@ -171,14 +198,158 @@ def run_incremental_sync(spark: SparkSession, source: str, wh: Warehouse, run_id
             ts.alias("rejected_at"), F.lit(None).cast("timestamp").alias("reprocessed_at"),
             "c_custkey"), ["c_custkey"], F.lit(_next_ids(wh.table("dead_letter"), "rejection_id")),
             "rejection_id").drop("c_custkey")
-        wh.write(run_id, "stage_rows", stamped)
-        wh.write(run_id, "change_log", log)
-        wh.write(run_id, "dead_letter", dead)
-        totals = outcomes.agg(F.count_if(F.col("outcome").isin(U.CREATED, U.UPDATED)).alias("i"),
-                              F.count_if(F.col("outcome") == U.REJECTED).alias("r")).first()
+        wh.write(run_id, "dead_letter", wh.table("dead_letter").unionByName(dead))
         if fail_before_ledger:
             raise InjectedFailure("failure injected before the ledger write")
-        return watermark, totals["i"], totals["r"]
+        return watermark, created_or_updated, rejected
 
     _run(wh, run_id, S.INCREMENTAL, batch_id, ts, body, watermark_used=bound)
     return run_id
+
+
+# ---- maintenance runs ----------------------------------------------------------------------
+
+def run_promote(spark: SparkSession, wh: Warehouse, run_id: str | None = None,
+                as_of: str = DEFAULT_AS_OF) -> str:
+    """Promote every pending initial batch of the warehouse's staging table."""
+    prepare(spark)
+    run_id = run_id or str(uuid.uuid4())
+    ts = F.lit(as_of).cast("timestamp")
+
+    def body():
+        staging = wh.table("stage_rows")
+        inserted, rejected = _promote(wh, run_id, staging, staging, wh.table("entity_store"), ts)
+        return None, inserted, rejected
+
+    _run(wh, run_id, S.INITIAL, f"promote-{run_id}", ts, body, pipeline=UPKEEP_PIPELINE)
+    return run_id
+
+
+def run_drain(spark: SparkSession, wh: Warehouse, run_id: str | None = None,
+              as_of: str = DEFAULT_AS_OF) -> str:
+    """Resolve every pending incremental staging row in staging_id order."""
+    prepare(spark)
+    run_id = run_id or str(uuid.uuid4())
+    ts = F.lit(as_of).cast("timestamp")
+
+    def body():
+        staging = wh.table("stage_rows")
+        changed, rejected = _drain(wh, run_id, staging, staging, wh.table("entity_store"), ts)
+        return None, changed, rejected
+
+    _run(wh, run_id, S.INCREMENTAL, f"drain-{run_id}", ts, body, pipeline=UPKEEP_PIPELINE)
+    return run_id
+
+
+def run_retention(spark: SparkSession, wh: Warehouse, retention_days: int = 7,
+                  as_of: str = DEFAULT_AS_OF, apply: bool = False, run_id: str | None = None) -> tuple[int, int]:
+    """Count staging rows resolved before ``as_of - retention_days``; remove them when applied.
+    Returns (candidates, deleted)."""
+    from entwine.plans.sync import retention_candidates
+
+    prepare(spark)
+    ts = F.lit(as_of).cast("timestamp")
+    staging = wh.table("stage_rows")
+    doomed = retention_candidates(staging, retention_days, ts)
+    candidates = doomed.count()
+    if not apply or candidates == 0:
+        return candidates, 0
+    run_id = run_id or str(uuid.uuid4())
+
+    def body():
+        keep = staging.join(doomed.select("staging_id"), "staging_id", "left_anti")
+        wh.write(run_id, "stage_rows", keep)
+        return None, None, None
+
+    _run(wh, run_id, MAINTENANCE, f"retention-{run_id}", ts, body, pipeline=UPKEEP_PIPELINE)
+    return candidates, candidates
+
+
+def run_capture_dead_letters(spark: SparkSession, source: str, wh: Warehouse, run_id: str | None = None,
+                             batch_id: str | None = None, as_of: str = DEFAULT_AS_OF) -> str:
+    """Append transform failures of the source and drain rejects to the dead-letter table."""
+    from entwine.plans.sync import capture_dead_letters
+
+    prepare(spark)
+    run_id = run_id or str(uuid.uuid4())
+    batch_id = batch_id or str(uuid.uuid4())
+    ts = F.lit(as_of).cast("timestamp")
+
+    def body():
+        rows = capture_dead_letters(spark, source)
+        current = wh.table("dead_letter")
+        new = dense_numbers(rows, ["origin", "origin_id"], F.lit(_next_ids(current, "rejection_id")),
+                            "rejection_id").select(
+            "rejection_id", F.lit(M.PIPELINE_NAME).alias("pipeline_name"),
+            F.lit(batch_id).alias("batch_id"), F.lit(None).cast("string").alias("partition_key"),
+            "source_ref", "source_payload", "reason_code", "reason", ts.alias("rejected_at"),
+            F.lit(None).cast("timestamp").alias("reprocessed_at"))
+        wh.write(run_id, "dead_letter", current.unionByName(new))
+        return None, None, None
+
+    _run(wh, run_id, MAINTENANCE, batch_id, ts, body, pipeline=UPKEEP_PIPELINE)
+    return run_id
+
+
+def run_reprocess_dead_letters(spark: SparkSession, source: str, wh: Warehouse,
+                               run_id: str | None = None, batch_id: str | None = None,
+                               as_of: str = DEFAULT_AS_OF) -> str:
+    """Retry open dead letters: stamp those that now pass and stage them as an incremental batch;
+    failing ones stay open."""
+    from entwine.plans.sync import payload_rows, reprocess_check
+
+    prepare(spark)
+    run_id = run_id or str(uuid.uuid4())
+    batch_id = batch_id or str(uuid.uuid4())
+    t = Tables(spark, source)
+    ts = F.lit(as_of).cast("timestamp")
+
+    def body():
+        letters = wh.table("dead_letter")
+        checked = wh.write(run_id, "reprocess_check", reprocess_check(
+            letters.where(F.col("reprocessed_at").isNull())))
+        passed = checked.where(F.col("error").isNull())
+        rows = payload_rows(passed)
+        geo = t.src_nation.join(t.src_region, F.col("n_regionkey") == F.col("r_regionkey"))
+        enriched = rows.join(geo, rows["c_nationkey"] == geo["n_nationkey"], "left")
+        mapped = enriched.select("c_custkey", *M.entity_columns(enriched),
+                                 M.slice_label().alias("partition_key"))
+        staging = wh.table("stage_rows")
+        batch = _staged_rows(mapped, _next_ids(staging, "staging_id"), batch_id, S.INCREMENTAL, ts)
+        wh.write(run_id, "stage_rows", staging.unionByName(batch))
+        stamped = (letters.join(passed.select("rejection_id", F.lit(True).alias("_ok")), "rejection_id", "left")
+                   .withColumn("reprocessed_at", F.when(F.col("_ok"), ts).otherwise(F.col("reprocessed_at")))
+                   .drop("_ok"))
+        wh.write(run_id, "dead_letter", stamped)
+        return None, None, None
+
+    _run(wh, run_id, MAINTENANCE, batch_id, ts, body, pipeline=UPKEEP_PIPELINE)
+    return run_id
+
+
+def expire_orphan_runs(spark: SparkSession, wh: Warehouse, as_of: str = DEFAULT_AS_OF,
+                       max_age_seconds: int = 3600) -> int:
+    """Fail runs left running over ``max_age_seconds``; one ledger event per expired run."""
+    from entwine.plans.sync import expire_runs_in_ledger
+
+    ledger = wh.ledger()
+    expired = LG.expired_runs(ledger, F.lit(as_of).cast("timestamp"), max_age_seconds).select("run_id")
+    changed = expire_runs_in_ledger(ledger, as_of, max_age_seconds).join(expired, "run_id", "left_semi")
+    changed = wh.write("ledger-events", f"expired-{uuid.uuid4().hex}", changed)
+    if changed.count():
+        wh.record(changed)
+    return changed.count()
+
+
+def record_run_finish(spark: SparkSession, wh: Warehouse, status: str = LG.SUCCEEDED,
+                      finished_at: str = DEFAULT_AS_OF, watermark_set: str | None = None,
+                      rows_inserted: int | None = None, rows_rejected: int | None = None,
+                      error: str | None = None, pipeline: str = M.PIPELINE_NAME) -> DataFrame:
+    """Record the finish of the latest running run of ``pipeline``; only that run changes."""
+    run = LG.latest_running(wh.ledger(), pipeline)
+    done = LG.finish(run, status, F.lit(finished_at).cast("timestamp"), watermark_set, rows_inserted,
+                     rows_rejected, error)
+    done = wh.write("ledger-events", f"finish-{uuid.uuid4().hex}", done)
+    if done.count():
+        wh.record(done)
+    return done

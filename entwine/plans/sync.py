@@ -349,6 +349,26 @@ def reprocess_check(dead_letters: DataFrame) -> DataFrame:
     return df.withColumn("error", error).drop("_v")
 
 
+def payload_rows(dead_letters: DataFrame) -> DataFrame:
+    """Dead-letter payloads as denormalised customer rows (text or JSON numbers accepted)."""
+    v = F.try_parse_json("source_payload")
+
+    def get(path, kind):
+        return F.try_variant_get(v, f"$.{path}", kind)
+
+    return dead_letters.select(
+        "rejection_id",
+        get("c_custkey", "bigint").alias("c_custkey"), get("c_name", "string").alias("c_name"),
+        get("c_address", "string").alias("c_address"), get("c_nationkey", "int").alias("c_nationkey"),
+        get("c_phone", "string").alias("c_phone"), get("c_acctbal", "string").alias("c_acctbal"),
+        get("c_mktsegment", "string").alias("c_mktsegment"), get("c_comment", "string").alias("c_comment"),
+        timestamp_from_text(get("updated_at", "string")).alias("updated_at"),
+        F.coalesce(get("order_count", "double"), F.lit(0.0)).cast("int").alias("order_count"),
+        F.coalesce(get("total_orderprice", "decimal(22,2)"), F.lit(0).cast("decimal(22,2)"))
+        .alias("total_orderprice"),
+        F.to_date(get("last_order_date", "string")).alias("last_order_date"))
+
+
 def reprocess_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Open dead letters retried through the customer mapping rules."""
     dl = _tables(spark, folder).dead_letter.where(F.col("reprocessed_at").isNull())

@@ -86,3 +86,64 @@ def test_failed_sync_is_invisible_and_a_rerun_converges(spark, odd, loaded):
     jobs.run_incremental_sync(spark, odd, wh, run_id="sync-idle")
     idle = spark.read.parquet(f"{wh.run_dir('sync-idle')}/drain_outcomes")
     assert idle.count() == 0
+
+
+def test_drain_and_promote_runs(spark, odd):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="entwine-wh-"), odd)
+    from entwine.plans import loading as L
+
+    expected = {r.staging_id: r.outcome for r in L.drain_batch(spark, odd).collect()}
+    jobs.run_drain(spark, wh, run_id="drain-1")
+    staging = {r.staging_id: r for r in wh.table("stage_rows").collect()}
+    for sid, outcome in expected.items():
+        assert staging[sid].promoted_at is not None
+        assert (staging[sid].last_error is None) == (outcome != "rejected")
+    logged = wh.table("change_log").count() - spark.read.parquet(f"{odd}/change_log.parquet").count()
+    assert logged == sum(o in ("created", "updated") for o in expected.values())
+    again = spark.read.parquet(f"{wh.run_dir('drain-1')}/drain_outcomes").count()
+    assert again == len(expected)
+    jobs.run_drain(spark, wh, run_id="drain-2")
+    assert spark.read.parquet(f"{wh.run_dir('drain-2')}/drain_outcomes").count() == 0
+
+    promoted = {r.staging_id: r.outcome for r in L.promote_initial(spark, odd).collect()}
+    jobs.run_promote(spark, wh, run_id="promote-1")
+    staging = {r.staging_id: r for r in wh.table("stage_rows").collect()}
+    for sid, outcome in promoted.items():
+        assert (staging[sid].promoted_at is None) == (outcome == "held")
+    jobs.run_promote(spark, wh, run_id="promote-2")
+    second = spark.read.parquet(f"{wh.run_dir('promote-2')}/promote_outcomes")
+    assert second.where(F.col("outcome") == "inserted").count() == 0
+    # Upkeep runs never replace the watermark a sync saved.
+    saved = Y.latest_successful_watermark(spark, odd).where(F.col("pipeline_name") == "customer_sync").first()
+    from entwine.operators.ledger import saved_watermark
+    assert saved_watermark(wh.ledger(), "customer_sync") == saved.watermark
+
+
+def test_retention_dead_letters_and_ledger_upkeep(spark, odd):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="entwine-wh-"), odd)
+    before = wh.table("stage_rows").count()
+    candidates, deleted = jobs.run_retention(spark, wh, apply=False)
+    assert deleted == 0 and wh.table("stage_rows").count() == before
+    candidates, deleted = jobs.run_retention(spark, wh, apply=True)
+    assert deleted == candidates and wh.table("stage_rows").count() == before - candidates
+    assert jobs.run_retention(spark, wh, retention_days=0, apply=True) == (0, 0)
+
+    letters = wh.table("dead_letter").count()
+    captured = Y.capture_dead_letters(spark, odd).count()
+    jobs.run_capture_dead_letters(spark, odd, wh)
+    assert wh.table("dead_letter").count() == letters + captured
+
+    passed = Y.reprocess_dead_letters(spark, odd).where("passed").count()
+    staged_before = wh.table("stage_rows").count()
+    jobs.run_reprocess_dead_letters(spark, odd, wh)
+    assert wh.table("stage_rows").count() == staged_before + passed
+    open_after = wh.table("dead_letter").where(F.col("reprocessed_at").isNull()).count()
+    assert open_after == wh.table("dead_letter").count() - (
+        spark.read.parquet(f"{odd}/dead_letter.parquet").where("reprocessed_at IS NOT NULL").count() + passed)
+
+    expired = Y.expire_orphan_runs(spark, odd).count()
+    assert jobs.expire_orphan_runs(spark, wh) == expired
+    assert Y.expire_orphan_runs(spark, odd).count() == expired
+    ledger = wh.ledger()
+    assert ledger.count() == spark.read.parquet(f"{odd}/run_ledger.parquet").count() + 3
+    assert jobs.expire_orphan_runs(spark, wh) == 0
