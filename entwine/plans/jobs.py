@@ -353,3 +353,35 @@ def record_run_finish(spark: SparkSession, wh: Warehouse, status: str = LG.SUCCE
     if done.count():
         wh.record(done)
     return done
+
+
+def write_staged_batch(staged: DataFrame, path: str) -> int:
+    """Write staging rows partitioned by batch and return how many were written.
+
+    Dynamic partition overwrite replaces only the batches being written, so staging a batch again
+    replaces it instead of duplicating it; the write commits as one job, so every slice lands whole
+    or not at all. The count is observed during the write, without a second pass.
+    """
+    from pyspark.sql import Observation
+
+    seen = Observation("staged")
+    observed = staged.observe(seen, F.count(F.lit(1)).alias("rows"))
+    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
+    return int(seen.get["rows"])
+
+
+def run_stage_batch(spark: SparkSession, source: str, path: str,
+                    batch_id: str = "00000000-0000-4000-8000-000000000002",
+                    mode: str = S.INITIAL) -> int:
+    """Map every source customer and write them as one staging batch under ``path``; staging ids
+    continue after the largest one already written there."""
+    from entwine.operators.warehouse import _exists
+
+    t = Tables(prepare(spark), source)
+    mapped = M.mapped_customers(M.customer_candidates(t.cust_source, t.order_source,
+                                                      t.src_nation, t.src_region))
+    first = 0
+    if _exists(spark, path):
+        first = _next_ids(spark.read.parquet(path).where(F.col("batch_id") != batch_id), "staging_id")
+    return write_staged_batch(_staged_rows(mapped, first, batch_id, mode, F.current_timestamp()), path)

@@ -147,3 +147,14 @@ def test_retention_dead_letters_and_ledger_upkeep(spark, odd):
     ledger = wh.ledger()
     assert ledger.count() == spark.read.parquet(f"{odd}/run_ledger.parquet").count() + 3
     assert jobs.expire_orphan_runs(spark, wh) == 0
+
+
+def test_stage_batch_write_is_idempotent(spark, odd):
+    path = tempfile.mkdtemp(prefix="entwine-stage-") + "/stage_rows"
+    n = jobs.run_stage_batch(spark, odd, path, batch_id="b-1")
+    assert n == C.map_to_entities(spark, odd).count()
+    assert jobs.run_stage_batch(spark, odd, path, batch_id="b-1") == n
+    assert jobs.run_stage_batch(spark, odd, path, batch_id="b-2") == n
+    written = spark.read.parquet(path)
+    assert written.count() == 2 * n
+    assert written.where(F.col("batch_id") == "b-1").count() == n
