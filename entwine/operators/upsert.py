@@ -187,21 +187,24 @@ def touched_finals(outcomes: DataFrame, order_key: str = "order_key") -> DataFra
 
 def apply_to_table(store: DataFrame, finals: DataFrame, as_of: Column) -> DataFrame:
     """The entity table after the finals: untouched rows as stored, updated rows merged, new rows
-    appended with fresh object ids above the largest stored one."""
-    s = store.alias("s")
-    f = finals.alias("f")
-    joined = s.join(f, IDENTITY, "full_outer")
-    kept_or_updated = joined.where(F.col("s.object_id").isNotNull()).select(
-        F.col("s.object_id").alias("object_id"), *IDENTITY,
-        F.coalesce(F.col("f.source"), F.col("s.source")).alias("source"),
-        F.coalesce(F.col("f.source_ref"), F.col("s.source_ref")).alias("source_ref"),
-        F.coalesce(F.col("f.context"), F.col("s.context")).alias("context"),
-        F.col("s.created_at").alias("created_at"),
-        F.when(F.col("f.context").isNotNull(), as_of).otherwise(F.col("s.updated_at")).alias("updated_at"),
-        F.col("f.context").isNotNull().alias("touched"))
-    new = joined.where(F.col("s.object_id").isNull()).select(
-        *IDENTITY, F.col("f.source").alias("source"), F.col("f.source_ref").alias("source_ref"),
-        F.col("f.context").alias("context"))
+    appended with fresh object ids above the largest stored one.
+
+    The fold already knows which identities were absent (``created``), so the stored table is
+    only left-joined to the updated identities, a side that adaptive execution can broadcast when
+    it is small; the table itself is never shuffled for a full outer join.
+    """
+    updates = finals.where(~F.col("created")).select(
+        *IDENTITY, F.col("context").alias("_context"), F.col("source").alias("_source"),
+        F.col("source_ref").alias("_source_ref"))
+    hit = F.col("_context").isNotNull()
+    kept_or_updated = store.join(updates, IDENTITY, "left").select(
+        "object_id", *IDENTITY,
+        F.coalesce("_source", "source").alias("source"),
+        F.coalesce("_source_ref", "source_ref").alias("source_ref"),
+        F.coalesce("_context", "context").alias("context"),
+        "created_at", F.when(hit, as_of).otherwise(F.col("updated_at")).alias("updated_at"),
+        hit.alias("touched"))
+    new = finals.where(F.col("created")).select(*IDENTITY, "source", "source_ref", "context")
     top = store.agg(F.max("object_id")).first()[0]
     start = F.lit((top if top is not None else -1) + 1).cast("bigint")
     numbered = dense_numbers(new, IDENTITY, start, "object_id").select(

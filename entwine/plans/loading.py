@@ -159,6 +159,8 @@ def change_log_rows(outcomes: DataFrame, table: DataFrame) -> DataFrame:
     logged = outcomes.where(F.col("outcome").isin(U.CREATED, U.UPDATED))
     created_meta = F.to_json(F.struct("subtype", "canonical_name", "source", "source_ref"))
     updated_meta = F.to_json(F.struct("subtype", "canonical_name", "changed_paths"))
+    if "touched" in table.columns:
+        table = table.where(F.col("touched"))
     ids = table.select(*U.IDENTITY, F.col("object_id").alias("subject_id"))
     return (logged.join(ids, U.IDENTITY, "left")
             .select("staging_id", F.col("outcome").alias("change_type"), "canonical_name",
