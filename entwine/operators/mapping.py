@@ -22,6 +22,10 @@ PIPELINE_NAME = "customer_sync"
 CONTEXT_DIMENSIONS = ("attributes", "measures", "actors", "temporals", "locations", "intents",
                       "processes")
 
+# JSON options for source-row payloads: NULL columns kept as JSON null, times to the microsecond.
+PAYLOAD_JSON_OPTIONS = {"ignoreNullFields": "false",
+                        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 # Source columns of a customer row, in table order.
 CUSTOMER_COLUMNS = ("c_custkey", "c_name", "c_address", "c_nationkey", "c_phone", "c_acctbal",
                     "c_mktsegment", "c_comment", "updated_at")

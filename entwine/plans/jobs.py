@@ -192,7 +192,7 @@ def run_incremental_sync(spark: SparkSession, source: str, wh: Warehouse, run_id
             F.lit(M.PIPELINE_NAME).alias("pipeline_name"), F.lit(batch_id).alias("batch_id"),
             M.slice_label().alias("partition_key"), F.col("c_custkey").cast("string").alias("source_ref"),
             F.to_json(F.struct(*[F.col(c) for c in M.CUSTOMER_COLUMNS]),
-                      {"ignoreNullFields": "false"}).alias("source_payload"),
+                      M.PAYLOAD_JSON_OPTIONS).alias("source_payload"),
             F.lit("transform_error").alias("reason_code"),
             M.mapping_error_message(F.col("error_field")).alias("reason"),
             ts.alias("rejected_at"), F.lit(None).cast("timestamp").alias("reprocessed_at"),

@@ -289,7 +289,7 @@ def capture_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("source").alias("origin"), F.col("c_custkey").alias("origin_id"),
         F.lit("transform_error").alias("reason_code"),
         F.col("c_custkey").cast("string").alias("source_ref"),
-        F.to_json(F.struct(*source_cols), {"ignoreNullFields": "false"}).alias("source_payload"),
+        F.to_json(F.struct(*source_cols), M.PAYLOAD_JSON_OPTIONS).alias("source_payload"),
         M.mapping_error_message(F.col("error_field")).alias("reason"))
     rejected = S.drain_outcomes(t.stage_rows, t.entity_store).where(F.col("outcome") == U.REJECTED)
     staged = t.stage_rows.select("staging_id", "subtype", "source", "source_ref", "canonical_name",

@@ -84,7 +84,7 @@ def stage_feed_batch(batch: DataFrame, epoch: int, out: str, orders: DataFrame,
                       F.lit(batch_id).alias("batch_id"), M.slice_label().alias("partition_key"),
                       F.col("c_custkey").cast("string").alias("source_ref"),
                       F.to_json(F.struct(*[F.col(c) for c in M.CUSTOMER_COLUMNS]),
-                                {"ignoreNullFields": "false"}).alias("source_payload"),
+                      M.PAYLOAD_JSON_OPTIONS).alias("source_payload"),
                       F.lit("transform_error").alias("reason_code"),
                       M.mapping_error_message(F.col("error_field")).alias("reason"),
                       F.current_timestamp().alias("rejected_at"),
