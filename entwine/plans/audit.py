@@ -405,3 +405,60 @@ FROM (SELECT pipeline_name, mode, count(*) AS runs,
       FROM d GROUP BY pipeline_name, mode) s
 LEFT JOIN p ON p.pipeline_name = s.pipeline_name AND p.mode = s.mode
 """
+
+# Longest and current failure streaks per pipeline.
+FAILURE_STREAKS_SQL = """
+WITH r AS (SELECT pipeline_name, status, started_at, run_id,
+                  sum(CASE WHEN status = 'succeeded' THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY pipeline_name ORDER BY started_at, run_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island,
+                  row_number() OVER (PARTITION BY pipeline_name ORDER BY started_at DESC, run_id DESC) AS back
+           FROM run_ledger WHERE status IN ('succeeded', 'failed')),
+s AS (SELECT pipeline_name, island, count(*) AS len, max(started_at) AS latest
+      FROM r WHERE status = 'failed' GROUP BY 1, 2),
+last AS (SELECT pipeline_name, status, island FROM r WHERE back = 1)
+SELECT s.pipeline_name, CAST(max(s.len) AS INTEGER) AS longest,
+       CAST(coalesce(max(s.len) FILTER (WHERE l.status = 'failed' AND s.island = l.island), 0) AS INTEGER) AS current,
+       max(s.latest) AS last_failure
+FROM s JOIN last l ON l.pipeline_name = s.pipeline_name GROUP BY s.pipeline_name
+"""
+
+# How often each context path changes across logged updates.
+CHANGED_PATH_COUNTS_SQL = """
+WITH u AS (SELECT log_id, subject_id,
+                  list_distinct(CAST(json_extract(metadata, '$.changed_paths') AS VARCHAR[])) AS paths
+           FROM change_log WHERE change_type = 'updated'
+             AND json_type(json_extract(metadata, '$.changed_paths')) = 'ARRAY'),
+e AS (SELECT log_id, subject_id, unnest(paths) AS path FROM u)
+SELECT path, count(*) AS updates, count(DISTINCT subject_id) AS subjects
+FROM e WHERE path IS NOT NULL GROUP BY path
+"""
+
+# The latest initial-load markers per pipeline.
+RECENT_LOAD_MARKERS_SQL = """
+SELECT * FROM (
+  SELECT json_extract_string(metadata, '$.pipeline_name') AS pipeline_name,
+         CAST(row_number() OVER (PARTITION BY json_extract_string(metadata, '$.pipeline_name')
+                                 ORDER BY created_at DESC, log_id DESC) AS INTEGER) AS rank,
+         log_id, created_at, json_extract_string(metadata, '$.batch_id') AS batch_id,
+         TRY_CAST(json_extract_string(metadata, '$.inserted_count') AS BIGINT) AS inserted_count,
+         TRY_CAST(json_extract_string(metadata, '$.rejected_count') AS BIGINT) AS rejected_count
+  FROM change_log WHERE change_type = 'initial_load') WHERE rank <= 10
+"""
+
+# Health per five-minute window with both alarms.
+RUN_HEALTH_WINDOWS_SQL = """
+WITH d AS (SELECT pipeline_name, mode, status,
+                  to_timestamp(floor(epoch_us(started_at) / 300000000) * 300) AS window_start,
+                  (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS dur FROM run_ledger),
+r AS (SELECT *, row_number() OVER (PARTITION BY pipeline_name, mode, window_start ORDER BY dur) AS rn,
+             count(dur) OVER (PARTITION BY pipeline_name, mode, window_start) AS n FROM d),
+w AS (SELECT pipeline_name, mode, window_start, count(*) AS runs,
+             count(*) FILTER (WHERE status = 'failed') AS failures,
+             min(dur) FILTER (WHERE dur IS NOT NULL AND rn >= ceil(0.95 * n)) AS p95_duration_s
+      FROM r GROUP BY 1, 2, 3)
+SELECT pipeline_name, mode, window_start, runs, failures, p95_duration_s, failures >= 1 AS alarm_5m,
+       sum(failures) OVER (PARTITION BY pipeline_name, mode ORDER BY epoch(window_start)
+                           RANGE BETWEEN 600 PRECEDING AND CURRENT ROW) >= 3 AS alarm_15m
+FROM w
+"""

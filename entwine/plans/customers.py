@@ -261,3 +261,46 @@ SELECT c_custkey,
        NOT (bal IS NULL OR bal = '' OR (parsed IS NOT NULL AND isfinite(parsed))) AS is_error
 FROM v
 """
+
+# Extraction counts per nation-key slice plus a total row.
+EXTRACT_COUNTS_SQL = r"""
+WITH cand AS (
+  SELECT c.c_nationkey, c.c_name, c.updated_at,
+         regexp_replace(c.c_acctbal, '^[[:space:]]+|[[:space:]]+$', '', 'g') AS bal
+  FROM cust_source c JOIN src_nation n ON c.c_nationkey = n.n_nationkey
+  JOIN src_region g ON n.n_regionkey = g.r_regionkey),
+chk AS (
+  SELECT c_nationkey,
+         (c_name IS NOT NULL AND c_name <> '' AND updated_at IS NOT NULL
+          AND (bal IS NULL OR bal = ''
+               OR (regexp_full_match(bal, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                   AND isfinite(TRY_CAST(bal AS DOUBLE))))) AS ok
+  FROM cand),
+per AS (SELECT k.c_nationkey, count(chk.c_nationkey) AS extracted,
+               count(*) FILTER (WHERE chk.ok) AS staged,
+               count(*) FILTER (WHERE chk.ok = false) AS failed
+        FROM (SELECT DISTINCT c_nationkey FROM cust_source WHERE c_nationkey IS NOT NULL) k
+        LEFT JOIN chk ON chk.c_nationkey = k.c_nationkey GROUP BY k.c_nationkey)
+SELECT 'c_nationkey=' || CAST(c_nationkey AS VARCHAR) AS partition_key, extracted, staged, failed FROM per
+UNION ALL
+SELECT NULL, coalesce(sum(extracted), 0), coalesce(sum(staged), 0), coalesce(sum(failed), 0) FROM per
+"""
+
+# Names held by several source customers.
+DUPLICATE_IDENTITIES_SQL = """
+SELECT c_name, count(*) AS keys, list_sort(list(c_custkey)) AS custkeys, min(c_custkey) AS winner
+FROM cust_source WHERE c_name IS NOT NULL AND c_name <> ''
+GROUP BY c_name HAVING count(*) >= 2
+"""
+
+# The source's newest change and its watermark text.
+SOURCE_HIGH_WATERMARK_SQL = """
+SELECT coalesce(strftime(timezone('UTC', max(updated_at)), '%Y-%m-%d %H:%M:%S.%f') || '+00', '') AS watermark,
+       max(updated_at) AS watermark_ts
+FROM cust_source
+"""
+
+# Source rows changed strictly after 2026-03-01 00:00:00 UTC.
+CHANGED_SINCE_SQL = """
+SELECT c_custkey, updated_at FROM cust_source WHERE updated_at > TIMESTAMPTZ '2026-03-01 00:00:00+00'
+"""

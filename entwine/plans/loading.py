@@ -218,3 +218,10 @@ MATCH_IDENTITY_SQL = """
 SELECT s.staging_id, e.object_id FROM stage_rows s
 LEFT JOIN entity_store e ON e.subtype = s.subtype AND e.canonical_name = s.canonical_name
 """
+
+# Pending incremental rows cut into chunks of 500 per batch.
+DELIVERY_CHUNKS_SQL = """
+SELECT staging_id, batch_id, CAST((rn - 1) // 500 AS INTEGER) AS chunk, rn - 1 AS position FROM (
+  SELECT staging_id, batch_id, row_number() OVER (PARTITION BY batch_id ORDER BY staging_id) AS rn
+  FROM stage_rows WHERE mode = 'incremental' AND promoted_at IS NULL)
+"""

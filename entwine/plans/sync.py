@@ -437,3 +437,27 @@ SELECT day, count(*) AS offsets, count(*) FILTER (WHERE lag_s > 3600) AS late,
        min(lag_s) FILTER (WHERE rn >= ceil(0.99 * n)) AS p99_lag_s, max(lag_s) AS max_lag_s
 FROM r GROUP BY day
 """
+
+# Staged and rejected rows per batch, with reasons by count.
+STAGING_GATE_SQL = """
+WITH r AS (SELECT batch_id, last_error AS reason, count(*) AS n FROM stage_rows
+           WHERE last_error IS NOT NULL GROUP BY 1, 2)
+SELECT s.batch_id, s.staged, s.rejected, s.staged >= 1 AS passed,
+       coalesce((SELECT list({'reason': r.reason, 'count': r.n} ORDER BY r.n DESC, r.reason)
+                 FROM r WHERE r.batch_id = s.batch_id), []) AS reasons
+FROM (SELECT batch_id, count(*) AS staged, count(last_error) AS rejected FROM stage_rows GROUP BY batch_id) s
+"""
+
+# Saved watermark, source high and the rows between them.
+SYNC_LAG_SQL = """
+WITH w AS (SELECT CASE WHEN watermark_set IS NULL OR trim(watermark_set) = '' THEN NULL
+                       ELSE CAST(watermark_set AS TIMESTAMPTZ) END AS saved
+           FROM (SELECT *, row_number() OVER (ORDER BY started_at DESC, run_id DESC) AS rn
+                 FROM run_ledger WHERE pipeline_name = 'customer_sync' AND status = 'succeeded')
+           WHERE rn = 1),
+s AS (SELECT (SELECT saved FROM w) AS saved)
+SELECT s.saved, max(c.updated_at) AS source_high,
+       (epoch_us(max(c.updated_at)) - epoch_us(s.saved)) / 1e6 AS lag_seconds,
+       count(*) FILTER (WHERE s.saved IS NULL OR c.updated_at > s.saved) AS pending_rows
+FROM cust_source c, s GROUP BY s.saved
+"""

@@ -40,6 +40,17 @@ PAIRS = [
     (Y.missed_late_rows, Y.MISSED_LATE_ROWS_SQL),
     (Y.staging_retention, Y.STAGING_RETENTION_SQL),
     (Y.feed_lateness_daily, Y.FEED_LATENESS_DAILY_SQL),
+    (C.extract_counts, C.EXTRACT_COUNTS_SQL),
+    (C.duplicate_identities, C.DUPLICATE_IDENTITIES_SQL),
+    (C.source_high_watermark, C.SOURCE_HIGH_WATERMARK_SQL),
+    (C.changed_since, C.CHANGED_SINCE_SQL),
+    (Y.staging_gate, Y.STAGING_GATE_SQL),
+    (Y.sync_lag, Y.SYNC_LAG_SQL),
+    (A.failure_streaks, A.FAILURE_STREAKS_SQL),
+    (A.changed_path_counts, A.CHANGED_PATH_COUNTS_SQL),
+    (A.recent_load_markers, A.RECENT_LOAD_MARKERS_SQL),
+    (A.run_health_windows, A.RUN_HEALTH_WINDOWS_SQL),
+    (L.delivery_chunks, L.DELIVERY_CHUNKS_SQL),
 ]
 
 
@@ -58,6 +69,10 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v.asDict().values())
     return v
 
 
