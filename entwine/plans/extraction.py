@@ -68,3 +68,39 @@ def bulk_delivery(spark: SparkSession, folder: str, chunk_size: int = 500) -> Da
     """Pending incremental rows sent in ordered chunks to a receiver, one outcome per row."""
     pending = S.pending_incremental(_tables(spark, folder).stage_rows)
     return deliver(pending, ValidatingTransport, chunk_size=chunk_size)
+
+
+# ---- SQL statements of the same results, for checking over the same Parquet tables -----------
+
+# One slice per distinct non-null nation key, with its rows.
+SCAN_BY_KEY_VALUES_SQL = """
+SELECT c_nationkey AS key_value, 'c_nationkey=' || CAST(c_nationkey AS VARCHAR) AS partition_key,
+       count(*) AS rows
+FROM cust_source WHERE c_nationkey IS NOT NULL GROUP BY c_nationkey
+"""
+
+# At most 16 half-open key ranges, rows counted by a direct range test (exact 128-bit arithmetic).
+SCAN_BY_KEY_RANGES_SQL = """
+WITH s AS (SELECT CAST(min(c_custkey) AS HUGEINT) AS lo, CAST(max(c_custkey) AS HUGEINT) AS hi,
+                  count(*) AS total FROM cust_source),
+p AS (SELECT lo, hi, total, (hi - lo + 1 + 15) // 16 AS stride FROM s WHERE lo IS NOT NULL),
+sl AS (SELECT lo + i * stride AS st, least(lo + i * stride + stride, hi + 1) AS en, total
+       FROM p, range(16) t(i) WHERE lo + i * stride <= hi)
+SELECT CAST(st AS BIGINT) AS slice_start, CAST(en AS BIGINT) AS slice_end,
+       'c_custkey=[' || CAST(st AS VARCHAR) || ',' || CAST(en AS VARCHAR) || ')' AS partition_key,
+       CAST((total + 15) // 16 AS BIGINT) AS estimated_rows,
+       (SELECT count(*) FROM cust_source c WHERE c.c_custkey >= st AND c.c_custkey < en) AS rows
+FROM sl
+"""
+
+# The latest 30 UTC days holding changes.
+SCAN_BY_TIME_BUCKETS_SQL = """
+WITH b AS (SELECT to_timestamp(floor(epoch(updated_at) / 86400) * 86400) AS bucket_start, count(*) AS rows
+           FROM cust_source WHERE updated_at IS NOT NULL GROUP BY 1),
+m AS (SELECT max(bucket_start) AS newest FROM b)
+SELECT bucket_start, bucket_start + INTERVAL 1 DAY AS bucket_end,
+       'updated_at=[' || strftime(timezone('UTC', bucket_start), '%Y-%m-%dT%H:%M:%S.%g') || 'Z,'
+         || strftime(timezone('UTC', bucket_start + INTERVAL 1 DAY), '%Y-%m-%dT%H:%M:%S.%g') || 'Z)'
+         AS partition_key, rows
+FROM b, m WHERE bucket_start >= newest - INTERVAL 29 DAY
+"""

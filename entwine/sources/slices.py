@@ -48,9 +48,11 @@ def key_range_slices(rows: DataFrame, column: str, n: int) -> DataFrame:
             if lo + i * stride <= hi]
     slices = spark.createDataFrame([(i, Decimal(a), Decimal(b)) for i, (a, b) in enumerate(plan)],
                                    f"i int, start {exact}, end {exact}")
-    key = F.col(column).cast(exact)
-    counts = (rows.where(F.col(column).isNotNull())
-              .groupBy(F.floor((key - F.lit(lo).cast(exact)) / F.lit(stride)).cast("int").alias("i"))
+    # Integral division on exact decimals: a rounded quotient could name a slice past the last.
+    offset = F.col(column).cast(exact) - F.lit(lo).cast(exact)
+    index = F.expr(f"(_offset div CAST({stride} AS DECIMAL(38,0)))").cast("int")
+    counts = (rows.where(F.col(column).isNotNull()).select(offset.alias("_offset"))
+              .groupBy(index.alias("i"))
               .agg(F.count(F.lit(1)).alias("rows")))
     return (slices.join(counts, "i", "left")
             .select(F.col("start").cast("bigint").alias("slice_start"),

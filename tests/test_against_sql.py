@@ -9,6 +9,7 @@ import pytest
 
 from entwine.plans import audit as A
 from entwine.plans import customers as C
+from entwine.plans import extraction as X
 from entwine.plans import loading as L
 from entwine.plans import sync as Y
 from entwine.tables import LOADER_TABLES, SOURCE_TABLES, table_path
@@ -51,6 +52,9 @@ PAIRS = [
     (A.recent_load_markers, A.RECENT_LOAD_MARKERS_SQL),
     (A.run_health_windows, A.RUN_HEALTH_WINDOWS_SQL),
     (L.delivery_chunks, L.DELIVERY_CHUNKS_SQL),
+    (X.scan_by_key_values, X.SCAN_BY_KEY_VALUES_SQL),
+    (X.scan_by_key_ranges, X.SCAN_BY_KEY_RANGES_SQL),
+    (X.scan_by_time_buckets, X.SCAN_BY_TIME_BUCKETS_SQL),
 ]
 
 
