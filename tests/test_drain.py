@@ -120,3 +120,43 @@ def test_promote_rerun_inserts_nothing(spark, odd):
     # Each identity is inserted at most once, by its smallest valid staging_id.
     rows = outcomes.where(F.col("outcome") == "inserted").collect()
     assert len({(r.subtype, r.canonical_name) for r in rows}) == len(rows)
+
+
+@pytest.mark.parametrize("since", [None, "2026-03-01 00:00:00+00"])
+def test_sync_matches_sequential_replay(spark, odd, since):
+    from entwine.operators.ledger import saved_watermark
+    from entwine.plans import customers as C
+    from entwine.plans import sync as Y
+
+    t = Tables(spark, odd)
+    bound = since or saved_watermark(t.run_ledger, "customer_sync")
+    mapped = {r.c_custkey: r for r in C.map_to_entities(spark, odd).collect()}
+    src = {r.c_custkey: r for r in t.cust_source.collect()}
+    import datetime as dt
+    cut = dt.datetime.fromisoformat(bound.replace("+00", "+00:00")) if bound else None
+    read = sorted(k for k, r in src.items()
+                  if cut is None or (r.updated_at is not None and r.updated_at.astimezone(dt.timezone.utc) > cut))
+    failed = {r.c_custkey for r in C.split_transform_errors(spark, odd).collect()}
+    store = {(e.subtype, e.canonical_name): D.parse(e.context) for e in t.entity_store.collect()}
+    expected = {}
+    for k in read:
+        if k in failed:
+            expected[k] = ("failed", [])
+            continue
+        if k not in mapped:
+            continue
+        m = mapped[k]
+        ident, incoming = (m.subtype, m.canonical_name), D.parse(m.context)
+        if ident not in store:
+            store[ident] = incoming
+            expected[k] = ("created", [])
+        else:
+            paths = D.changed_paths(store[ident], incoming)
+            if paths:
+                store[ident] = D.merge(store[ident], incoming)
+                expected[k] = ("updated", sorted(paths))
+            else:
+                expected[k] = ("unchanged", [])
+    query = Y.replay_window(spark, odd, since) if since else Y.incremental_sync(spark, odd)
+    got = {r.c_custkey: (r.outcome, list(r.changed_paths)) for r in query.collect()}
+    assert got == expected
