@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from entwine.session import materialize
+
 EPS = 1e-9
 
 
@@ -35,10 +37,13 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
 
     Both inputs have columns id, block and tokens (a distinct array); empty sets never match.
     """
-    left = left.where(F.size("tokens") > 0)
-    right = right.where(F.size("tokens") > 0)
-    tokens = left.select(F.explode("tokens").alias("token")).unionAll(
-        right.select(F.explode("tokens").alias("token")))
+    same = left is right
+    left = materialize(left.select("id", "block", "tokens").where(F.size("tokens") > 0))
+    right = left if same else materialize(right.select("id", "block", "tokens")
+                                          .where(F.size("tokens") > 0))
+    tokens = left.select(F.explode("tokens").alias("token"))
+    if not same:
+        tokens = tokens.unionAll(right.select(F.explode("tokens").alias("token")))
     freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     lp = _with_prefix(left, freq, threshold).select(
         F.col("id").alias("left_id"), "block", "token", F.col("n").alias("ln"), F.col("pos").alias("lpos"))
@@ -62,22 +67,28 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label each node of an undirected graph with the smallest node of its component.
 
-    ``edges`` has columns a and b (strings). Labels spread by repeated min-propagation; each round
-    is a join and an aggregate, and the label table is checkpointed between rounds to cut lineage.
-    The loop stops when a round changes no label.
+    ``edges`` has columns a and b (strings). Each round spreads the smallest label one hop along
+    the edges and then jumps pointers (a node takes its label's label), so labels travel
+    exponentially far per round instead of one hop. Labels only ever decrease and always name a
+    node of the same component, so the fixed point is the component minimum. The label table is
+    checkpointed between rounds to cut lineage; the loop stops when a round changes no label.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.where(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
+    both = materialize(both.where(F.col("a") != F.col("b")).distinct())
+    labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("nb"))
+                         .select("node", F.least("node", "nb").alias("label")))
     for _ in range(max_rounds):
         spread = (both.join(labels.withColumnRenamed("node", "a"), "a")
                   .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("incoming")))
-        updated = (labels.join(spread, "node", "left")
-                   .select("node", F.least("label", F.coalesce("incoming", "label")).alias("label"))
-                   .checkpoint())
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+        hop = (labels.join(spread, "node", "left")
+               .select("node", F.col("label").alias("old"),
+                       F.least("label", F.coalesce("incoming", "label")).alias("label")))
+        jumped = materialize(
+            hop.alias("h").join(hop.alias("p"), F.col("h.label") == F.col("p.node"), "left")
+            .select(F.col("h.node").alias("node"), F.col("h.old").alias("old"),
+                    F.least(F.col("h.label"), F.coalesce(F.col("p.label"), F.col("h.label")))
+                    .alias("label")))
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")

@@ -101,4 +101,10 @@ def materialize(df):
     lost executor is recovered from the checkpoint rather than by recomputing the whole lineage.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persisted first, so the checkpoint files are written from the computed blocks instead of a
+    # second computation of the plan; the blocks are released once the files exist.
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
