@@ -1,0 +1,80 @@
+"""An entity table kept in identity-hash buckets, so an update rewrites only the buckets it touches.
+
+Layout: ``<root>/epoch=<e>/bucket=<b>/`` holds bucket ``b`` as written at epoch ``e``, and
+``<root>/_max_id/epoch=<e>/`` the largest object id after that epoch. Only epochs the caller
+reports as committed are read, and each bucket's current version is its latest committed epoch.
+Readers therefore never see a half-written update. An update with a few changed identities reads
+and rewrites a few buckets, not the whole table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DEFAULT_BUCKETS = 64
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+class EntityBuckets:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.n = buckets
+
+    def bucket(self) -> Column:
+        """The bucket of an identity: a hash of (subtype, canonical_name)."""
+        return F.pmod(F.xxhash64("subtype", "canonical_name"), F.lit(self.n)).cast("int")
+
+    def written(self, epoch: int) -> bool:
+        fs, p = _fs(self.spark, f"{self.root}/epoch={epoch}/_SUCCESS")
+        return bool(fs.exists(p))
+
+    def current_paths(self, committed: list[int], buckets: list[int] | None = None) -> list[str]:
+        """The newest committed version of each bucket (listing folders only, no data)."""
+        latest: dict[int, int] = {}
+        for epoch in sorted(committed):
+            for name in _children(self.spark, f"{self.root}/epoch={epoch}"):
+                if name.startswith("bucket="):
+                    latest[int(name.split("=", 1)[1])] = epoch
+        wanted = latest if buckets is None else {b: e for b, e in latest.items() if b in set(buckets)}
+        return [f"{self.root}/epoch={e}/bucket={b}" for b, e in sorted(wanted.items())]
+
+    def read(self, committed: list[int], schema, buckets: list[int] | None = None) -> DataFrame:
+        paths = self.current_paths(committed, buckets)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+        return df.select(*schema.fieldNames())
+
+    def write(self, table: DataFrame, epoch: int) -> None:
+        """Write the given rows (whole buckets) as the epoch's version of their buckets."""
+        (table.withColumn("bucket", self.bucket()).write.mode("overwrite")
+         .partitionBy("bucket").parquet(f"{self.root}/epoch={epoch}"))
+
+    def max_id(self, committed: list[int]) -> int | None:
+        """The largest object id recorded by the newest committed epoch that recorded one."""
+        done = [e for e in sorted(committed) if self._has_files(f"{self.root}/_max_id/epoch={e}")]
+        if not done:
+            return None
+        return self.spark.read.parquet(f"{self.root}/_max_id/epoch={done[-1]}").first()["max_id"]
+
+    def _has_files(self, path: str) -> bool:
+        fs, p = _fs(self.spark, f"{path}/_SUCCESS")
+        return bool(fs.exists(p))
+
+    def record_max_id(self, epoch: int, value: int | None) -> None:
+        self.spark.createDataFrame([(value,)], "max_id bigint").coalesce(1).write.mode("overwrite") \
+            .parquet(f"{self.root}/_max_id/epoch={epoch}")

@@ -187,13 +187,15 @@ def touched_finals(outcomes: DataFrame, order_key: str = "order_key") -> DataFra
                     F.col("last_source.source_ref").alias("source_ref"), "created"))
 
 
-def apply_to_table(store: DataFrame, finals: DataFrame, as_of: Column) -> DataFrame:
+def apply_to_table(store: DataFrame, finals: DataFrame, as_of: Column,
+                   first_new_id: int | None = None) -> DataFrame:
     """The entity table after the finals: untouched rows as stored, updated rows merged, new rows
     appended with fresh object ids above the largest stored one.
 
     The fold already knows which identities were absent (``created``), so the stored table is
     only left-joined to the updated identities, a side that adaptive execution can broadcast when
-    it is small; the table itself is never shuffled for a full outer join.
+    it is small; the table itself is never shuffled for a full outer join. ``first_new_id``
+    (when the caller tracks the largest id, as for a bucketed table) saves a scan for it.
     """
     updates = finals.where(~F.col("created")).select(
         *IDENTITY, F.col("context").alias("_context"), F.col("source").alias("_source"),
@@ -207,8 +209,10 @@ def apply_to_table(store: DataFrame, finals: DataFrame, as_of: Column) -> DataFr
         "created_at", F.when(hit, as_of).otherwise(F.col("updated_at")).alias("updated_at"),
         hit.alias("touched"))
     new = finals.where(F.col("created")).select(*IDENTITY, "source", "source_ref", "context")
-    top = store.agg(F.max("object_id")).first()[0]
-    start = F.lit((top if top is not None else -1) + 1).cast("bigint")
+    if first_new_id is None:
+        top = store.agg(F.max("object_id")).first()[0]
+        first_new_id = (top if top is not None else -1) + 1
+    start = F.lit(first_new_id).cast("bigint")
     numbered = dense_numbers(new, IDENTITY, start, "object_id").select(
         "object_id", *IDENTITY, "source", "source_ref", "context",
         as_of.alias("created_at"), as_of.alias("updated_at"), F.lit(True).alias("touched"))

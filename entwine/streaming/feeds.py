@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from entwine.operators import mapping as M
 from entwine.operators import upsert as U
 from entwine.plans.audit import WINDOW_SECONDS
+from entwine.session import materialize
 
 OUTCOME_COLUMNS = ["feed_offset", "c_custkey", "outcome", "changed_paths"]
 
@@ -106,32 +107,56 @@ def start_stage_feed(spark: SparkSession, feed: DataFrame, out: str, checkpoint:
 
 # ---- applying the change feed to the entity table ------------------------------------------
 
+ENTITY_COLUMNS = ["object_id", "subtype", "source", "source_ref", "canonical_name", "context",
+                  "created_at", "updated_at"]
+SEED_EPOCH = -1
+
+
 def sync_feed_batch(batch: DataFrame, epoch: int, out: str, store0: DataFrame, orders: DataFrame,
                     nations: DataFrame, regions: DataFrame) -> None:
     """Apply one micro-batch of the feed in offset order to the current entity table.
 
-    The new entity table, change-log rows and dead letters are written under the batch's epoch,
-    and the outcomes last, as the commit marker; a committed epoch is skipped on replay.
+    The entity table lives in identity-hash buckets (``EntityBuckets``): a micro-batch reads and
+    rewrites only the buckets its identities fall in. Its new bucket versions, change-log rows and
+    dead letters are written under its epoch, and the outcomes last, as the commit marker; a
+    committed epoch is skipped on replay, and an uncommitted one is invisible to readers.
     """
+    from entwine.operators.buckets import EntityBuckets
+
     spark = batch.sparkSession
     outcomes_path = f"{out}/outcomes"
     if _committed(spark, outcomes_path, epoch):
         return
+    table_root = EntityBuckets(spark, f"{out}/entities")
+    schema = store0.select(*ENTITY_COLUMNS).schema
+    if not table_root.written(SEED_EPOCH):
+        table_root.write(store0.select(*ENTITY_COLUMNS), SEED_EPOCH)
+        table_root.record_max_id(SEED_EPOCH, store0.agg(F.max("object_id")).first()[0])
     done = [e for e in _epochs(spark, outcomes_path) if e < epoch and _committed(spark, outcomes_path, e)]
-    store = spark.read.parquet(f"{out}/entities/epoch={done[-1]}") if done else store0
+    committed = [SEED_EPOCH] + done
     applied = _read_or_empty(spark, outcomes_path, "feed_offset bigint", epoch).select("feed_offset")
     fresh = batch.dropDuplicates(["feed_offset"]).join(applied, "feed_offset", "left_anti")
     geo = M.enrich_dimensions(fresh, nations, regions)
     no_nation = fresh.join(geo.select("feed_offset"), "feed_offset", "left_anti")
-    candidates = M.with_mapping_check(M.with_rollup(
-        geo, M.order_rollup(orders, geo.select("c_custkey"))))
+    candidates = materialize(M.with_mapping_check(M.with_rollup(
+        geo, M.order_rollup(orders, geo.select("c_custkey")))))
     ok = candidates.where(F.col("error_field").isNull())
     rows = ok.select(F.col("feed_offset").alias("order_key"), *M.entity_columns(ok),
                      F.col("c_custkey").cast("string").alias("tag"))
-    folded = U.fold_in_order(rows, store)
+    touched = [r.b for r in rows.select(table_root.bucket().alias("b")).distinct().collect()]
+    store = table_root.read(committed, schema, touched)
+    folded = materialize(U.fold_in_order(rows, store))
     as_of = F.current_timestamp()
-    finals = U.touched_finals(folded)
-    table = U.apply_to_table(store, finals, as_of).drop("touched")
+    if touched:
+        top = table_root.max_id(committed)
+        table = U.apply_to_table(store, U.touched_finals(folded), as_of,
+                                 first_new_id=(top if top is not None else -1) + 1).drop("touched")
+        table_root.write(table.select(*ENTITY_COLUMNS), epoch)
+        written = table_root.read(committed + [epoch], schema, touched)
+        new_top = written.agg(F.max("object_id")).first()[0]
+        table_root.record_max_id(epoch, max(v for v in (top, new_top) if v is not None))
+    else:
+        written = store
     failed = (candidates.where(F.col("error_field").isNotNull()).select("feed_offset", "c_custkey")
               .unionByName(no_nation.select("feed_offset", "c_custkey")))
     outcomes = (folded.select(F.col("order_key").alias("feed_offset"),
@@ -140,8 +165,6 @@ def sync_feed_batch(batch: DataFrame, epoch: int, out: str, store0: DataFrame, o
                               .otherwise(F.array().cast("array<string>")).alias("changed_paths"))
                 .unionByName(failed.select("feed_offset", "c_custkey", F.lit("failed").alias("outcome"),
                                            F.array().cast("array<string>").alias("changed_paths"))))
-    table.write.mode("overwrite").parquet(f"{out}/entities/epoch={epoch}")
-    written = spark.read.parquet(f"{out}/entities/epoch={epoch}")
     logged = folded.where(F.col("outcome").isin(U.CREATED, U.UPDATED)).join(
         written.select(*U.IDENTITY, F.col("object_id").alias("subject_id")), U.IDENTITY)
     log = logged.select(F.col("order_key").alias("feed_offset"), F.col("outcome").alias("change_type"),
@@ -156,6 +179,16 @@ def sync_feed_batch(batch: DataFrame, epoch: int, out: str, store0: DataFrame, o
     outcomes.write.mode("overwrite").parquet(f"{outcomes_path}/epoch={epoch}")
 
 
+def current_entities(spark: SparkSession, out: str, store0: DataFrame) -> DataFrame:
+    """The entity table a sync stream has produced so far (committed epochs only)."""
+    from entwine.operators.buckets import EntityBuckets
+
+    outcomes_path = f"{out}/outcomes"
+    done = [e for e in _epochs(spark, outcomes_path) if _committed(spark, outcomes_path, e)]
+    schema = store0.select(*ENTITY_COLUMNS).schema
+    return EntityBuckets(spark, f"{out}/entities").read([SEED_EPOCH] + done, schema)
+
+
 def start_sync_feed(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str, store: DataFrame,
                     orders: DataFrame, nations: DataFrame, regions: DataFrame,
                     available_now: bool = True):

@@ -54,3 +54,29 @@ def test_sync_stream_restart_over_split_feed(spark, odd):
                  for r in ST.streaming_sync(spark, odd).collect()}
     split = {r.feed_offset: (r.outcome, list(r.changed_paths)) for r in outcomes}
     assert split == one_batch
+
+
+def test_sync_stream_rewrites_only_touched_buckets(spark, odd):
+    from pyspark.sql import functions as F
+
+    from entwine.operators.buckets import EntityBuckets
+
+    t = Tables(spark, odd)
+    table = pq.read_table(t.path("cust_feed")).sort_by("feed_offset")
+    work = tempfile.mkdtemp(prefix="entwine-bucket-test-")
+    feed_dir = os.path.join(work, "feed")
+    os.makedirs(feed_dir)
+    pq.write_table(table.slice(0, 5), os.path.join(feed_dir, "part-0.parquet"))
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    q = feeds.start_sync_feed(spark, feeds.stream_table(spark, feed_dir), out, ckpt, t.entity_store,
+                              t.order_source, t.src_nation, t.src_region)
+    q.awaitTermination()
+    written = [n for n in os.listdir(os.path.join(out, "entities", "epoch=0")) if n.startswith("bucket=")]
+    assert 0 < len(written) <= 5
+    entities = feeds.current_entities(spark, out, t.entity_store)
+    seed = t.entity_store.count()
+    created = spark.read.parquet(os.path.join(out, "outcomes")).where(F.col("outcome") == "created").count()
+    assert entities.count() == seed + created
+    assert entities.select("object_id").distinct().count() == entities.count()
+    assert EntityBuckets(spark, os.path.join(out, "entities")).max_id([-1, 0]) == \
+        entities.agg(F.max("object_id")).first()[0]
