@@ -1,8 +1,10 @@
 """Where jobs write: plain Parquet per run, and a ledger that readers follow.
 
 A warehouse starts from a seed folder holding the loader's tables. Every run writes what it
-produces under ``runs/<run_id>/`` (new snapshots of the entity, staging and dead-letter tables,
-and the rows it appends to the change log) and appends events to ``run_ledger/``: one when it
+produces under ``runs/<run_id>/`` (new snapshots of the staging and dead-letter tables, and the
+rows it appends to the change log). The entity table lives in identity-hash buckets
+(``EntityBuckets``): a run rewrites only the buckets its identities fall in, under its epoch (the
+time of its start event) and appends events to ``run_ledger/``: one when it
 starts and one when it finishes, the finish written last. A run's output counts only once its
 ``succeeded`` event is in the ledger, so a run that fails half-way leaves nothing visible and a
 rerun starts from the same state. This assumes one writer per warehouse.
@@ -15,11 +17,15 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entwine.operators.buckets import EntityBuckets
 from entwine.operators.ledger import LEDGER_COLUMNS, SUCCEEDED
 from entwine.tables import read_table
 
-SNAPSHOT_TABLES = ("entity_store", "stage_rows", "dead_letter")
+SNAPSHOT_TABLES = ("stage_rows", "dead_letter")
 APPENDED_TABLES = ("change_log",)
+ENTITY_COLUMNS = ["object_id", "subtype", "source", "source_ref", "canonical_name", "context",
+                  "created_at", "updated_at"]
+SEED_EPOCH = -1
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -29,10 +35,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, seed: str):
+    def __init__(self, spark: SparkSession, root: str, seed: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
+        self.entities = EntityBuckets(spark, f"{self.root}/entity_buckets", buckets)
 
     # ---- ledger ------------------------------------------------------------------------------
 
@@ -50,6 +57,51 @@ class Warehouse:
             F.max_by(F.struct(*LEDGER_COLUMNS), "event_seq").alias("e")).select("e.*")
         return seed.join(latest.select("run_id"), "run_id", "left_anti").unionByName(latest)
 
+    def run_epoch(self, run_id: str) -> int:
+        """A run's epoch: the sequence number of its start event."""
+        events = self._events()
+        return events.where(F.col("run_id") == run_id).agg(F.min("event_seq")).first()[0]
+
+    def committed_epochs(self) -> list[int]:
+        """Entity-table epochs that count: the seed and every succeeded run."""
+        events = self._events()
+        if events is None:
+            return [SEED_EPOCH]
+        ok = events.where(F.col("status") == SUCCEEDED).select("run_id").distinct()
+        starts = events.groupBy("run_id").agg(F.min("event_seq").alias("epoch"))
+        return [SEED_EPOCH] + sorted(r.epoch for r in starts.join(ok, "run_id").collect())
+
+    def _seeded(self) -> None:
+        if not self.entities.written(SEED_EPOCH):
+            seed = read_table(self.spark, self.seed, "entity_store").select(*ENTITY_COLUMNS)
+            self.entities.write(seed, SEED_EPOCH)
+            self.entities.record_max_id(SEED_EPOCH, seed.agg(F.max("object_id")).first()[0])
+
+    def entity_table(self, buckets: list[int] | None = None) -> DataFrame:
+        """The current entity table, or only the given buckets of it."""
+        self._seeded()
+        schema = read_table(self.spark, self.seed, "entity_store").select(*ENTITY_COLUMNS).schema
+        return self.entities.read(self.committed_epochs(), schema, buckets)
+
+    def touched_buckets(self, rows: DataFrame) -> list[int]:
+        """The buckets the identities of ``rows`` fall in (at most the bucket count)."""
+        return [r.b for r in rows.select(self.entities.bucket().alias("b")).distinct().collect()]
+
+    def max_object_id(self) -> int | None:
+        self._seeded()
+        return self.entities.max_id(self.committed_epochs())
+
+    def write_entities(self, run_id: str, table: DataFrame) -> DataFrame:
+        """Write whole buckets as this run's version of them, and the new largest object id."""
+        epoch = self.run_epoch(run_id)
+        before = self.max_object_id()
+        self.entities.write(table.select(*ENTITY_COLUMNS), epoch)
+        schema = table.select(*ENTITY_COLUMNS).schema
+        written = self.entities.read([epoch], schema)
+        top = written.agg(F.max("object_id")).first()[0]
+        self.entities.record_max_id(epoch, max(v for v in (before, top, -1) if v is not None))
+        return written
+
     def succeeded_runs(self) -> list[str]:
         """Runs of this warehouse that succeeded, oldest finish first (a short list of ids)."""
         events = self._events()
@@ -71,6 +123,8 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The current version of a loader table, following the ledger."""
+        if name == "entity_store":
+            return self.entity_table()
         runs = self.succeeded_runs()
         if name in SNAPSHOT_TABLES:
             for run_id in reversed(runs):

@@ -22,7 +22,7 @@ from entwine.operators.ordered import dense_numbers
 from entwine.operators.sync import changed_since
 from entwine.operators.warehouse import Warehouse, ledger_event
 from entwine.plans.loading import change_log_rows, load_markers
-from entwine.session import prepare
+from entwine.session import materialize, prepare
 from entwine.tables import Tables
 
 
@@ -64,9 +64,16 @@ def _log_rows(rows: DataFrame, first_id: int, as_of) -> DataFrame:
                            "metadata", as_of.alias("created_at"))
 
 
-def _promote(wh: Warehouse, run_id: str, staging: DataFrame, considered: DataFrame, store: DataFrame,
+def _promote(wh: Warehouse, run_id: str, staging: DataFrame, considered: DataFrame,
              ts) -> tuple[int, int]:
-    """Promote the pending initial rows of ``considered``; write staging, entities and markers."""
+    """Promote the pending initial rows of ``considered``; write staging, entities and markers.
+
+    Identities live in their hash bucket, so only the buckets of the considered rows are read,
+    and only the buckets that gain entities are rewritten.
+    """
+    considered = materialize(considered.where((F.col("mode") == S.INITIAL)
+                                              & F.col("promoted_at").isNull()))
+    store = wh.entity_table(wh.touched_buckets(considered))
     outcomes = wh.write(run_id, "promote_outcomes", S.promote_outcomes(considered, store))
     answered = outcomes.where(F.col("outcome").isin("rejected", "inserted", "skipped"))
     stamped = (staging.join(answered.select("staging_id", F.col("last_error").alias("_err"),
@@ -75,18 +82,21 @@ def _promote(wh: Warehouse, run_id: str, staging: DataFrame, considered: DataFra
                .withColumn("last_error", F.when(F.col("_hit"), F.col("_err")).otherwise(F.col("last_error")))
                .drop("_err", "_hit"))
     inserted = outcomes.where(F.col("outcome") == "inserted")
-    new_entities = dense_numbers(inserted.select(*U.IDENTITY, "source", "source_ref", "context"),
-                                 U.IDENTITY, F.lit(_next_ids(store, "object_id")), "object_id")
-    table = store.unionByName(new_entities.select(
-        "object_id", *U.IDENTITY, "source", "source_ref", "context",
-        ts.alias("created_at"), ts.alias("updated_at")), allowMissingColumns=True)
+    gaining = wh.touched_buckets(inserted)
+    if gaining:
+        top = wh.max_object_id()
+        new_entities = dense_numbers(inserted.select(*U.IDENTITY, "source", "source_ref", "context"),
+                                     U.IDENTITY, F.lit((top if top is not None else -1) + 1), "object_id")
+        table = wh.entity_table(gaining).unionByName(new_entities.select(
+            "object_id", *U.IDENTITY, "source", "source_ref", "context",
+            ts.alias("created_at"), ts.alias("updated_at")))
+        wh.write_entities(run_id, table)
     first_rows = outcomes.groupBy("batch_id").agg(F.min("staging_id").alias("first_row"))
     markers = load_markers(outcomes).join(first_rows, "batch_id").withColumnRenamed("first_row", "seq")
     log = _log_rows(markers.select(
         "change_type", "subject_id", "seq",
         F.to_json(F.struct("pipeline_name", "batch_id", "inserted_count", "rejected_count"))
         .alias("metadata")), _next_ids(wh.table("change_log"), "log_id"), ts)
-    wh.write(run_id, "entity_store", table)
     wh.write(run_id, "stage_rows", stamped)
     wh.write(run_id, "change_log", log)
     counts = outcomes.agg(F.count_if(F.col("outcome") == "inserted").alias("i"),
@@ -94,15 +104,19 @@ def _promote(wh: Warehouse, run_id: str, staging: DataFrame, considered: DataFra
     return counts["i"], counts["r"]
 
 
-def _drain(wh: Warehouse, run_id: str, staging: DataFrame, to_drain: DataFrame, store: DataFrame,
-           ts) -> tuple[int, int]:
-    """Drain the pending incremental rows of ``to_drain``; write entities, staging and log."""
-    outcomes = wh.write(run_id, "drain_outcomes", S.drain_outcomes(to_drain, store))
-    table = U.apply_to_table(store, U.touched_finals(
-        outcomes.where(F.col("outcome") != U.REJECTED), "staging_id"), ts).drop("touched")
-    table = wh.write(run_id, "entity_store", table)
+def _drain(wh: Warehouse, run_id: str, staging: DataFrame, to_drain: DataFrame, ts) -> tuple[int, int]:
+    """Drain the pending incremental rows of ``to_drain``; write entities, staging and log.
+    Only the buckets of the drained identities are read and rewritten."""
+    pending = materialize(S.pending_incremental(to_drain))
+    touched = wh.touched_buckets(pending)
+    store = wh.entity_table(touched)
+    outcomes = wh.write(run_id, "drain_outcomes", S.drain_outcomes(pending, store))
+    finals = U.touched_finals(outcomes.where(F.col("outcome") != U.REJECTED), "staging_id")
+    top = wh.max_object_id()
+    table = U.apply_to_table(store, finals, ts, first_new_id=(top if top is not None else -1) + 1)
+    written = wh.write_entities(run_id, table.drop("touched")) if touched else store
     stamped = S.write_back(staging, outcomes, ts)
-    log = _log_rows(change_log_rows(outcomes, table).withColumn("seq", F.col("staging_id")),
+    log = _log_rows(change_log_rows(outcomes, written).withColumn("seq", F.col("staging_id")),
                     _next_ids(wh.table("change_log"), "log_id"), ts)
     wh.write(run_id, "stage_rows", stamped)
     wh.write(run_id, "change_log", log)
@@ -152,8 +166,7 @@ def run_initial_load(spark: SparkSession, source: str, wh: Warehouse, run_id: st
         staged = batch.count()
         if staged < min_rows:
             raise GateFailed(f"batch {batch_id} staged {staged} rows, below the minimum {min_rows}")
-        inserted, rejected = _promote(wh, run_id, staging.unionByName(batch), batch,
-                                      wh.table("entity_store"), ts)
+        inserted, rejected = _promote(wh, run_id, staging.unionByName(batch), batch, ts)
         return watermark, inserted, rejected
 
     _run(wh, run_id, S.INITIAL, batch_id, ts, body)
@@ -185,8 +198,7 @@ def run_incremental_sync(spark: SparkSession, source: str, wh: Warehouse, run_id
         staging = wh.table("stage_rows")
         batch = wh.write(run_id, "staged_batch", _staged_rows(
             mapped, _next_ids(staging, "staging_id"), batch_id, S.INCREMENTAL, ts))
-        created_or_updated, rejected = _drain(wh, run_id, staging.unionByName(batch), batch,
-                                              wh.table("entity_store"), ts)
+        created_or_updated, rejected = _drain(wh, run_id, staging.unionByName(batch), batch, ts)
         bad = candidates.where(F.col("error_field").isNotNull())
         dead = dense_numbers(bad.select(
             F.lit(M.PIPELINE_NAME).alias("pipeline_name"), F.lit(batch_id).alias("batch_id"),
@@ -218,7 +230,7 @@ def run_promote(spark: SparkSession, wh: Warehouse, run_id: str | None = None,
 
     def body():
         staging = wh.table("stage_rows")
-        inserted, rejected = _promote(wh, run_id, staging, staging, wh.table("entity_store"), ts)
+        inserted, rejected = _promote(wh, run_id, staging, staging, ts)
         return None, inserted, rejected
 
     _run(wh, run_id, S.INITIAL, f"promote-{run_id}", ts, body, pipeline=UPKEEP_PIPELINE)
@@ -234,7 +246,7 @@ def run_drain(spark: SparkSession, wh: Warehouse, run_id: str | None = None,
 
     def body():
         staging = wh.table("stage_rows")
-        changed, rejected = _drain(wh, run_id, staging, staging, wh.table("entity_store"), ts)
+        changed, rejected = _drain(wh, run_id, staging, staging, ts)
         return None, changed, rejected
 
     _run(wh, run_id, S.INCREMENTAL, f"drain-{run_id}", ts, body, pipeline=UPKEEP_PIPELINE)
