@@ -9,7 +9,6 @@ diffs run as Arrow-batched pandas UDFs over whole columns. Field reads stay nati
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,12 +38,3 @@ def diff_json(stored: pd.Series, incoming: pd.Series) -> pd.Series:
     """Dot paths where two JSON columns differ, in visiting order; ``$`` for the whole document."""
     out = [D.changed_paths(_doc(a), _doc(b)) for a, b in zip(stored, incoming)]
     return pd.Series(out, dtype=object)
-
-
-def is_json_container(text: Column) -> Column:
-    """True for an object or array, the only contexts a sync accepts."""
-    return json_kind(text).isin("object", "array")
-
-
-def is_valid_json(text: Column) -> Column:
-    return json_kind(text).isNotNull()

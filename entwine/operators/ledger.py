@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entwine.functions.values import watermark_from_text
 
 LEDGER_COLUMNS = ("run_id", "pipeline_name", "mode", "batch_id", "started_at", "finished_at",
                   "watermark_used", "watermark_set", "status", "error", "rows_inserted",
@@ -72,7 +71,3 @@ def expired_runs(ledger: DataFrame, as_of: Column, max_age_seconds: int) -> Data
     """Runs still running that started before ``as_of - max_age``."""
     limit = as_of - F.make_dt_interval(secs=F.lit(max_age_seconds))
     return ledger.where((F.col("status") == RUNNING) & (F.col("started_at") < limit))
-
-
-def watermark_ts(text: Column) -> Column:
-    return watermark_from_text(text)

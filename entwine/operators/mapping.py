@@ -18,10 +18,6 @@ CUSTOMER_SUBTYPE = "customer"
 CUSTOMER_SOURCE = "tpch"
 PIPELINE_NAME = "customer_sync"
 
-# Dimensions of an entity context, in their stored order.
-CONTEXT_DIMENSIONS = ("attributes", "measures", "actors", "temporals", "locations", "intents",
-                      "processes")
-
 # JSON options for source-row payloads: NULL columns kept as JSON null, times to the microsecond.
 PAYLOAD_JSON_OPTIONS = {"ignoreNullFields": "false",
                         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}

@@ -16,8 +16,6 @@ from entwine.operators import upsert as U
 from entwine.session import materialize
 
 ENVELOPE = ("subtype", "source", "source_ref", "canonical_name")
-# Fields a sync checks, in this order; the first failing one names the error.
-BULK_FIELD_ORDER = ("subtype", "source", "source_ref", "canonical_name", "context")
 MISSING_REQUIRED = "missing_required_field"
 INITIAL, INCREMENTAL = "initial", "incremental"
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from entwine.operators import staging as S
 from entwine.operators.row_functions import (ENTITY_ROW_SCHEMA, apply_row_function,

@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 OUTCOME_SCHEMA = T.StructType([
@@ -110,7 +109,3 @@ class ValidatingTransport:
             else:
                 out.append({"outcome": "accepted", "object_id": None, "error": None})
         return out
-
-
-def delivery_counts(outcomes: DataFrame) -> DataFrame:
-    return outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))

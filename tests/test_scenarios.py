@@ -6,7 +6,6 @@ import tempfile
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from entwine.operators.warehouse import Warehouse
 from entwine.plans import customers as C
