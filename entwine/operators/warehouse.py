@@ -1,10 +1,10 @@
 """Where jobs write: plain Parquet per run, and a ledger that readers follow.
 
 A warehouse starts from a seed folder holding the loader's tables. Every run writes what it
-produces under ``runs/<run_id>/`` (new snapshots of the staging and dead-letter tables, and the
-rows it appends to the change log). The entity table lives in identity-hash buckets
-(``EntityBuckets``): a run rewrites only the buckets its identities fall in, under its epoch (the
-time of its start event) and appends events to ``run_ledger/``: one when it
+produces under ``runs/<run_id>/`` (a new dead-letter snapshot and the rows it appends to the
+change log). The entity table lives in identity-hash buckets and the staging table in batches,
+both as ``VersionedPartitions``: a run rewrites only the buckets and batches it touches, under its
+epoch (the time of its start event) and appends events to ``run_ledger/``: one when it
 starts and one when it finishes, the finish written last. A run's output counts only once its
 ``succeeded`` event is in the ledger, so a run that fails half-way leaves nothing visible and a
 rerun starts from the same state. This assumes one writer per warehouse.
@@ -17,12 +17,14 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entwine.operators.buckets import EntityBuckets
+from entwine.operators.partitions import VersionedPartitions
 from entwine.operators.ledger import LEDGER_COLUMNS, SUCCEEDED
 from entwine.tables import read_table
 
-SNAPSHOT_TABLES = ("stage_rows", "dead_letter")
+SNAPSHOT_TABLES = ("dead_letter",)
 APPENDED_TABLES = ("change_log",)
+STAGING_COLUMNS = ["staging_id", "subtype", "source", "source_ref", "canonical_name", "context",
+                   "batch_id", "partition_key", "mode", "ingested_at", "promoted_at", "last_error"]
 ENTITY_COLUMNS = ["object_id", "subtype", "source", "source_ref", "canonical_name", "context",
                   "created_at", "updated_at"]
 SEED_EPOCH = -1
@@ -39,7 +41,11 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
-        self.entities = EntityBuckets(spark, f"{self.root}/entity_buckets", buckets)
+        bucket = F.pmod(F.xxhash64("subtype", "canonical_name"), F.lit(buckets)).cast("int")
+        self.entities = VersionedPartitions(spark, f"{self.root}/entity_buckets", "bucket",
+                                            key=bucket, id_column="object_id")
+        self.staging = VersionedPartitions(spark, f"{self.root}/staging", "batch_id",
+                                           id_column="staging_id")
 
     # ---- ledger ------------------------------------------------------------------------------
 
@@ -71,21 +77,27 @@ class Warehouse:
         starts = events.groupBy("run_id").agg(F.min("event_seq").alias("epoch"))
         return [SEED_EPOCH] + sorted(r.epoch for r in starts.join(ok, "run_id").collect())
 
+    def _schema(self, name: str, columns: list[str]):
+        return read_table(self.spark, self.seed, name).select(*columns).schema
+
     def _seeded(self) -> None:
+        """Bucket the seed's entities and partition its staging rows once (epoch -1)."""
         if not self.entities.written(SEED_EPOCH):
             seed = read_table(self.spark, self.seed, "entity_store").select(*ENTITY_COLUMNS)
-            self.entities.write(seed, SEED_EPOCH)
-            self.entities.record_max_id(SEED_EPOCH, seed.agg(F.max("object_id")).first()[0])
+            self.entities.write_tracked(seed, SEED_EPOCH, [], seed.schema)
+        if not self.staging.written(SEED_EPOCH):
+            seed = read_table(self.spark, self.seed, "stage_rows").select(*STAGING_COLUMNS)
+            self.staging.write_tracked(seed, SEED_EPOCH, [], seed.schema)
 
     def entity_table(self, buckets: list[int] | None = None) -> DataFrame:
         """The current entity table, or only the given buckets of it."""
         self._seeded()
-        schema = read_table(self.spark, self.seed, "entity_store").select(*ENTITY_COLUMNS).schema
-        return self.entities.read(self.committed_epochs(), schema, buckets)
+        return self.entities.read(self.committed_epochs(), self._schema("entity_store", ENTITY_COLUMNS),
+                                  buckets)
 
     def touched_buckets(self, rows: DataFrame) -> list[int]:
         """The buckets the identities of ``rows`` fall in (at most the bucket count)."""
-        return [r.b for r in rows.select(self.entities.bucket().alias("b")).distinct().collect()]
+        return self.entities.touched(rows)
 
     def max_object_id(self) -> int | None:
         self._seeded()
@@ -93,14 +105,26 @@ class Warehouse:
 
     def write_entities(self, run_id: str, table: DataFrame) -> DataFrame:
         """Write whole buckets as this run's version of them, and the new largest object id."""
-        epoch = self.run_epoch(run_id)
-        before = self.max_object_id()
-        self.entities.write(table.select(*ENTITY_COLUMNS), epoch)
-        schema = table.select(*ENTITY_COLUMNS).schema
-        written = self.entities.read([epoch], schema)
-        top = written.agg(F.max("object_id")).first()[0]
-        self.entities.record_max_id(epoch, max(v for v in (before, top, -1) if v is not None))
-        return written
+        return self.entities.write_tracked(table.select(*ENTITY_COLUMNS), self.run_epoch(run_id),
+                                           self.committed_epochs(),
+                                           self._schema("entity_store", ENTITY_COLUMNS))
+
+    def staging_table(self, batches: list[str] | None = None) -> DataFrame:
+        """The current staging table, or only the given batches of it."""
+        self._seeded()
+        return self.staging.read(self.committed_epochs(), self._schema("stage_rows", STAGING_COLUMNS),
+                                 batches)
+
+    def next_staging_id(self) -> int:
+        self._seeded()
+        top = self.staging.max_id(self.committed_epochs())
+        return 0 if top is None else top + 1
+
+    def write_staging(self, run_id: str, rows: DataFrame, removed: list[str] | None = None) -> DataFrame:
+        """Write whole batches as this run's version of them; ``removed`` batches vanish."""
+        return self.staging.write_tracked(rows.select(*STAGING_COLUMNS), self.run_epoch(run_id),
+                                          self.committed_epochs(),
+                                          self._schema("stage_rows", STAGING_COLUMNS), removed)
 
     def succeeded_runs(self) -> list[str]:
         """Runs of this warehouse that succeeded, oldest finish first (a short list of ids)."""
@@ -125,6 +149,8 @@ class Warehouse:
         """The current version of a loader table, following the ledger."""
         if name == "entity_store":
             return self.entity_table()
+        if name == "stage_rows":
+            return self.staging_table()
         runs = self.succeeded_runs()
         if name in SNAPSHOT_TABLES:
             for run_id in reversed(runs):

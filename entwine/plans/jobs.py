@@ -64,23 +64,36 @@ def _log_rows(rows: DataFrame, first_id: int, as_of) -> DataFrame:
                            "metadata", as_of.alias("created_at"))
 
 
-def _promote(wh: Warehouse, run_id: str, staging: DataFrame, considered: DataFrame,
-             ts) -> tuple[int, int]:
+def _stamp(base: DataFrame, answered: DataFrame, ts) -> DataFrame:
+    """Staging rows with answered rows stamped and their last_error set from the answer."""
+    hits = answered.select("staging_id", F.col("last_error").alias("_err"), F.lit(True).alias("_hit"))
+    return (base.join(hits, "staging_id", "left")
+            .withColumn("promoted_at", F.when(F.col("_hit"), ts).otherwise(F.col("promoted_at")))
+            .withColumn("last_error", F.when(F.col("_hit"), F.col("_err")).otherwise(F.col("last_error")))
+            .drop("_err", "_hit"))
+
+
+def _batches(rows: DataFrame) -> list[str]:
+    """The staging batches ``rows`` belong to (one id per batch reaches the driver)."""
+    return [r.batch_id for r in rows.select("batch_id").distinct().collect()]
+
+
+def _promote(wh: Warehouse, run_id: str, considered: DataFrame, ts,
+             new_rows: DataFrame | None = None) -> tuple[int, int]:
     """Promote the pending initial rows of ``considered``; write staging, entities and markers.
 
-    Identities live in their hash bucket, so only the buckets of the considered rows are read,
-    and only the buckets that gain entities are rewritten.
+    Identities live in their hash bucket, so only the buckets of the considered rows are read and
+    only buckets that gain entities are rewritten; only the batches with answered rows are
+    rewritten in staging. ``new_rows`` are staged rows not yet in the staging table.
     """
     considered = materialize(considered.where((F.col("mode") == S.INITIAL)
                                               & F.col("promoted_at").isNull()))
     store = wh.entity_table(wh.touched_buckets(considered))
     outcomes = wh.write(run_id, "promote_outcomes", S.promote_outcomes(considered, store))
     answered = outcomes.where(F.col("outcome").isin("rejected", "inserted", "skipped"))
-    stamped = (staging.join(answered.select("staging_id", F.col("last_error").alias("_err"),
-                                            F.lit(True).alias("_hit")), "staging_id", "left")
-               .withColumn("promoted_at", F.when(F.col("_hit"), ts).otherwise(F.col("promoted_at")))
-               .withColumn("last_error", F.when(F.col("_hit"), F.col("_err")).otherwise(F.col("last_error")))
-               .drop("_err", "_hit"))
+    base = wh.staging_table(_batches(answered))
+    if new_rows is not None:
+        base = base.unionByName(new_rows.select(*base.columns))
     inserted = outcomes.where(F.col("outcome") == "inserted")
     gaining = wh.touched_buckets(inserted)
     if gaining:
@@ -97,16 +110,18 @@ def _promote(wh: Warehouse, run_id: str, staging: DataFrame, considered: DataFra
         "change_type", "subject_id", "seq",
         F.to_json(F.struct("pipeline_name", "batch_id", "inserted_count", "rejected_count"))
         .alias("metadata")), _next_ids(wh.table("change_log"), "log_id"), ts)
-    wh.write(run_id, "stage_rows", stamped)
+    wh.write_staging(run_id, _stamp(base, answered, ts))
     wh.write(run_id, "change_log", log)
     counts = outcomes.agg(F.count_if(F.col("outcome") == "inserted").alias("i"),
                           F.count_if(F.col("outcome") == "rejected").alias("r")).first()
     return counts["i"], counts["r"]
 
 
-def _drain(wh: Warehouse, run_id: str, staging: DataFrame, to_drain: DataFrame, ts) -> tuple[int, int]:
+def _drain(wh: Warehouse, run_id: str, to_drain: DataFrame, ts,
+           new_rows: DataFrame | None = None) -> tuple[int, int]:
     """Drain the pending incremental rows of ``to_drain``; write entities, staging and log.
-    Only the buckets of the drained identities are read and rewritten."""
+    Only the buckets of the drained identities and the batches of the drained rows are read and
+    rewritten. ``new_rows`` are staged rows not yet in the staging table."""
     pending = materialize(S.pending_incremental(to_drain))
     touched = wh.touched_buckets(pending)
     store = wh.entity_table(touched)
@@ -115,10 +130,12 @@ def _drain(wh: Warehouse, run_id: str, staging: DataFrame, to_drain: DataFrame,
     top = wh.max_object_id()
     table = U.apply_to_table(store, finals, ts, first_new_id=(top if top is not None else -1) + 1)
     written = wh.write_entities(run_id, table.drop("touched")) if touched else store
-    stamped = S.write_back(staging, outcomes, ts)
+    base = wh.staging_table(_batches(outcomes))
+    if new_rows is not None:
+        base = base.unionByName(new_rows.select(*base.columns))
     log = _log_rows(change_log_rows(outcomes, written).withColumn("seq", F.col("staging_id")),
                     _next_ids(wh.table("change_log"), "log_id"), ts)
-    wh.write(run_id, "stage_rows", stamped)
+    wh.write_staging(run_id, S.write_back(base, outcomes, ts))
     wh.write(run_id, "change_log", log)
     totals = outcomes.agg(F.count_if(F.col("outcome").isin(U.CREATED, U.UPDATED)).alias("i"),
                           F.count_if(F.col("outcome") == U.REJECTED).alias("r")).first()
@@ -160,13 +177,12 @@ def run_initial_load(spark: SparkSession, source: str, wh: Warehouse, run_id: st
         watermark = _source_watermark(t.cust_source)
         mapped = M.mapped_customers(M.customer_candidates(t.cust_source, t.order_source,
                                                           t.src_nation, t.src_region))
-        staging = wh.table("stage_rows")
         batch = wh.write(run_id, "staged_batch",
-                         _staged_rows(mapped, _next_ids(staging, "staging_id"), batch_id, S.INITIAL, ts))
+                         _staged_rows(mapped, wh.next_staging_id(), batch_id, S.INITIAL, ts))
         staged = batch.count()
         if staged < min_rows:
             raise GateFailed(f"batch {batch_id} staged {staged} rows, below the minimum {min_rows}")
-        inserted, rejected = _promote(wh, run_id, staging.unionByName(batch), batch, ts)
+        inserted, rejected = _promote(wh, run_id, batch, ts, new_rows=batch)
         return watermark, inserted, rejected
 
     _run(wh, run_id, S.INITIAL, batch_id, ts, body)
@@ -195,10 +211,9 @@ def run_incremental_sync(spark: SparkSession, source: str, wh: Warehouse, run_id
                                   restrict_orders=True)))
         ok = candidates.where(F.col("error_field").isNull())
         mapped = ok.select("c_custkey", *M.entity_columns(ok), M.slice_label().alias("partition_key"))
-        staging = wh.table("stage_rows")
         batch = wh.write(run_id, "staged_batch", _staged_rows(
-            mapped, _next_ids(staging, "staging_id"), batch_id, S.INCREMENTAL, ts))
-        created_or_updated, rejected = _drain(wh, run_id, staging.unionByName(batch), batch, ts)
+            mapped, wh.next_staging_id(), batch_id, S.INCREMENTAL, ts))
+        created_or_updated, rejected = _drain(wh, run_id, batch, ts, new_rows=batch)
         bad = candidates.where(F.col("error_field").isNotNull())
         dead = dense_numbers(bad.select(
             F.lit(M.PIPELINE_NAME).alias("pipeline_name"), F.lit(batch_id).alias("batch_id"),
@@ -229,8 +244,7 @@ def run_promote(spark: SparkSession, wh: Warehouse, run_id: str | None = None,
     ts = F.lit(as_of).cast("timestamp")
 
     def body():
-        staging = wh.table("stage_rows")
-        inserted, rejected = _promote(wh, run_id, staging, staging, ts)
+        inserted, rejected = _promote(wh, run_id, wh.staging_table(), ts)
         return None, inserted, rejected
 
     _run(wh, run_id, S.INITIAL, f"promote-{run_id}", ts, body, pipeline=UPKEEP_PIPELINE)
@@ -245,8 +259,7 @@ def run_drain(spark: SparkSession, wh: Warehouse, run_id: str | None = None,
     ts = F.lit(as_of).cast("timestamp")
 
     def body():
-        staging = wh.table("stage_rows")
-        changed, rejected = _drain(wh, run_id, staging, staging, ts)
+        changed, rejected = _drain(wh, run_id, wh.staging_table(), ts)
         return None, changed, rejected
 
     _run(wh, run_id, S.INCREMENTAL, f"drain-{run_id}", ts, body, pipeline=UPKEEP_PIPELINE)
@@ -269,8 +282,11 @@ def run_retention(spark: SparkSession, wh: Warehouse, retention_days: int = 7,
     run_id = run_id or str(uuid.uuid4())
 
     def body():
-        keep = staging.join(doomed.select("staging_id"), "staging_id", "left_anti")
-        wh.write(run_id, "stage_rows", keep)
+        touched = _batches(doomed)
+        keep = materialize(wh.staging_table(touched)
+                           .join(doomed.select("staging_id"), "staging_id", "left_anti"))
+        emptied = sorted(set(touched) - set(_batches(keep)))
+        wh.write_staging(run_id, keep, removed=emptied)
         return None, None, None
 
     _run(wh, run_id, MAINTENANCE, f"retention-{run_id}", ts, body, pipeline=UPKEEP_PIPELINE)
@@ -326,9 +342,8 @@ def run_reprocess_dead_letters(spark: SparkSession, source: str, wh: Warehouse,
         enriched = rows.join(geo, rows["c_nationkey"] == geo["n_nationkey"], "left")
         mapped = enriched.select("c_custkey", *M.entity_columns(enriched),
                                  M.slice_label().alias("partition_key"))
-        staging = wh.table("stage_rows")
-        batch = _staged_rows(mapped, _next_ids(staging, "staging_id"), batch_id, S.INCREMENTAL, ts)
-        wh.write(run_id, "stage_rows", staging.unionByName(batch))
+        batch = _staged_rows(mapped, wh.next_staging_id(), batch_id, S.INCREMENTAL, ts)
+        wh.write_staging(run_id, batch)
         stamped = (letters.join(passed.select("rejection_id", F.lit(True).alias("_ok")), "rejection_id", "left")
                    .withColumn("reprocessed_at", F.when(F.col("_ok"), ts).otherwise(F.col("reprocessed_at")))
                    .drop("_ok"))

@@ -158,3 +158,23 @@ def test_stage_batch_write_is_idempotent(spark, odd):
     written = spark.read.parquet(path)
     assert written.count() == 2 * n
     assert written.where(F.col("batch_id") == "b-1").count() == n
+
+
+def test_runs_rewrite_only_touched_batches_and_buckets(spark, odd):
+    import os
+
+    from entwine.operators import staging as S
+    from entwine.tables import Tables
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="entwine-wh-"), odd)
+    jobs.run_drain(spark, wh, run_id="drain-touch")
+    epoch = wh.run_epoch("drain-touch")
+    written = {n.split("=", 1)[1] for n in os.listdir(f"{wh.root}/staging/epoch={epoch}")
+               if n.startswith("batch_id=")}
+    t = Tables(spark, odd)
+    pending = {r.batch_id for r in S.pending_incremental(t.stage_rows).select("batch_id").distinct().collect()}
+    everything = {r.batch_id for r in t.stage_rows.select("batch_id").distinct().collect()}
+    assert written == pending and written < everything
+    buckets = [n for n in os.listdir(f"{wh.root}/entity_buckets/epoch={epoch}") if n.startswith("bucket=")]
+    assert 0 < len(buckets) <= 64
+    assert wh.table("stage_rows").count() == t.stage_rows.count()
