@@ -121,3 +121,12 @@ class VersionedPartitions:
         values = [v for v in (before, top) if v is not None]
         self.record_max_id(epoch, max(values) if values else None)
         return written
+
+
+DEFAULT_BUCKETS = 64
+
+
+def identity_buckets(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> VersionedPartitions:
+    """An entity table in identity-hash buckets: (subtype, canonical_name) decides the bucket."""
+    bucket = F.pmod(F.xxhash64("subtype", "canonical_name"), F.lit(buckets)).cast("int")
+    return VersionedPartitions(spark, root, "bucket", key=bucket, id_column="object_id")

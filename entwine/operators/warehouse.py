@@ -17,7 +17,7 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entwine.operators.partitions import VersionedPartitions
+from entwine.operators.partitions import VersionedPartitions, identity_buckets
 from entwine.operators.ledger import LEDGER_COLUMNS, SUCCEEDED
 from entwine.tables import read_table
 
@@ -41,9 +41,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
-        bucket = F.pmod(F.xxhash64("subtype", "canonical_name"), F.lit(buckets)).cast("int")
-        self.entities = VersionedPartitions(spark, f"{self.root}/entity_buckets", "bucket",
-                                            key=bucket, id_column="object_id")
+        self.entities = identity_buckets(spark, f"{self.root}/entity_buckets", buckets)
         self.staging = VersionedPartitions(spark, f"{self.root}/staging", "batch_id",
                                            id_column="staging_id")
 

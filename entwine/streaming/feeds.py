@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from entwine.operators import mapping as M
 from entwine.operators import upsert as U
+from entwine.operators.partitions import identity_buckets
 from entwine.plans.audit import WINDOW_SECONDS
 from entwine.session import materialize
 
@@ -116,22 +117,19 @@ def sync_feed_batch(batch: DataFrame, epoch: int, out: str, store0: DataFrame, o
                     nations: DataFrame, regions: DataFrame) -> None:
     """Apply one micro-batch of the feed in offset order to the current entity table.
 
-    The entity table lives in identity-hash buckets (``EntityBuckets``): a micro-batch reads and
+    The entity table lives in identity-hash buckets (``identity_buckets``): a micro-batch reads and
     rewrites only the buckets its identities fall in. Its new bucket versions, change-log rows and
     dead letters are written under its epoch, and the outcomes last, as the commit marker; a
     committed epoch is skipped on replay, and an uncommitted one is invisible to readers.
     """
-    from entwine.operators.buckets import EntityBuckets
-
     spark = batch.sparkSession
     outcomes_path = f"{out}/outcomes"
     if _committed(spark, outcomes_path, epoch):
         return
-    table_root = EntityBuckets(spark, f"{out}/entities")
+    table_root = identity_buckets(spark, f"{out}/entities")
     schema = store0.select(*ENTITY_COLUMNS).schema
     if not table_root.written(SEED_EPOCH):
-        table_root.write(store0.select(*ENTITY_COLUMNS), SEED_EPOCH)
-        table_root.record_max_id(SEED_EPOCH, store0.agg(F.max("object_id")).first()[0])
+        table_root.write_tracked(store0.select(*ENTITY_COLUMNS), SEED_EPOCH, [], schema)
     done = [e for e in _epochs(spark, outcomes_path) if e < epoch and _committed(spark, outcomes_path, e)]
     committed = [SEED_EPOCH] + done
     applied = _read_or_empty(spark, outcomes_path, "feed_offset bigint", epoch).select("feed_offset")
@@ -143,7 +141,7 @@ def sync_feed_batch(batch: DataFrame, epoch: int, out: str, store0: DataFrame, o
     ok = candidates.where(F.col("error_field").isNull())
     rows = ok.select(F.col("feed_offset").alias("order_key"), *M.entity_columns(ok),
                      F.col("c_custkey").cast("string").alias("tag"))
-    touched = [r.b for r in rows.select(table_root.bucket().alias("b")).distinct().collect()]
+    touched = table_root.touched(rows)
     store = table_root.read(committed, schema, touched)
     folded = materialize(U.fold_in_order(rows, store))
     as_of = F.current_timestamp()
@@ -151,10 +149,7 @@ def sync_feed_batch(batch: DataFrame, epoch: int, out: str, store0: DataFrame, o
         top = table_root.max_id(committed)
         table = U.apply_to_table(store, U.touched_finals(folded), as_of,
                                  first_new_id=(top if top is not None else -1) + 1).drop("touched")
-        table_root.write(table.select(*ENTITY_COLUMNS), epoch)
-        written = table_root.read(committed + [epoch], schema, touched)
-        new_top = written.agg(F.max("object_id")).first()[0]
-        table_root.record_max_id(epoch, max(v for v in (top, new_top) if v is not None))
+        written = table_root.write_tracked(table.select(*ENTITY_COLUMNS), epoch, committed, schema)
     else:
         written = store
     failed = (candidates.where(F.col("error_field").isNotNull()).select("feed_offset", "c_custkey")
@@ -181,12 +176,10 @@ def sync_feed_batch(batch: DataFrame, epoch: int, out: str, store0: DataFrame, o
 
 def current_entities(spark: SparkSession, out: str, store0: DataFrame) -> DataFrame:
     """The entity table a sync stream has produced so far (committed epochs only)."""
-    from entwine.operators.buckets import EntityBuckets
-
     outcomes_path = f"{out}/outcomes"
     done = [e for e in _epochs(spark, outcomes_path) if _committed(spark, outcomes_path, e)]
     schema = store0.select(*ENTITY_COLUMNS).schema
-    return EntityBuckets(spark, f"{out}/entities").read([SEED_EPOCH] + done, schema)
+    return identity_buckets(spark, f"{out}/entities").read([SEED_EPOCH] + done, schema)
 
 
 def start_sync_feed(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str, store: DataFrame,

@@ -59,7 +59,7 @@ def test_sync_stream_restart_over_split_feed(spark, odd):
 def test_sync_stream_rewrites_only_touched_buckets(spark, odd):
     from pyspark.sql import functions as F
 
-    from entwine.operators.buckets import EntityBuckets
+    from entwine.operators.partitions import identity_buckets
 
     t = Tables(spark, odd)
     table = pq.read_table(t.path("cust_feed")).sort_by("feed_offset")
@@ -78,5 +78,5 @@ def test_sync_stream_rewrites_only_touched_buckets(spark, odd):
     created = spark.read.parquet(os.path.join(out, "outcomes")).where(F.col("outcome") == "created").count()
     assert entities.count() == seed + created
     assert entities.select("object_id").distinct().count() == entities.count()
-    assert EntityBuckets(spark, os.path.join(out, "entities")).max_id([-1, 0]) == \
+    assert identity_buckets(spark, os.path.join(out, "entities")).max_id([-1, 0]) == \
         entities.agg(F.max("object_id")).first()[0]
