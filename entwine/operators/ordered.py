@@ -2,9 +2,9 @@
 
 ``scan_sorted_groups`` is the secondary-sort pattern: hash-partition on the group key, sort each
 partition by key and order, then stream the partition through one Python function in Arrow
-batches, carrying the current group across batch boundaries. No group is materialised as a pandas
-frame of its own, so millions of tiny groups cost no per-group overhead, and memory holds one
-group at a time (callers bound group sizes).
+batches, carrying the current group across batch boundaries. No group becomes a frame of its own,
+so millions of tiny groups cost no per-group overhead, and memory holds one group at a time
+(callers bound group sizes).
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,13 +19,13 @@ from pyspark.sql import types as T
 OUTPUT_BATCH_ROWS = 8192
 
 
-def _groups(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[tuple[tuple, list[dict]]]:
+def _groups(batches: Iterable, keys: list[str]) -> Iterator[tuple[tuple, list[dict]]]:
     current_key: tuple | None = None
     current: list[dict] = []
-    for pdf in batches:
-        if pdf.empty:
+    for batch in batches:
+        if batch.num_rows == 0:
             continue
-        for row in pdf.to_dict("records"):
+        for row in batch.to_pylist():
             key = tuple(row[k] for k in keys)
             if current_key is not None and key != current_key:
                 yield current_key, current
@@ -40,21 +39,28 @@ def _groups(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[tuple[
 def scan_sorted_groups(df: DataFrame, keys: list[str], order: list[str],
                        step: Callable[[tuple, list[dict]], Iterable[dict]],
                        schema: T.StructType) -> DataFrame:
-    """Run ``step(key, rows)`` once per group, rows sorted by ``order``; step yields output rows."""
-    names = schema.fieldNames()
+    """Run ``step(key, rows)`` once per group, rows sorted by ``order``; step yields output rows.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Rows travel as Arrow record batches and reach ``step`` as plain dicts, so NULL stays ``None``
+    and 64-bit integers stay exact.
+    """
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator) -> Iterator:
         out: list[dict] = []
         for key, rows in _groups(batches, keys):
             out.extend(step(key, rows))
             if len(out) >= OUTPUT_BATCH_ROWS:
-                yield pd.DataFrame(out, columns=names)
+                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
                 out = []
         if out:
-            yield pd.DataFrame(out, columns=names)
+            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
     arranged = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
-    return arranged.mapInPandas(run, schema)
+    return arranged.mapInArrow(run, schema)
 
 
 def none_if_nan(value: Any) -> Any:
