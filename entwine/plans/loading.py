@@ -225,3 +225,39 @@ SELECT staging_id, batch_id, CAST((rn - 1) // 500 AS INTEGER) AS chunk, rn - 1 A
   SELECT staging_id, batch_id, row_number() OVER (PARTITION BY batch_id ORDER BY staging_id) AS rn
   FROM stage_rows WHERE mode = 'incremental' AND promoted_at IS NULL)
 """
+
+# Pending initial rows missing a required field or a parseable context.
+REJECT_MISSING_REQUIRED_SQL = """
+SELECT staging_id, batch_id, 'missing_required_field' AS last_error FROM stage_rows
+WHERE mode = 'initial' AND promoted_at IS NULL
+  AND (subtype IS NULL OR subtype = '' OR canonical_name IS NULL OR canonical_name = ''
+       OR source IS NULL OR source = '' OR source_ref IS NULL OR source_ref = ''
+       OR context IS NULL OR NOT coalesce(json_valid(context), false))
+"""
+
+# The first missing field of each incremental row, in the sync's order.
+VALIDATE_BULK_ROWS_SQL = """
+SELECT staging_id,
+       CASE WHEN subtype IS NULL OR subtype = '' THEN 'field "subtype" is required'
+            WHEN source IS NULL OR source = '' THEN 'field "source" is required'
+            WHEN source_ref IS NULL OR source_ref = '' THEN 'field "source_ref" is required'
+            WHEN canonical_name IS NULL OR canonical_name = '' THEN 'field "canonical_name" is required'
+            ELSE 'field "context" is required' END AS error
+FROM stage_rows
+WHERE mode = 'incremental'
+  AND (subtype IS NULL OR subtype = '' OR source IS NULL OR source = '' OR source_ref IS NULL
+       OR source_ref = '' OR canonical_name IS NULL OR canonical_name = '' OR context IS NULL
+       OR NOT coalesce(json_valid(context), false)
+       OR json_type(CAST(context AS JSON)) NOT IN ('OBJECT', 'ARRAY'))
+"""
+
+# One staging row per valid initial identity the entity store lacks.
+INSERT_IF_ABSENT_SQL = """
+SELECT s.subtype, s.canonical_name, min(s.staging_id) AS staging_id FROM stage_rows s
+WHERE s.mode = 'initial' AND s.promoted_at IS NULL AND s.last_error IS NULL
+  AND s.subtype <> '' AND s.canonical_name <> '' AND s.source <> '' AND s.source_ref <> ''
+  AND s.context IS NOT NULL AND coalesce(json_valid(s.context), false)
+  AND NOT EXISTS (SELECT 1 FROM entity_store e
+                  WHERE e.subtype = s.subtype AND e.canonical_name = s.canonical_name)
+GROUP BY s.subtype, s.canonical_name
+"""

@@ -55,6 +55,9 @@ PAIRS = [
     (X.scan_by_key_values, X.SCAN_BY_KEY_VALUES_SQL),
     (X.scan_by_key_ranges, X.SCAN_BY_KEY_RANGES_SQL),
     (X.scan_by_time_buckets, X.SCAN_BY_TIME_BUCKETS_SQL),
+    (L.reject_missing_required, L.REJECT_MISSING_REQUIRED_SQL),
+    (L.validate_bulk_rows, L.VALIDATE_BULK_ROWS_SQL),
+    (L.insert_if_absent, L.INSERT_IF_ABSENT_SQL),
 ]
 
 
