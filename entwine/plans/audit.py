@@ -462,3 +462,36 @@ SELECT pipeline_name, mode, window_start, runs, failures, p95_duration_s, failur
                            RANGE BETWEEN 600 PRECEDING AND CURRENT ROW) >= 3 AS alarm_15m
 FROM w
 """
+
+# Dirt per source column.
+SOURCE_QUALITY_PROFILE_SQL = r"""
+WITH src AS (SELECT c.*, n.n_nationkey IS NOT NULL AS known
+             FROM cust_source c LEFT JOIN src_nation n ON n.n_nationkey = c.c_nationkey),
+t AS (SELECT * FROM (VALUES ('c_name'), ('c_address'), ('c_phone'), ('c_acctbal'), ('c_mktsegment'),
+                            ('c_comment')) v(column_name)),
+long AS (SELECT t.column_name,
+                CASE t.column_name WHEN 'c_name' THEN c_name WHEN 'c_address' THEN c_address
+                     WHEN 'c_phone' THEN c_phone WHEN 'c_acctbal' THEN c_acctbal
+                     WHEN 'c_mktsegment' THEN c_mktsegment ELSE c_comment END AS v
+         FROM src, t),
+text_stats AS (
+  SELECT column_name, count(*) AS rows, count(*) FILTER (WHERE v IS NULL) AS nulls,
+         count(*) FILTER (WHERE v = '') AS empty,
+         count(*) FILTER (WHERE v <> '' AND regexp_full_match(v, '[ \t\r\n]+')) AS blank,
+         count(*) FILTER (WHERE v <> '' AND NOT regexp_full_match(v, '[ \t\r\n]+')
+                          AND regexp_matches(v, '^[ \t\r\n]|[ \t\r\n]$')) AS padded,
+         count(*) FILTER (WHERE regexp_matches(v, '[^\x00-\x7F]')) AS non_ascii
+  FROM long GROUP BY column_name),
+bal AS (SELECT count(*) FILTER (WHERE b IS NOT NULL AND b <> ''
+                                AND NOT (regexp_full_match(b, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                                         AND coalesce(isfinite(TRY_CAST(b AS DOUBLE)), false))) AS invalid
+        FROM (SELECT regexp_replace(c_acctbal, '^[[:space:]]+|[[:space:]]+$', '', 'g') AS b FROM src))
+SELECT column_name, rows, nulls, empty, blank, padded, non_ascii,
+       CASE WHEN column_name = 'c_acctbal' THEN (SELECT invalid FROM bal) ELSE 0 END AS invalid
+FROM text_stats
+UNION ALL
+SELECT 'c_nationkey', count(*), count(*) FILTER (WHERE c_nationkey IS NULL), 0, 0, 0, 0,
+       count(*) FILTER (WHERE c_nationkey IS NOT NULL AND NOT known) FROM src
+UNION ALL
+SELECT 'updated_at', count(*), count(*) FILTER (WHERE updated_at IS NULL), 0, 0, 0, 0, 0 FROM src
+"""

@@ -304,3 +304,19 @@ FROM cust_source
 CHANGED_SINCE_SQL = """
 SELECT c_custkey, updated_at FROM cust_source WHERE updated_at > TIMESTAMPTZ '2026-03-01 00:00:00+00'
 """
+
+# Mapped rows stamped with the default batch, their nation-key slice and mode.
+TAG_BATCH_LINEAGE_SQL = r"""
+WITH cand AS (
+  SELECT c.c_custkey, c.c_nationkey, c.c_name, c.updated_at,
+         regexp_replace(c.c_acctbal, '^[[:space:]]+|[[:space:]]+$', '', 'g') AS bal
+  FROM cust_source c JOIN src_nation n ON c.c_nationkey = n.n_nationkey
+  JOIN src_region g ON n.n_regionkey = g.r_regionkey)
+SELECT c_custkey, '00000000-0000-4000-8000-000000000001' AS batch_id,
+       'c_nationkey=' || CAST(c_nationkey AS VARCHAR) AS partition_key, 'initial' AS mode
+FROM cand
+WHERE c_name IS NOT NULL AND c_name <> '' AND updated_at IS NOT NULL
+  AND (bal IS NULL OR bal = ''
+       OR (regexp_full_match(bal, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+           AND isfinite(TRY_CAST(bal AS DOUBLE))))
+"""

@@ -261,3 +261,31 @@ WHERE s.mode = 'initial' AND s.promoted_at IS NULL AND s.last_error IS NULL
                   WHERE e.subtype = s.subtype AND e.canonical_name = s.canonical_name)
 GROUP BY s.subtype, s.canonical_name
 """
+
+# Outcome of promoting every pending initial row.
+PROMOTE_INITIAL_SQL = """
+WITH c AS (SELECT *, (subtype IS NULL OR subtype = '' OR canonical_name IS NULL OR canonical_name = ''
+                      OR source IS NULL OR source = '' OR source_ref IS NULL OR source_ref = ''
+                      OR context IS NULL OR NOT coalesce(json_valid(context), false)) AS missing
+           FROM stage_rows WHERE mode = 'initial' AND promoted_at IS NULL),
+w AS (SELECT min(staging_id) AS staging_id FROM c
+      WHERE NOT missing AND last_error IS NULL
+        AND NOT EXISTS (SELECT 1 FROM entity_store e
+                        WHERE e.subtype = c.subtype AND e.canonical_name = c.canonical_name)
+      GROUP BY subtype, canonical_name)
+SELECT c.staging_id,
+       CASE WHEN missing THEN 'rejected' WHEN last_error IS NOT NULL THEN 'held'
+            WHEN c.staging_id IN (SELECT staging_id FROM w) THEN 'inserted' ELSE 'skipped' END AS outcome,
+       CASE WHEN missing THEN 'missing_required_field' ELSE last_error END AS last_error
+FROM c
+"""
+
+# One initial_load marker per promoted batch.
+INITIAL_LOAD_MARKER_SQL = """
+WITH p AS (""" + PROMOTE_INITIAL_SQL + """),
+b AS (SELECT s.batch_id, p.outcome FROM p JOIN stage_rows s ON s.staging_id = p.staging_id)
+SELECT 'initial_load' AS change_type, 'customer_sync' AS pipeline_name, batch_id,
+       count(*) FILTER (WHERE outcome = 'inserted') AS inserted_count,
+       count(*) FILTER (WHERE outcome = 'rejected') AS rejected_count, CAST(NULL AS BIGINT) AS subject_id
+FROM b GROUP BY batch_id
+"""

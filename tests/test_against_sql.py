@@ -58,6 +58,10 @@ PAIRS = [
     (L.reject_missing_required, L.REJECT_MISSING_REQUIRED_SQL),
     (L.validate_bulk_rows, L.VALIDATE_BULK_ROWS_SQL),
     (L.insert_if_absent, L.INSERT_IF_ABSENT_SQL),
+    (L.promote_initial, L.PROMOTE_INITIAL_SQL),
+    (L.initial_load_marker, L.INITIAL_LOAD_MARKER_SQL),
+    (C.tag_batch_lineage, C.TAG_BATCH_LINEAGE_SQL),
+    (A.source_quality_profile, A.SOURCE_QUALITY_PROFILE_SQL),
 ]
 
 
