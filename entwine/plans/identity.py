@@ -29,6 +29,32 @@ def normalized_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return groups.where(F.size("variants") >= 2).select("normal_name", "variants", "keys")
 
 
+def source_ref_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows whose identity matches a stored entity of another source record.
+
+    The identity is (subtype, canonical_name), so a staged row with the same name but a different
+    (source, source_ref) would be merged into an entity that describes a different source record.
+    Rows without a source or source_ref are left out: validation rejects them, so they never merge.
+    These rows need review before they are loaded. An equi-join on the identity, with no all-pairs
+    step: each staged row meets at most one entity.
+    """
+    t = _tables(spark, folder)
+    present = (F.col("source").isNotNull() & (F.col("source") != "")
+               & F.col("source_ref").isNotNull() & (F.col("source_ref") != ""))
+    staged = t.stage_rows.where(present).select("staging_id", "batch_id", "subtype", "canonical_name",
+                                 F.col("source").alias("staged_source"),
+                                 F.col("source_ref").alias("staged_source_ref"))
+    stored = t.entity_store.select("object_id", "subtype", "canonical_name",
+                                   F.col("source").alias("stored_source"),
+                                   F.col("source_ref").alias("stored_source_ref"))
+    joined = staged.join(stored, ["subtype", "canonical_name"], "inner")
+    differs = (~F.col("staged_source").eqNullSafe(F.col("stored_source"))
+               | ~F.col("staged_source_ref").eqNullSafe(F.col("stored_source_ref")))
+    return joined.where(differs).select("staging_id", "batch_id", "object_id", "canonical_name",
+                                        "staged_source", "staged_source_ref", "stored_source",
+                                        "stored_source_ref")
+
+
 def fuzzy_identity_candidates(spark: SparkSession, folder: str,
                               threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Pending staging rows paired with stored entities of the same subtype whose names are
@@ -66,3 +92,13 @@ def identity_clusters(spark: SparkSession, folder: str,
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("c_name"), F.col("label").alias("cluster_id"),
                     "cluster_size"))
+
+
+# Staged rows whose identity names a stored entity of another source record.
+SOURCE_REF_CONFLICTS_SQL = """
+SELECT s.staging_id, s.batch_id, e.object_id, s.canonical_name, s.source AS staged_source,
+       s.source_ref AS staged_source_ref, e.source AS stored_source, e.source_ref AS stored_source_ref
+FROM stage_rows s JOIN entity_store e ON e.subtype = s.subtype AND e.canonical_name = s.canonical_name
+WHERE s.source <> '' AND s.source_ref <> ''
+  AND (s.source IS DISTINCT FROM e.source OR s.source_ref IS DISTINCT FROM e.source_ref)
+"""

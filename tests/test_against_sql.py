@@ -10,6 +10,7 @@ import pytest
 from entwine.plans import audit as A
 from entwine.plans import customers as C
 from entwine.plans import extraction as X
+from entwine.plans import identity as I
 from entwine.plans import loading as L
 from entwine.plans import sync as Y
 from entwine.tables import LOADER_TABLES, SOURCE_TABLES, table_path
@@ -62,6 +63,7 @@ PAIRS = [
     (L.initial_load_marker, L.INITIAL_LOAD_MARKER_SQL),
     (C.tag_batch_lineage, C.TAG_BATCH_LINEAGE_SQL),
     (A.source_quality_profile, A.SOURCE_QUALITY_PROFILE_SQL),
+    (I.source_ref_conflicts, I.SOURCE_REF_CONFLICTS_SQL),
 ]
 
 
