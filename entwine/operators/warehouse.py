@@ -1,9 +1,9 @@
 """Where jobs write: plain Parquet per run, and a ledger that readers follow.
 
 A warehouse starts from a seed folder holding the loader's tables. Every run writes what it
-produces under ``runs/<run_id>/`` (a new dead-letter snapshot and the rows it appends to the
-change log). The entity table lives in identity-hash buckets and the staging table in batches,
-both as ``VersionedPartitions``: a run rewrites only the buckets and batches it touches, under its
+produces under ``runs/<run_id>/`` (its outcomes and the rows it appends to the change log). The
+entity table lives in identity-hash buckets, and the staging and dead-letter tables in batches, all
+as ``VersionedPartitions``: a run rewrites only the buckets and batches it touches, under its
 epoch (the time of its start event) and appends events to ``run_ledger/``: one when it
 starts and one when it finishes, the finish written last. A run's output counts only once its
 ``succeeded`` event is in the ledger, so a run that fails half-way leaves nothing visible and a
@@ -21,8 +21,9 @@ from entwine.operators.partitions import VersionedPartitions, identity_buckets
 from entwine.operators.ledger import LEDGER_COLUMNS, SUCCEEDED
 from entwine.tables import read_table
 
-SNAPSHOT_TABLES = ("dead_letter",)
 APPENDED_TABLES = ("change_log",)
+LETTER_COLUMNS = ["rejection_id", "pipeline_name", "batch_id", "partition_key", "source_ref",
+                  "source_payload", "reason_code", "reason", "rejected_at", "reprocessed_at"]
 STAGING_COLUMNS = ["staging_id", "subtype", "source", "source_ref", "canonical_name", "context",
                    "batch_id", "partition_key", "mode", "ingested_at", "promoted_at", "last_error"]
 ENTITY_COLUMNS = ["object_id", "subtype", "source", "source_ref", "canonical_name", "context",
@@ -44,6 +45,8 @@ class Warehouse:
         self.entities = identity_buckets(spark, f"{self.root}/entity_buckets", buckets)
         self.staging = VersionedPartitions(spark, f"{self.root}/staging", "batch_id",
                                            id_column="staging_id")
+        self.letters = VersionedPartitions(spark, f"{self.root}/dead_letters", "batch_id",
+                                           id_column="rejection_id")
 
     # ---- ledger ------------------------------------------------------------------------------
 
@@ -86,6 +89,9 @@ class Warehouse:
         if not self.staging.written(SEED_EPOCH):
             seed = read_table(self.spark, self.seed, "stage_rows").select(*STAGING_COLUMNS)
             self.staging.write_tracked(seed, SEED_EPOCH, [], seed.schema)
+        if not self.letters.written(SEED_EPOCH):
+            seed = read_table(self.spark, self.seed, "dead_letter").select(*LETTER_COLUMNS)
+            self.letters.write_tracked(seed, SEED_EPOCH, [], seed.schema)
 
     def entity_table(self, buckets: list[int] | None = None) -> DataFrame:
         """The current entity table, or only the given buckets of it."""
@@ -124,6 +130,23 @@ class Warehouse:
                                           self.committed_epochs(),
                                           self._schema("stage_rows", STAGING_COLUMNS), removed)
 
+    def dead_letter_table(self, batches: list[str] | None = None) -> DataFrame:
+        """The current dead letters, or only those of the given batches."""
+        self._seeded()
+        return self.letters.read(self.committed_epochs(), self._schema("dead_letter", LETTER_COLUMNS),
+                                 batches)
+
+    def next_rejection_id(self) -> int:
+        self._seeded()
+        top = self.letters.max_id(self.committed_epochs())
+        return 0 if top is None else top + 1
+
+    def write_letters(self, run_id: str, rows: DataFrame) -> DataFrame:
+        """Write whole dead-letter batches as this run's version of them."""
+        return self.letters.write_tracked(rows.select(*LETTER_COLUMNS), self.run_epoch(run_id),
+                                          self.committed_epochs(),
+                                          self._schema("dead_letter", LETTER_COLUMNS))
+
     def succeeded_runs(self) -> list[str]:
         """Runs of this warehouse that succeeded, oldest finish first (a short list of ids)."""
         events = self._events()
@@ -149,13 +172,9 @@ class Warehouse:
             return self.entity_table()
         if name == "stage_rows":
             return self.staging_table()
+        if name == "dead_letter":
+            return self.dead_letter_table()
         runs = self.succeeded_runs()
-        if name in SNAPSHOT_TABLES:
-            for run_id in reversed(runs):
-                path = f"{self.run_dir(run_id)}/{name}"
-                if _exists(self.spark, path):
-                    return self.spark.read.parquet(path)
-            return read_table(self.spark, self.seed, name)
         if name in APPENDED_TABLES:
             base = read_table(self.spark, self.seed, name)
             for run_id in runs:

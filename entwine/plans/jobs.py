@@ -223,9 +223,9 @@ def run_incremental_sync(spark: SparkSession, source: str, wh: Warehouse, run_id
             F.lit("transform_error").alias("reason_code"),
             M.mapping_error_message(F.col("error_field")).alias("reason"),
             ts.alias("rejected_at"), F.lit(None).cast("timestamp").alias("reprocessed_at"),
-            "c_custkey"), ["c_custkey"], F.lit(_next_ids(wh.table("dead_letter"), "rejection_id")),
+            "c_custkey"), ["c_custkey"], F.lit(wh.next_rejection_id()),
             "rejection_id").drop("c_custkey")
-        wh.write(run_id, "dead_letter", wh.table("dead_letter").unionByName(dead))
+        wh.write_letters(run_id, dead)
         if fail_before_ledger:
             raise InjectedFailure("failure injected before the ledger write")
         return watermark, created_or_updated, rejected
@@ -305,14 +305,13 @@ def run_capture_dead_letters(spark: SparkSession, source: str, wh: Warehouse, ru
 
     def body():
         rows = capture_dead_letters(spark, source)
-        current = wh.table("dead_letter")
-        new = dense_numbers(rows, ["origin", "origin_id"], F.lit(_next_ids(current, "rejection_id")),
+        new = dense_numbers(rows, ["origin", "origin_id"], F.lit(wh.next_rejection_id()),
                             "rejection_id").select(
             "rejection_id", F.lit(M.PIPELINE_NAME).alias("pipeline_name"),
             F.lit(batch_id).alias("batch_id"), F.lit(None).cast("string").alias("partition_key"),
             "source_ref", "source_payload", "reason_code", "reason", ts.alias("rejected_at"),
             F.lit(None).cast("timestamp").alias("reprocessed_at"))
-        wh.write(run_id, "dead_letter", current.unionByName(new))
+        wh.write_letters(run_id, new)
         return None, None, None
 
     _run(wh, run_id, MAINTENANCE, batch_id, ts, body, pipeline=UPKEEP_PIPELINE)
@@ -333,9 +332,8 @@ def run_reprocess_dead_letters(spark: SparkSession, source: str, wh: Warehouse,
     ts = F.lit(as_of).cast("timestamp")
 
     def body():
-        letters = wh.table("dead_letter")
         checked = wh.write(run_id, "reprocess_check", reprocess_check(
-            letters.where(F.col("reprocessed_at").isNull())))
+            wh.dead_letter_table().where(F.col("reprocessed_at").isNull())))
         passed = checked.where(F.col("error").isNull())
         rows = payload_rows(passed)
         geo = t.src_nation.join(t.src_region, F.col("n_regionkey") == F.col("r_regionkey"))
@@ -344,10 +342,11 @@ def run_reprocess_dead_letters(spark: SparkSession, source: str, wh: Warehouse,
                                  M.slice_label().alias("partition_key"))
         batch = _staged_rows(mapped, wh.next_staging_id(), batch_id, S.INCREMENTAL, ts)
         wh.write_staging(run_id, batch)
-        stamped = (letters.join(passed.select("rejection_id", F.lit(True).alias("_ok")), "rejection_id", "left")
+        touched = wh.dead_letter_table(_batches(passed))
+        stamped = (touched.join(passed.select("rejection_id", F.lit(True).alias("_ok")), "rejection_id", "left")
                    .withColumn("reprocessed_at", F.when(F.col("_ok"), ts).otherwise(F.col("reprocessed_at")))
                    .drop("_ok"))
-        wh.write(run_id, "dead_letter", stamped)
+        wh.write_letters(run_id, stamped)
         return None, None, None
 
     _run(wh, run_id, MAINTENANCE, batch_id, ts, body, pipeline=UPKEEP_PIPELINE)
