@@ -89,15 +89,21 @@ class VersionedPartitions:
 
     # ---- writing -----------------------------------------------------------------------------
 
-    def write(self, table: DataFrame, epoch: int, removed: list | None = None) -> None:
-        """Write whole partitions as the epoch's version of them; ``removed`` partitions vanish."""
+    def write(self, table: DataFrame, epoch: int, removed: list | None = None,
+              replace: bool = False) -> None:
+        """Write whole partitions as the epoch's version of them; ``removed`` partitions vanish.
+
+        An epoch folder is written once: writing it again fails, unless ``replace`` is set by a
+        caller retrying its own uncommitted epoch (a stream replaying a micro-batch).
+        """
+        mode = "overwrite" if replace else "errorifexists"
         if self.key is not None:
             table = table.withColumn(self.column, self.key)
-        (table.write.mode("overwrite").partitionBy(self.column)
+        (table.write.mode(mode).partitionBy(self.column)
          .parquet(f"{self.root}/epoch={epoch}"))
         if removed:
             dirs = [(self._dir(v),) for v in removed]
-            self.spark.createDataFrame(dirs, "dir string").coalesce(1).write.mode("overwrite") \
+            self.spark.createDataFrame(dirs, "dir string").coalesce(1).write.mode(mode) \
                 .parquet(f"{self.root}/_removed/epoch={epoch}")
 
     def max_id(self, committed: list[int]) -> int | None:
@@ -107,19 +113,20 @@ class VersionedPartitions:
             return None
         return self.spark.read.parquet(f"{self.root}/_max/epoch={done[-1]}").first()["max_id"]
 
-    def record_max_id(self, epoch: int, value: int | None) -> None:
-        self.spark.createDataFrame([(value,)], "max_id bigint").coalesce(1).write.mode("overwrite") \
+    def record_max_id(self, epoch: int, value: int | None, replace: bool = False) -> None:
+        self.spark.createDataFrame([(value,)], "max_id bigint").coalesce(1) \
+            .write.mode("overwrite" if replace else "errorifexists") \
             .parquet(f"{self.root}/_max/epoch={epoch}")
 
     def write_tracked(self, table: DataFrame, epoch: int, committed: list[int], schema,
-                      removed: list | None = None) -> DataFrame:
+                      removed: list | None = None, replace: bool = False) -> DataFrame:
         """Write, read the written partitions back, and record the new running maximum id."""
         before = self.max_id(committed)
-        self.write(table, epoch, removed)
+        self.write(table, epoch, removed, replace)
         written = self.read([epoch], schema)
         top = written.agg(F.max(self.id_column)).first()[0] if self.id_column else None
         values = [v for v in (before, top) if v is not None]
-        self.record_max_id(epoch, max(values) if values else None)
+        self.record_max_id(epoch, max(values) if values else None, replace)
         return written
 
 

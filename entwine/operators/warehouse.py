@@ -187,9 +187,10 @@ class Warehouse:
         return read_table(self.spark, self.seed, name)
 
     def write(self, run_id: str, name: str, df: DataFrame) -> DataFrame:
-        """Write a run's version of a table and read it back (which also cuts the lineage)."""
+        """Write a run's version of a table and read it back (which also cuts the lineage).
+        Each run writes each of its tables once; an existing folder is never replaced."""
         path = f"{self.run_dir(run_id)}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
 

@@ -381,19 +381,26 @@ def record_run_finish(spark: SparkSession, wh: Warehouse, status: str = LG.SUCCE
     return done
 
 
-def write_staged_batch(staged: DataFrame, path: str) -> int:
-    """Write staging rows partitioned by batch and return how many were written.
+def write_staged_batch(staged: DataFrame, path: str, batch_id: str) -> int:
+    """Append one staging batch, partitioned by batch, and return how many rows it holds.
 
-    Dynamic partition overwrite replaces only the batches being written, so staging a batch again
-    replaces it instead of duplicating it; the write commits as one job, so every slice lands whole
-    or not at all. The count is observed during the write, without a second pass.
+    A batch already staged under ``path`` is not written again (its count is returned), so
+    staging a batch twice never duplicates it and nothing already written is removed. The write
+    commits as one job, so every slice lands whole or not at all; the count is observed during the
+    write, without a second pass.
     """
     from pyspark.sql import Observation
 
+    from entwine.operators.warehouse import _exists
+
+    escape = staged.sparkSession.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog \
+        .ExternalCatalogUtils.escapePathName
+    existing = f"{path.rstrip('/')}/batch_id={escape(batch_id)}"
+    if _exists(staged.sparkSession, existing):
+        return staged.sparkSession.read.parquet(existing).count()
     seen = Observation("staged")
     observed = staged.observe(seen, F.count(F.lit(1)).alias("rows"))
-    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    observed.write.mode("append").partitionBy("batch_id").parquet(path)
     return int(seen.get["rows"])
 
 
@@ -410,4 +417,5 @@ def run_stage_batch(spark: SparkSession, source: str, path: str,
     first = 0
     if _exists(spark, path):
         first = _next_ids(spark.read.parquet(path).where(F.col("batch_id") != batch_id), "staging_id")
-    return write_staged_batch(_staged_rows(mapped, first, batch_id, mode, F.current_timestamp()), path)
+    return write_staged_batch(_staged_rows(mapped, first, batch_id, mode, F.current_timestamp()), path,
+                              batch_id)

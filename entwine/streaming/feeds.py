@@ -2,8 +2,9 @@
 
 Every job reads its input as a file stream, does its work per micro-batch in ``foreachBatch`` and
 keeps a checkpoint, so a stop and restart resumes where it left off. Output of a micro-batch goes
-to a folder named after its epoch and is overwritten as a whole, and a micro-batch whose commit
-marker is already present is skipped, so replays neither lose nor duplicate rows.
+to folders named after its epoch, inside the output folder the stream owns. A micro-batch whose
+commit marker is present is skipped; one replayed after a crash before its commit replaces the
+epoch folders it wrote itself. Replays therefore neither lose nor duplicate rows.
 """
 
 from __future__ import annotations
@@ -129,7 +130,7 @@ def sync_feed_batch(batch: DataFrame, epoch: int, out: str, store0: DataFrame, o
     table_root = identity_buckets(spark, f"{out}/entities")
     schema = store0.select(*ENTITY_COLUMNS).schema
     if not table_root.written(SEED_EPOCH):
-        table_root.write_tracked(store0.select(*ENTITY_COLUMNS), SEED_EPOCH, [], schema)
+        table_root.write_tracked(store0.select(*ENTITY_COLUMNS), SEED_EPOCH, [], schema, replace=True)
     done = [e for e in _epochs(spark, outcomes_path) if e < epoch and _committed(spark, outcomes_path, e)]
     committed = [SEED_EPOCH] + done
     applied = _read_or_empty(spark, outcomes_path, "feed_offset bigint", epoch).select("feed_offset")
@@ -149,7 +150,8 @@ def sync_feed_batch(batch: DataFrame, epoch: int, out: str, store0: DataFrame, o
         top = table_root.max_id(committed)
         table = U.apply_to_table(store, U.touched_finals(folded), as_of,
                                  first_new_id=(top if top is not None else -1) + 1).drop("touched")
-        written = table_root.write_tracked(table.select(*ENTITY_COLUMNS), epoch, committed, schema)
+        written = table_root.write_tracked(table.select(*ENTITY_COLUMNS), epoch, committed, schema,
+                                           replace=True)
     else:
         written = store
     failed = (candidates.where(F.col("error_field").isNotNull()).select("feed_offset", "c_custkey")
