@@ -32,10 +32,18 @@ def _with_prefix(records: DataFrame, freq: DataFrame, threshold: float) -> DataF
             .where(F.col("pos") <= prefix_len).select("id", "block", "n", "token", "pos"))
 
 
-def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+HOT_TOKEN_ROWS = 100_000
+HOT_TOKEN_SALTS = 32
+
+
+def similar_pairs(left: DataFrame, right: DataFrame, threshold: float,
+                  hot_rows: int = HOT_TOKEN_ROWS, salts: int = HOT_TOKEN_SALTS) -> DataFrame:
     """Pairs (left_id, right_id) in the same block with Jaccard(tokens) >= threshold.
 
     Both inputs have columns id, block and tokens (a distinct array); empty sets never match.
+    A prefix token held by more than ``hot_rows`` left records is salted: its left records are
+    spread over ``salts`` join keys and its right records copied to each, so the same pairs come
+    out but no single task holds the whole group.
     """
     same = left is right
     left = materialize(left.select("id", "block", "tokens").where(F.size("tokens") > 0))
@@ -49,9 +57,18 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
         F.col("id").alias("left_id"), "block", "token", F.col("n").alias("ln"), F.col("pos").alias("lpos"))
     rp = _with_prefix(right, freq, threshold).select(
         F.col("id").alias("right_id"), "block", "token", F.col("n").alias("rn"), F.col("pos").alias("rpos"))
+    hot = (lp.groupBy("block", "token").agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > hot_rows).select("block", "token", F.lit(True).alias("_hot")))
+    lp = (lp.join(hot, ["block", "token"], "left")
+          .withColumn("salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("left_id"), F.lit(salts)))
+                      .otherwise(F.lit(0)).cast("int")).drop("_hot"))
+    rp = (rp.join(hot, ["block", "token"], "left")
+          .withColumn("salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                                        .otherwise(F.array(F.lit(0)))))
+          .drop("_hot"))
     needed = F.ceil(F.lit(threshold / (1 + threshold)) * (F.col("ln") + F.col("rn")) - F.lit(EPS))
     bound = 1 + F.least(F.col("ln") - F.col("lpos"), F.col("rn") - F.col("rpos"))
-    cand = (lp.join(rp, ["block", "token"])
+    cand = (lp.join(rp, ["block", "token", "salt"])
             .where((F.col("rn") >= F.col("ln") * threshold - EPS)
                    & (F.col("rn") <= F.col("ln") / threshold + EPS)
                    & (bound >= needed))
