@@ -59,13 +59,16 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float,
         F.col("id").alias("right_id"), "block", "token", F.col("n").alias("rn"), F.col("pos").alias("rpos"))
     hot = (lp.groupBy("block", "token").agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > hot_rows).select("block", "token", F.lit(True).alias("_hot")))
-    lp = (lp.join(hot, ["block", "token"], "left")
-          .withColumn("salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("left_id"), F.lit(salts)))
-                      .otherwise(F.lit(0)).cast("int")).drop("_hot"))
-    rp = (rp.join(hot, ["block", "token"], "left")
-          .withColumn("salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                        .otherwise(F.array(F.lit(0)))))
-          .drop("_hot"))
+    if hot.limit(1).count() == 0:
+        lp, rp = lp.withColumn("salt", F.lit(0)), rp.withColumn("salt", F.lit(0))
+    else:
+        lp = (lp.join(hot, ["block", "token"], "left")
+              .withColumn("salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("left_id"), F.lit(salts)))
+                          .otherwise(F.lit(0)).cast("int")).drop("_hot"))
+        rp = (rp.join(hot, ["block", "token"], "left")
+              .withColumn("salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                                            .otherwise(F.array(F.lit(0)))))
+              .drop("_hot"))
     needed = F.ceil(F.lit(threshold / (1 + threshold)) * (F.col("ln") + F.col("rn")) - F.lit(EPS))
     bound = 1 + F.least(F.col("ln") - F.col("lpos"), F.col("rn") - F.col("rpos"))
     cand = (lp.join(rp, ["block", "token", "salt"])
