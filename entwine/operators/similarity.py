@@ -57,6 +57,9 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float,
         F.col("id").alias("left_id"), "block", "token", F.col("n").alias("ln"), F.col("pos").alias("lpos"))
     rp = _with_prefix(right, freq, threshold).select(
         F.col("id").alias("right_id"), "block", "token", F.col("n").alias("rn"), F.col("pos").alias("rpos"))
+    lp = materialize(lp)
+    rp = lp.withColumnRenamed("left_id", "right_id").withColumnRenamed("ln", "rn") \
+        .withColumnRenamed("lpos", "rpos") if same else materialize(rp)
     hot = (lp.groupBy("block", "token").agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > hot_rows).select("block", "token", F.lit(True).alias("_hot")))
     if hot.limit(1).count() == 0:
