@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC wall clock for ISO text, adaptive execution for skewed keys
 # and runtime join choice, Arrow for the few Python steps.
@@ -72,14 +73,17 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage and is always read from the session. Only when it
-    is unset (a local session) is a fresh local folder made and registered.
+    On a cluster this setting must name shared storage, as executors do not see each other's disks;
+    without it a ``RuntimeError`` is raised. Only a local session gets a fresh local folder.
     """
     configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[(\*|\d+)(,\s*\d+)?\])?", master):
+        raise RuntimeError(f"set spark.checkpoint.dir to a shared folder: the master is {master!r}")
     local = tempfile.mkdtemp(prefix="entwine-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
@@ -94,17 +98,21 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(df):
-    """Compute a DataFrame once and cut its lineage (a reliable checkpoint in the shared folder).
+def stored(df: DataFrame, purpose: str = "stored") -> DataFrame:
+    """Compute a DataFrame once, into a Parquet folder under the shared checkpoint folder.
 
-    Used where one input feeds several later scans, so the source is read and joined once, and a
-    lost executor is recovered from the checkpoint rather than by recomputing the whole lineage.
+    Used where one input feeds several later scans, so the source is read and joined once. Lineage
+    ends at the files, so a lost executor costs no recomputation, and joins over the result plan
+    with its real size. The folder is removed when the application ends.
     """
-    checkpoint_root(df.sparkSession)
-    # Persisted first, so the checkpoint files are written from the computed blocks instead of a
-    # second computation of the plan; the blocks are released once the files exist.
-    df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once and cut its lineage; see :func:`stored`."""
+    return stored(df, "materialized")
