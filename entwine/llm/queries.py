@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from entwine.llm.chat import rotate_perspectives
 from entwine.llm.exact_duplicates import exact_duplicates
 from entwine.llm.licenses import scan_licenses
+from entwine.llm.line_dedup import repeated_lines
+from entwine.llm.near_duplicates import near_duplicates
 from entwine.llm.packing import pack_documents
 from entwine.llm.url_rules import Rule, judge_urls
 from entwine.tables import read_table
@@ -50,3 +52,13 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
     return pack_documents(read_table(spark, folder, "documents"), tokenizer_file(), capacity=4096)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the documents that repeats an earlier one."""
+    return repeated_lines(read_table(spark, folder, "documents"))
