@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entwine.llm.components import connected_components
-from entwine.llm.text_arrays import blocks, mix, runs_of, shingle_hashes, word_hashes
+from entwine.llm.text_arrays import blocks, folded, mix, runs_of, shingle_hashes, word_hashes
 from entwine.session import prepare, stored
 
 SHINGLE_WORDS = 5
@@ -104,7 +104,7 @@ def signed(docs: DataFrame) -> DataFrame:
                     [batch.column(0)[first:last], *(pa.array(np.diff(x).view(np.int64), mask=empty) for x in sums),
                      _lists(keys.ravel(), np.arange(texts + 1) * BANDS)], names=["doc_id", "print_a", "print_b", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), folded(F.col("text")).alias("text")).mapInArrow(
         sign, "doc_id long, print_a long, print_b long, bands array<long>")
 
 
@@ -135,7 +135,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     Documents are linked when the weighted Jaccard similarity of their five-word shingles, each weighted by
     how often it occurs, is at least ``similarity``; groups are what the links connect. Words are split at
-    white space, ignoring the case of A-Z.
+    white space, ignoring case.
 
     Only ``doc_id`` and ``text`` are read. A text of fewer than five words is one shingle. Null, empty and blank
     texts have none and are in a group of their own. Rows that repeat an id are grouped by each of their
@@ -160,7 +160,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
             break
         if sets is None:
             wanted = stored(pairs.select(F.explode(F.array("member", "leader")).alias("doc_id")).distinct(), "compared")
-            texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+            texts = docs.select(F.col("doc_id").cast("long"), folded(F.col("text")).alias("text")).join(wanted, "doc_id", "left_semi")
             sets = stored(shingle_sets(texts), "shingles")
         scored = stored(_scored(pairs, sets), "scored")
         similar = scored.where(F.col("similarity") >= similarity).select("member", "leader")

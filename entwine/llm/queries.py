@@ -5,13 +5,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from entwine.llm.chat import rotate_perspectives
+from entwine.llm.decontamination import benchmark_leaks
 from entwine.llm.exact_duplicates import exact_duplicates
 from entwine.llm.licenses import scan_licenses
 from entwine.llm.line_dedup import repeated_lines
 from entwine.llm.near_duplicates import near_duplicates
 from entwine.llm.packing import pack_documents
+from entwine.llm.site_quality import judge_quality
+from entwine.llm.toxicity import score_toxicity
 from entwine.llm.url_rules import Rule, judge_urls
 from entwine.tables import read_table
 
@@ -62,3 +66,25 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the documents that repeats an earlier one."""
     return repeated_lines(read_table(spark, folder, "documents"))
+
+
+def documents_with_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark passage that the documents hold."""
+    return benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is, by its text and its site, and whether it is worth keeping."""
+    return judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")).select("doc_id", "judged.*")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity and its most offensive sentence.
+
+    One in five documents, by a checksum of the id, is held out: its label is never learned from.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    return score_toxicity(read_table(spark, folder, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "sentence", "sentence_score")

@@ -12,6 +12,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 21
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -19,6 +21,11 @@ _WHITE = b" \t\n\r\x0b\x0c"
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
+def folded(text: Column) -> Column:
+    """The text without regard to case; the German sharp s counts as ``ss``, as it does in capitals."""
+    return F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads every input bit over all 64 output bits (the finaliser of SplitMix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -54,6 +61,25 @@ def _letter_codes(split_punctuation: bool) -> np.ndarray:
     return codes
 
 
+def feature_hashes(data: np.ndarray, bounds: np.ndarray, prefixes: tuple[int, ...]) \
+        -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(hashes, starts, word_bounds)`` as :func:`word_hashes` without punctuation, with stems.
+
+    A row holds the hash of the word and of its beginnings of so many bytes; 0 where the word is shorter.
+    """
+    words, starts, word_bounds = word_hashes(data, bounds, split_punctuation=True)
+    codes = _letter_codes(True)[data]
+    solid = np.append(codes != 0, False)
+    power, inverse = _position_factors(len(data))
+    sums = np.append(np.uint64(0), np.cumsum(codes * power, dtype=np.uint64))
+    columns = [words]
+    for n in prefixes:
+        end = np.minimum(starts + n, len(data))
+        whole = solid[np.minimum(starts[:, None] + np.arange(n), len(data))].all(axis=1)
+        columns.append(np.where(whole, mix((sums[end] - sums[starts]) * inverse[starts] + np.uint64(n)), np.uint64(0)))
+    return np.stack(columns, axis=1), starts, word_bounds
+
+
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
