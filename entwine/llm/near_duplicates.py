@@ -141,9 +141,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     texts have none and are in a group of their own. Rows that repeat an id are grouped by each of their
     texts. An empty table gives no rows.
 
-    Documents with equal shingles are represented by one of them. Representatives that share a band
-    key are compared with the smallest id there, not with each other. Those that differ from it choose the next
-    leader among themselves, until every one is linked or has led. All comparisons are exact.
+    Documents with equal shingles are represented by one of them. Representatives that share a band key are
+    compared with one leader there, not with each other: the one that shares most keys with most others,
+    as the text does that the rest were made from. Those like no leader choose new ones among
+    themselves, until that finds nothing more. All comparisons are exact.
     """
     prepare(docs.sparkSession)
     signatures = stored(signed(docs), "signatures")
@@ -152,21 +153,23 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     members = distinct.where("member is not null").select("member", F.posexplode("bands").alias("band", "key"))
     links, sets = None, None
     while True:
-        leaders = stored(members.groupBy("band", "key").agg(F.min("member").alias("leader"), F.max("member").alias("last"))
-                         .where("leader < last").drop("last"), "leaders")
-        led = members.join(leaders, ["band", "key"]).where("member != leader")
-        pairs = stored(led.select("member", "leader").distinct(), "pairs")
-        if pairs.isEmpty():
-            break
+        crowds = stored(members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1"), "crowds")
+        members = stored(members.join(crowds, ["band", "key"]), "members")
+        reach = stored(members.groupBy("member").agg(F.sum("crowd").alias("reach")), "reach")
+        leaders = stored(members.join(reach, "member").groupBy("band", "key")
+                         .agg(F.max(F.struct("reach", -F.col("member"))).alias("first"))
+                         .select("band", "key", (-F.col("first").getField("col2")).alias("leader")), "leaders")
+        pairs = stored(members.join(leaders, ["band", "key"]).where("member != leader").select("member", "leader").distinct(), "pairs")
         if sets is None:
             wanted = stored(pairs.select(F.explode(F.array("member", "leader")).alias("doc_id")).distinct(), "compared")
             texts = docs.select(F.col("doc_id").cast("long"), folded(F.col("text")).alias("text")).join(wanted, "doc_id", "left_semi")
             sets = stored(shingle_sets(texts), "shingles")
-        scored = stored(_scored(pairs, sets), "scored")
-        similar = scored.where(F.col("similarity") >= similarity).select("member", "leader")
+        similar = stored(_scored(pairs, sets).where(F.col("similarity") >= similarity).select("member", "leader"), "similar")
+        if similar.isEmpty():
+            break
         links = similar if links is None else links.unionByName(similar)
-        different = scored.where(F.col("similarity") < similarity).select("member", "leader")
-        members = stored(led.join(different, ["member", "leader"], "left_semi").select("member", "band", "key"), "unlinked")
+        linked = similar.select(F.explode(F.array("member", "leader")).alias("member")).distinct()
+        members = members.drop("crowd").join(linked, "member", "left_anti")
     if links is None:
         groups = distinct.select("print_a", "print_b", F.col("member").alias("group_id"))
     else:
