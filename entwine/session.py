@@ -21,6 +21,9 @@ SESSION_SETTINGS = {
 }
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "entwine",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's settings; the UI stays off."""
@@ -103,11 +106,17 @@ def stored(df: DataFrame, purpose: str = "stored") -> DataFrame:
 
     Used where one input feeds several later scans, so the source is read and joined once. Lineage
     ends at the files, so a lost executor costs no recomputation, and joins over the result plan
-    with its real size. The folder is removed when the application ends.
+    with its real size. The shuffle files behind it are removed at once, the folder when the
+    application ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
