@@ -41,6 +41,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 _SHIPPED: set[str] = set()
 
+# Folders that this process has written with stored().
+_STORED: set[str] = set()
+
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application.
@@ -119,9 +122,24 @@ def stored(df: DataFrame, purpose: str = "stored") -> DataFrame:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    _STORED.add(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Remove tables made by :func:`stored` once everything built on them is stored too.
+
+    Other tables are left alone.
+    """
+    for table in tables:
+        spark = table.sparkSession
+        names = {file.rsplit("/", 2)[-2] for file in table.inputFiles()}
+        for path in [p for p in _STORED if p.rsplit("/", 1)[-1] in names]:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            _STORED.remove(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once and cut its lineage; see :func:`stored`."""
     return stored(df, "materialized")
