@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -26,7 +27,16 @@ CUSTOMER_CONTEXT = {
     "processes": {"activity_state": ("enum:active|prospect", ""), "order_count": ("integer", "")},
 }
 
-_ISO = re.compile(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$")
+_ISO = re.compile(r"(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2})?)(?:(?<=:\d{2}:\d{2})\.\d+)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?", re.ASCII)
+
+
+def is_real_time(text: str) -> bool:
+    """Whether the text is an ISO-8601 date or date-time that exists."""
+    found = _ISO.fullmatch(text)
+    try:
+        return bool(found and datetime.fromisoformat(f"{found[1]}T{found[2] or '00:00'}"))
+    except ValueError:
+        return False
 
 
 def _type_ok(kind: str, value) -> bool:
@@ -35,10 +45,10 @@ def _type_ok(kind: str, value) -> bool:
     if kind == "number":
         return isinstance(value, (int, float)) and not isinstance(value, bool)
     if kind == "integer":
-        return (isinstance(value, (int, float)) and not isinstance(value, bool)
-                and float(value).is_integer())
+        return (isinstance(value, int) and not isinstance(value, bool)) or \
+            (isinstance(value, float) and value.is_integer())
     if kind == "datetime":
-        return isinstance(value, str) and bool(_ISO.match(value))
+        return isinstance(value, str) and is_real_time(value)
     return False
 
 
@@ -88,5 +98,5 @@ def context_violations(texts: pd.Series) -> pd.Series:
         ok, doc = D.try_parse(text)
         if not ok or doc is D.MISSING:
             return [{"path": "$", "check": "type"}]
-        return [{"path": p, "check": c} for p, c in violations(doc)]
+        return [{"path": D.escaped(p), "check": c} for p, c in violations(doc)]
     return texts.map(one)

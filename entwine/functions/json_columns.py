@@ -36,5 +36,5 @@ def merge_json(stored: pd.Series, incoming: pd.Series) -> pd.Series:
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def diff_json(stored: pd.Series, incoming: pd.Series) -> pd.Series:
     """Dot paths where two JSON columns differ, in visiting order; ``$`` for the whole document."""
-    out = [D.changed_paths(_doc(a), _doc(b)) for a, b in zip(stored, incoming)]
+    out = [[D.escaped(p) for p in D.changed_paths(_doc(a), _doc(b))] for a, b in zip(stored, incoming)]
     return pd.Series(out, dtype=object)

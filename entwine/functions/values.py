@@ -11,8 +11,10 @@ ASCII_SPACE_EDGES = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
 # An optionally signed decimal number with optional fraction and exponent, ASCII digits only.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# ISO-8601 date-time: 'T' or space, optional fraction, optional zone Z, +HH, +HH:MM or -HH:MM.
-ISO_DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:[0-9]{2})?)?$"
+# ISO-8601 date, alone or with a time after 'T' or a space: HH:MM, optional seconds and fraction,
+# optional zone Z, +HH, -HH, +HH:MM or -HH:MM.
+ISO_DATETIME_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+                     r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:[0-9]{2})?)?)?\z")
 
 # The ISO text form of an instant in UTC, truncated to milliseconds.
 ISO_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -48,8 +50,7 @@ def iso_midnight(day: Column) -> Column:
 
 def timestamp_from_text(text: Column) -> Column:
     """A real instant from ISO-8601 text (no zone means UTC), else NULL."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(ISO_DATETIME_TEXT), trimmed.try_cast("timestamp"))
+    return F.when(text.rlike(ISO_DATETIME_TEXT), text.try_cast("timestamp"))
 
 
 def watermark_from_text(text: Column) -> Column:

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from entwine.session import stored
+
 OUTPUT_BATCH_ROWS = 8192
 
 
@@ -72,22 +74,27 @@ def none_if_nan(value: Any) -> Any:
     return value
 
 
-def dense_numbers(df: DataFrame, order: list[Column | str], start: Column, name: str) -> DataFrame:
+ROWS_PER_BUCKET = 1 << 16
+
+
+def dense_numbers(df: DataFrame, order: list[str], start: Column, name: str,
+                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Numbers rows ``start, start + 1, ...`` without a single-partition window.
 
-    Rows are numbered inside each partition, partition sizes are counted, and each partition's
-    offset is the running total of the sizes before it. Only the per-partition counts (one row per
-    partition, a size known up front) are broadcast.
+    Rows are dealt into buckets by a hash of their ``order`` columns, as many as their number asks for.
+    They are numbered by ``order`` inside each bucket, and a bucket's offset is the running total of the
+    sizes before it. A row's bucket follows from the row alone, so both sides of the join agree
+    however Spark partitions them. The rows are stored first, so they are computed once.
     """
-    tagged = df.withColumn("_pid", F.spark_partition_id())
-    numbered = tagged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0)))
-    joined = numbered.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
-    return joined.withColumn(name, (start + F.col("_off") + F.col("_rn") - 1).cast("bigint")) \
-        .drop("_pid", "_rn", "_off")
+    df = stored(df, "numbered")
+    buckets = df.count() // rows_per_bucket + 1
+    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
+    numbered = dealt.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+    sizes = dealt.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return numbered.join(offsets, "_bucket") \
+        .withColumn(name, (start + F.col("_off") + F.col("_rn") - 1).cast("bigint")).drop("_bucket", "_rn", "_off")
 
 
 def ordered_positions(df: DataFrame, group: list[str], order: str, name: str,

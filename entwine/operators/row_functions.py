@@ -3,21 +3,18 @@
 The function takes a row as a dict and returns the output row as a dict; it must be pure (no I/O,
 clock or randomness). Any exception skips that row: it comes out with NULL values and an
 ``error`` naming the exception, so callers can count and route failures. Rows travel in Arrow
-batches through ``mapInPandas``.
+batches, so 64-bit keys stay exact beside nulls.
 """
 
 from __future__ import annotations
 
 import json
-import math
-import re
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-
-from entwine.operators.ordered import none_if_nan
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def apply_row_function(df: DataFrame, fn: Callable[[dict], dict], schema: T.StructType,
@@ -28,88 +25,35 @@ def apply_row_function(df: DataFrame, fn: Callable[[dict], dict], schema: T.Stru
     input row when the call fails, so failed rows can still be routed by key.
     """
     out_schema = T.StructType(list(schema.fields) + [T.StructField("error", T.StringType())])
-    names = out_schema.fieldNames()
+    arrow_schema = to_arrow_schema(out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             out = []
-            for row in pdf.to_dict("records"):
-                clean = {k: none_if_nan(v) for k, v in row.items()}
+            for row in batch.to_pylist():
                 try:
-                    result = dict(fn(clean))
-                    result["error"] = None
+                    # Converted here, so that a value of the wrong type fails its own row.
+                    result = pa.RecordBatch.from_pylist([{**fn(row), "error": None}], schema=arrow_schema).to_pylist()[0]
                 except Exception as exc:
-                    result = {k: clean.get(k) for k in keep}
-                    result["error"] = f"{type(exc).__name__}: {exc}"
+                    result = {**{k: row.get(k) for k in keep}, "error": f"{type(exc).__name__}: {exc}"}
                 out.append(result)
-            yield pd.DataFrame(out, columns=names)
-
-    return df.mapInPandas(run, out_schema)
-
-
-_DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
-_ASCII_SPACE = " \t\n\x0b\f\r"
-
+            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
-def to_number(value) -> float:
-    """NULL and '' are 0, decimal text its value; anything else raises."""
-    if value is None:
-        return 0.0
-    if isinstance(value, (int, float)) and not isinstance(value, bool):
-        number = float(value)
-    else:
-        text = str(value).strip(_ASCII_SPACE)
-        if text == "":
-            return 0.0
-        if not _DECIMAL.fullmatch(text):
-            raise ValueError(f"not a number: {value!r}")
-        number = float(text)
-    if not math.isfinite(number):
-        raise ValueError(f"not a finite number: {value!r}")
-    return number
+    return df.mapInArrow(run, out_schema)
 
 
-def customer_row_to_entity(row: dict) -> dict:
-    """The customer mapping written as a plain row function (one denormalised row in, one entity
-    out), for pipelines that prefer Python transformers."""
-    name = row.get("c_name")
-    if name is None or name == "":
-        raise ValueError("source row is missing c_name")
-    balance = to_number(row.get("c_acctbal"))
-    updated = row.get("updated_at")
-    if updated is None:
-        raise ValueError("source row is missing updated_at")
-    count = int(to_number(row.get("order_count")))
-    spend = to_number(row.get("total_orderprice"))
-    last = row.get("last_order_date")
-    key = str(int(row["c_custkey"]))
-    stamp = pd.Timestamp(updated)
-    stamp = stamp.tz_localize("UTC") if stamp.tzinfo is None else stamp.tz_convert("UTC")
-    context = {
-        "attributes": {"custkey": key, "phone": row.get("c_phone"),
-                       "street_address": row.get("c_address"), "comment": row.get("c_comment")},
-        "measures": {"account_balance_usd": balance, "order_count": count,
-                     "lifetime_spend_usd": spend},
-        "actors": {"customer_name": name},
-        "temporals": {"source_updated_at": stamp.strftime("%Y-%m-%dT%H:%M:%S.")
-                      + f"{stamp.microsecond // 1000:03d}Z",
-                      "last_order_at": None if last is None
-                      else pd.Timestamp(last).strftime("%Y-%m-%dT00:00:00.000Z")},
-        "locations": {"nation_key": None if row.get("n_nationkey") is None else int(row["n_nationkey"]),
-                      "nation": row.get("n_name"), "region": row.get("r_name")},
-        "intents": {"market_segment": row.get("c_mktsegment")},
-        "processes": {"activity_state": "active" if count > 0 else "prospect", "order_count": count},
-    }
-    return {"c_custkey": int(row["c_custkey"]), "subtype": "customer", "source": "tpch",
-            "source_ref": key, "canonical_name": name,
+def account_entity(row: dict) -> dict:
+    """An example of a row function: the customer's account as an entity with its segment and phone."""
+    if not row["c_name"]:
+        raise ValueError("c_name is empty")
+    context = {"segment": row["c_mktsegment"], "phone": row["c_phone"]}
+    return {"c_custkey": row["c_custkey"], "subtype": "account", "canonical_name": row["c_name"],
             "context": json.dumps(context, ensure_ascii=False)}
 
 
-ENTITY_ROW_SCHEMA = T.StructType([
+ACCOUNT_SCHEMA = T.StructType([
     T.StructField("c_custkey", T.LongType()),
     T.StructField("subtype", T.StringType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("source_ref", T.StringType()),
     T.StructField("canonical_name", T.StringType()),
     T.StructField("context", T.StringType()),
 ])

@@ -33,17 +33,15 @@ def _with_prefix(records: DataFrame, freq: DataFrame, threshold: float) -> DataF
 
 
 HOT_TOKEN_ROWS = 100_000
-HOT_TOKEN_SALTS = 32
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: float,
-                  hot_rows: int = HOT_TOKEN_ROWS, salts: int = HOT_TOKEN_SALTS) -> DataFrame:
+                  hot_rows: int = HOT_TOKEN_ROWS) -> DataFrame:
     """Pairs (left_id, right_id) in the same block with Jaccard(tokens) >= threshold.
 
     Both inputs have columns id, block and tokens (a distinct array); empty sets never match.
-    A prefix token held by more than ``hot_rows`` left records is salted: its left records are
-    spread over ``salts`` join keys and its right records copied to each, so the same pairs come
-    out but no single task holds the whole group.
+    The records that share a prefix token meet in as many tasks as their number asks for, each with at most
+    about ``hot_rows`` records of either side, whichever side the token is common on.
     """
     same = left is right
     left = materialize(left.select("id", "block", "tokens").where(F.size("tokens") > 0))
@@ -60,21 +58,18 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float,
     lp = materialize(lp)
     rp = lp.withColumnRenamed("left_id", "right_id").withColumnRenamed("ln", "rn") \
         .withColumnRenamed("lpos", "rpos") if same else materialize(rp)
-    hot = (lp.groupBy("block", "token").agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > hot_rows).select("block", "token", F.lit(True).alias("_hot")))
-    if hot.limit(1).count() == 0:
-        lp, rp = lp.withColumn("salt", F.lit(0)), rp.withColumn("salt", F.lit(0))
-    else:
-        lp = (lp.join(hot, ["block", "token"], "left")
-              .withColumn("salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("left_id"), F.lit(salts)))
-                          .otherwise(F.lit(0)).cast("int")).drop("_hot"))
-        rp = (rp.join(hot, ["block", "token"], "left")
-              .withColumn("salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                            .otherwise(F.array(F.lit(0)))))
-              .drop("_hot"))
+    # A group of m x n rows becomes a grid of cells of at most hot_rows from either side: each left row is
+    # in one line of cells, each right row in one column. Tokens that only one side has drop out.
+    group = ["block", "token"]
+    cells = lambda side, name: side.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / hot_rows).cast("int").alias(name))
+    grid = materialize(cells(lp, "rows").join(cells(rp, "columns"), group))
+    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+    deal = lambda key, name: F.pmod(F.xxhash64(key), F.col(name)).cast("int")
+    lp = lp.join(grid, group).withColumn("row", deal("left_id", "rows")).withColumn("column", every("columns")).drop("rows", "columns")
+    rp = rp.join(grid, group).withColumn("column", deal("right_id", "columns")).withColumn("row", every("rows")).drop("rows", "columns")
     needed = F.ceil(F.lit(threshold / (1 + threshold)) * (F.col("ln") + F.col("rn")) - F.lit(EPS))
     bound = 1 + F.least(F.col("ln") - F.col("lpos"), F.col("rn") - F.col("rpos"))
-    cand = (lp.join(rp, ["block", "token", "salt"])
+    cand = (lp.join(rp, ["block", "token", "row", "column"])
             .where((F.col("rn") >= F.col("ln") * threshold - EPS)
                    & (F.col("rn") <= F.col("ln") / threshold + EPS)
                    & (bound >= needed))
@@ -87,7 +82,7 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float,
     return scored.where(F.col("similarity") >= threshold).select("left_id", "right_id", "similarity")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node of an undirected graph with the smallest node of its component.
 
     ``edges`` has columns a and b (strings). Each round spreads the smallest label one hop along
@@ -100,7 +95,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     both = materialize(both.where(F.col("a") != F.col("b")).distinct())
     labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("nb"))
                          .select("node", F.least("node", "nb").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         spread = (both.join(labels.withColumnRenamed("node", "a"), "a")
                   .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("incoming")))
         hop = (labels.join(spread, "node", "left")
@@ -114,4 +109,3 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = jumped.select("node", "label")
         if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")

@@ -102,7 +102,7 @@ def _fold_chunk(key: tuple, rows: list[dict]):
         if not exists:
             outcome, paths, state, exists = CREATED, [], incoming, True
         else:
-            paths = D.changed_paths(state, incoming)
+            paths = [D.escaped(p) for p in D.changed_paths(state, incoming)]
             if paths:
                 outcome, state = UPDATED, D.merge(state, incoming)
             else:
@@ -141,21 +141,18 @@ def fold_in_order(rows: DataFrame, store: DataFrame,
                       F.col("stored_context").isNotNull().alias("start_exists")))
 
     multi_ids = spans.where(F.col("c0") != F.col("c1")).select(*IDENTITY)
-    if multi_ids.limit(1).count() == 0:
-        starts = single
-    else:
-        multi_rows = keyed.join(multi_ids, IDENTITY, "left_semi")
-        patches = scan_sorted_groups(multi_rows, IDENTITY + ["chunk"], ["order_key"], _chunk_patch,
-                                     _PATCH_SCHEMA)
-        start_input = (patches.select(*IDENTITY, "chunk", F.lit(1).alias("kind"),
-                                      F.col("patch").alias("payload"))
-                       .unionByName(stored.join(multi_ids, IDENTITY, "left_semi")
-                                    .select(*IDENTITY, F.lit(HEADER_KEY).cast("bigint").alias("chunk"),
-                                            F.lit(0).alias("kind"),
-                                            F.col("stored_context").alias("payload"))))
-        multi = scan_sorted_groups(start_input, IDENTITY, ["kind", "chunk"], _chunk_starts,
-                                   _START_SCHEMA)
-        starts = single.unionByName(multi)
+    multi_rows = keyed.join(multi_ids, IDENTITY, "left_semi")
+    patches = scan_sorted_groups(multi_rows, IDENTITY + ["chunk"], ["order_key"], _chunk_patch,
+                                 _PATCH_SCHEMA)
+    start_input = (patches.select(*IDENTITY, "chunk", F.lit(1).alias("kind"),
+                                  F.col("patch").alias("payload"))
+                   .unionByName(stored.join(multi_ids, IDENTITY, "left_semi")
+                                .select(*IDENTITY, F.lit(HEADER_KEY).cast("bigint").alias("chunk"),
+                                        F.lit(0).alias("kind"),
+                                        F.col("stored_context").alias("payload"))))
+    multi = scan_sorted_groups(start_input, IDENTITY, ["kind", "chunk"], _chunk_starts,
+                               _START_SCHEMA)
+    starts = single.unionByName(multi)
     fold_input = (keyed.select("order_key", *IDENTITY, "chunk", "source", "source_ref", "tag",
                                "context", F.lit(1).alias("kind"),
                                F.lit(None).cast("boolean").alias("start_exists"))

@@ -242,8 +242,8 @@ def source_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
         aggs.append(F.count_if(v.isNull()).alias(f"{c}__nulls"))
         if c in TEXT_COLUMNS:
             empty = v == ""
-            blank = ~empty & v.rlike(f"^{WHITE}+$")
-            padded = ~empty & ~blank & v.rlike(f"^{WHITE}|{WHITE}$")
+            blank = ~empty & v.rlike(f"^{WHITE}+\\z")
+            padded = ~empty & ~blank & v.rlike(f"^{WHITE}|{WHITE}\\z")
             aggs += [F.count_if(empty).alias(f"{c}__empty"), F.count_if(blank).alias(f"{c}__blank"),
                      F.count_if(padded).alias(f"{c}__padded"),
                      F.count_if(v.rlike("[^\\x00-\\x7F]")).alias(f"{c}__non_ascii")]
@@ -292,14 +292,15 @@ def extract_context_fields(spark: SparkSession, folder: str) -> DataFrame:
 
     bal = typed("$.measures.account_balance_usd", _is_number, "double")
     cnt_kind = _kind(doc, "$.measures.order_count")
-    cnt_val = F.try_variant_get(doc, "$.measures.order_count", "double")
-    cnt = F.when(_is_number(cnt_kind) & (cnt_val == F.floor(cnt_val)), cnt_val.cast("bigint"))
+    # Through a decimal, as a double would round counts beyond 2**53.
+    cnt_val = F.try_variant_get(doc, "$.measures.order_count", "decimal(38,10)")
+    cnt = F.when(_is_number(cnt_kind) & (cnt_val == F.floor(cnt_val)), cnt_val.try_cast("bigint"))
     return df.select(
         "object_id", bal.alias("account_balance_usd"), cnt.alias("order_count"),
         typed("$.processes.activity_state", _is_string, "string").alias("activity_state"),
         typed("$.locations.nation", _is_string, "string").alias("nation"),
         typed("$.temporals.source_updated_at", _is_string, "string").alias("source_updated_at"),
-        F.when(_kind(doc, "$.attributes.tags").startswith("ARRAY"),
+        F.when(_kind(doc, "$.attributes.tags").isin("ARRAY<STRING>", "ARRAY<VOID>"),
                F.try_variant_get(doc, "$.attributes.tags", "array<string>")).alias("tags"))
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from entwine.operators import mapping as M
 from entwine.operators import staging as S
-from entwine.operators.row_functions import (ENTITY_ROW_SCHEMA, apply_row_function,
-                                             customer_row_to_entity)
+from entwine.operators.row_functions import ACCOUNT_SCHEMA, account_entity, apply_row_function
+from entwine.operators.sync import changed_since
 from entwine.session import prepare
 from entwine.sources import slices
 from entwine.sources.delivery import ValidatingTransport, deliver
-from entwine.sources.relational import CUSTOMER_EXTRACTION_SQL, read_sql_slices
+from entwine.sources.relational import key_predicates, labelled_slices
 from entwine.tables import Tables
 
 
@@ -36,11 +37,17 @@ def scan_by_time_buckets(spark: SparkSession, folder: str, grain: str = "day",
 
 
 def scan_sql_source(spark: SparkSession, folder: str, since: str | None = None) -> DataFrame:
-    """The customer extraction query, read per nation-key slice with the ``since`` bound."""
+    """Source customers with geography and orders, changed after ``since``, under their slice labels."""
     t = _tables(spark, folder)
-    views = {name: getattr(t, name) for name in ("cust_source", "order_source", "src_nation",
-                                                 "src_region")}
-    return read_sql_slices(spark, CUSTOMER_EXTRACTION_SQL, views, "c_nationkey", "updated_at", since)
+    changed = changed_since(t.cust_source, since)
+    return labelled_slices(M.customer_candidates(changed, t.order_source, t.src_nation, t.src_region,
+                                                 restrict_orders=since is not None), "c_nationkey")
+
+
+def sql_slice_predicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The SQL conditions that split the orders by priority and by date, rows without a value included."""
+    orders = _tables(spark, folder).order_source
+    return key_predicates(orders, "o_orderpriority").unionByName(key_predicates(orders, "o_orderdate"))
 
 
 def scan_custom_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,11 +63,7 @@ def scan_custom_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def custom_row_transformer(spark: SparkSession, folder: str) -> DataFrame:
     """Entities built by a Python row function; rows whose call fails carry the error."""
-    t = _tables(spark, folder)
-    views = {name: getattr(t, name) for name in ("cust_source", "order_source", "src_nation",
-                                                 "src_region")}
-    rows = read_sql_slices(spark, CUSTOMER_EXTRACTION_SQL, views, "c_nationkey")
-    return apply_row_function(rows, customer_row_to_entity, ENTITY_ROW_SCHEMA, keep=("c_custkey",))
+    return apply_row_function(_tables(spark, folder).cust_source, account_entity, ACCOUNT_SCHEMA, keep=("c_custkey",))
 
 
 def bulk_delivery(spark: SparkSession, folder: str, chunk_size: int = 500) -> DataFrame:

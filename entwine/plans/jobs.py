@@ -155,7 +155,7 @@ def _run(wh: Warehouse, run_id: str, mode: str, batch_id: str, as_of, body, wate
     except Exception as exc:
         wh.record(ledger_event(spark, run_id, pipeline, mode, batch_id, as_of, LG.FAILED,
                                finished_at=F.current_timestamp(), watermark_used=watermark_used,
-                               error=f"{type(exc).__name__}: {exc}"[:2000]))
+                               error=f"{type(exc).__name__}: {exc}"))
         raise
     wh.record(ledger_event(spark, run_id, pipeline, mode, batch_id, as_of, LG.SUCCEEDED,
                            finished_at=F.current_timestamp(), watermark_used=watermark_used,
@@ -295,8 +295,11 @@ def run_retention(spark: SparkSession, wh: Warehouse, retention_days: int = 7,
 
 def run_capture_dead_letters(spark: SparkSession, source: str, wh: Warehouse, run_id: str | None = None,
                              batch_id: str | None = None, as_of: str = DEFAULT_AS_OF) -> str:
-    """Append transform failures of the source and drain rejects to the dead-letter table."""
-    from entwine.plans.sync import capture_dead_letters
+    """Append transform failures of the source and the rejects of earlier drains to the dead letters.
+
+    A failure whose payload and reason the table holds already is not appended again.
+    """
+    from entwine.plans.sync import source_failures, staging_rejects
 
     prepare(spark)
     run_id = run_id or str(uuid.uuid4())
@@ -304,7 +307,11 @@ def run_capture_dead_letters(spark: SparkSession, source: str, wh: Warehouse, ru
     ts = F.lit(as_of).cast("timestamp")
 
     def body():
-        rows = capture_dead_letters(spark, source)
+        rejected = wh.staging_table().where((F.col("mode") == S.INCREMENTAL) & F.col("promoted_at").isNotNull()
+                                            & F.col("last_error").isNotNull()).withColumn("error", F.col("last_error"))
+        known = wh.dead_letter_table().select("source_payload", "reason")
+        rows = source_failures(Tables(spark, source)).unionByName(staging_rejects(rejected)) \
+            .join(known, ["source_payload", "reason"], "left_anti")
         new = dense_numbers(rows, ["origin", "origin_id"], F.lit(wh.next_rejection_id()),
                             "rejection_id").select(
             "rejection_id", F.lit(M.PIPELINE_NAME).alias("pipeline_name"),
@@ -335,7 +342,8 @@ def run_reprocess_dead_letters(spark: SparkSession, source: str, wh: Warehouse,
         checked = wh.write(run_id, "reprocess_check", reprocess_check(
             wh.dead_letter_table().where(F.col("reprocessed_at").isNull())))
         passed = checked.where(F.col("error").isNull())
-        rows = payload_rows(passed)
+        rows = payload_rows(passed).drop("order_count", "total_orderprice", "last_order_date")
+        rows = M.with_rollup(rows, M.order_rollup(t.order_source, rows.select("c_custkey")))
         geo = t.src_nation.join(t.src_region, F.col("n_regionkey") == F.col("r_regionkey"))
         enriched = rows.join(geo, rows["c_nationkey"] == geo["n_nationkey"], "left")
         mapped = enriched.select("c_custkey", *M.entity_columns(enriched),

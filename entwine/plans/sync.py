@@ -278,29 +278,34 @@ def staging_retention(spark: SparkSession, folder: str, retention_days: int = 7,
 
 # ---- dead letters --------------------------------------------------------------------------
 
-def capture_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """Transform failures of the source and delivery rejects of the drain, with payloads."""
-    t = _tables(spark, folder)
+def source_failures(t: Tables) -> DataFrame:
+    """Source customers that cannot be mapped, as dead letters with the whole row as payload."""
     candidates = M.with_mapping_check(
         M.customer_candidates(t.cust_source, t.order_source, t.src_nation, t.src_region))
-    bad = candidates.where(F.col("error_field").isNotNull())
-    source_cols = [F.col(c) for c in t.cust_source.columns]
-    from_source = bad.select(
+    return candidates.where(F.col("error_field").isNotNull()).select(
         F.lit("source").alias("origin"), F.col("c_custkey").alias("origin_id"),
         F.lit("transform_error").alias("reason_code"),
         F.col("c_custkey").cast("string").alias("source_ref"),
-        F.to_json(F.struct(*source_cols), M.PAYLOAD_JSON_OPTIONS).alias("source_payload"),
+        F.to_json(F.struct(*[F.col(c) for c in t.cust_source.columns]), M.PAYLOAD_JSON_OPTIONS).alias("source_payload"),
         M.mapping_error_message(F.col("error_field")).alias("reason"))
-    rejected = S.drain_outcomes(t.stage_rows, t.entity_store).where(F.col("outcome") == U.REJECTED)
-    staged = t.stage_rows.select("staging_id", "subtype", "source", "source_ref", "canonical_name",
-                                 "context", "batch_id", "partition_key", "mode")
-    from_staging = rejected.select("staging_id", "error").join(staged, "staging_id").select(
+
+
+def staging_rejects(rejected: DataFrame) -> DataFrame:
+    """Rejected staging rows with their ``error``, as dead letters with the staged entity as payload."""
+    return rejected.select(
         F.lit("staging").alias("origin"), F.col("staging_id").alias("origin_id"),
         F.lit("bulk_rejected").alias("reason_code"), "source_ref",
         F.to_json(F.struct("subtype", "source", "source_ref", "canonical_name", "context"),
                   {"ignoreNullFields": "false"}).alias("source_payload"),
         F.col("error").alias("reason"))
-    return from_source.unionByName(from_staging)
+
+
+def capture_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Transform failures of the source and delivery rejects of the drain, with payloads."""
+    t = _tables(spark, folder)
+    rejected = S.drain_outcomes(t.stage_rows, t.entity_store).where(F.col("outcome") == U.REJECTED)
+    return source_failures(t).unionByName(
+        staging_rejects(rejected.select("staging_id", "error").join(t.stage_rows, "staging_id")))
 
 
 def normalize_timestamps(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,9 +342,11 @@ def reprocess_check(dead_letters: DataFrame) -> DataFrame:
     custkey_ok = F.coalesce(kind("$.c_custkey"), F.lit("VOID")) != "VOID"
     name_ok = (kind("$.c_name") == "STRING") & (text("$.c_name") != "")
     ts_ok = (kind("$.updated_at") == "STRING") & timestamp_from_text(text("$.updated_at")).isNotNull()
+    last_kind = F.coalesce(kind("$.last_order_date"), F.lit("VOID"))
+    last_ok = (last_kind == "VOID") | ((last_kind == "STRING") & timestamp_from_text(text("$.last_order_date")).isNotNull())
     checks = [("c_custkey", custkey_ok), ("c_name", name_ok), ("c_acctbal", number_ok("$.c_acctbal")),
-              ("total_orderprice", number_ok("$.total_orderprice")),
-              ("order_count", number_ok("$.order_count")), ("updated_at", ts_ok)]
+              ("order_count", number_ok("$.order_count")),
+              ("total_orderprice", number_ok("$.total_orderprice")), ("updated_at", ts_ok), ("last_order_date", last_ok)]
     error = None
     for field, ok in checks:
         cond = ~F.coalesce(ok, F.lit(False))

@@ -56,7 +56,8 @@ def deliver(rows: DataFrame, make_transport: Callable[[], object], chunk_size: i
     """Send rows (staging_id, subtype, source, source_ref, canonical_name, context) in chunks.
 
     ``make_transport`` is called once per task and must return an object whose ``post(rows)``
-    returns one dict per row with ``outcome`` and optionally ``object_id`` and ``error``.
+    returns one dict per row with ``outcome`` and optionally ``object_id`` and ``error``. A refused chunk is
+    rejected; an outage that outlasts ``attempts`` ends the task, so its rows stay pending.
     """
     cols = ["staging_id", "subtype", "source", "source_ref", "canonical_name", "context"]
 
@@ -73,7 +74,7 @@ def deliver(rows: DataFrame, make_transport: Callable[[], object], chunk_size: i
                 out = [{"staging_id": int(r["staging_id"]), "outcome": res.get("outcome"),
                         "object_id": res.get("object_id"), "error": res.get("error"),
                         "call": calls, "attempts": used} for r, res in zip(chunk, results)]
-            except (ClientError, TransientError) as exc:
+            except ClientError as exc:
                 out = [{"staging_id": int(r["staging_id"]), "outcome": "rejected", "object_id": None,
                         "error": str(exc) or "rejected by bulk endpoint", "call": calls,
                         "attempts": attempts} for r in chunk]

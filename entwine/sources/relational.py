@@ -1,46 +1,58 @@
 """Reading a relational source once per slice, with slice and ``since`` predicates applied.
 
 Against a database, ``read_jdbc_slices`` hands Spark one predicate per slice, so each slice is one
-task that fetches in chunks of ``fetch_size`` rows. Against tables Spark already knows (temporary
-views over Parquet), ``read_sql_slices`` runs the same extraction query through Spark SQL and
-labels each row with its slice; the filters reach the scans as pushed predicates.
+task that fetches in chunks of ``fetch_size`` rows. Rows that Spark reads by itself get the same
+slice labels from ``labelled_slices``.
 """
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# The customer extraction query: a source customer with its nation, region and order rollup.
-CUSTOMER_EXTRACTION_SQL = """
-SELECT c.c_custkey, c.c_name, c.c_address, c.c_nationkey, c.c_phone, c.c_acctbal, c.c_mktsegment,
-       c.c_comment, c.updated_at, n.n_nationkey, n.n_name, n.n_regionkey, r.r_name,
-       coalesce(o.order_count, 0) AS order_count, o.total_orderprice, o.last_order_date
-FROM cust_source c
-JOIN src_nation n ON n.n_nationkey = c.c_nationkey
-JOIN src_region r ON r.r_regionkey = n.n_regionkey
-LEFT JOIN (SELECT o_custkey, CAST(count(*) AS INT) AS order_count,
-                  sum(o_totalprice) AS total_orderprice, max(o_orderdate) AS last_order_date
-           FROM order_source GROUP BY o_custkey) o ON o.o_custkey = c.c_custkey
-"""
-
-
-def _quote(text: str) -> str:
-    return "'" + text.replace("'", "''") + "'"
+def sql_literal(value) -> str:
+    """A value as a standard SQL literal."""
+    if isinstance(value, datetime.datetime):
+        return f"TIMESTAMP '{value}'"
+    if isinstance(value, datetime.date):
+        return f"DATE '{value}'"
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return str(value)
 
 
 def slice_predicates(column: str, values: list, since_column: str | None = None,
                      since: str | None = None) -> list[tuple[str, str]]:
-    """(label, predicate) per key-value slice, each with the ``since`` bound when given."""
+    """(label, predicate) per key-value slice, each with the ``since`` bound when given.
+
+    ``None`` among the values stands for the rows without a key.
+    """
     out = []
     for value in values:
-        pred = f"{column} = {value!r}" if not isinstance(value, str) else f"{column} = {_quote(value)}"
+        label, pred = (f"{column} IS NULL",) * 2 if value is None else (f"{column}={value}", f"{column} = {sql_literal(value)}")
         if since_column and since:
-            pred += f" AND {since_column} > {_quote(since)}"
-        out.append((f"{column}={value}", pred))
+            pred += f" AND {since_column} > {sql_literal(since)}"
+        out.append((label, pred))
     return out
 
 
+def key_predicates(rows: DataFrame, column: str) -> DataFrame:
+    """The slices of a text or date column: ``column_name``, ``partition_key``, ``predicate`` and ``rows``.
+
+    The same labels and predicates as :func:`slice_predicates` writes, built where the values are counted.
+    """
+    value = F.col(column).cast("string")
+    date = "DATE " if rows.schema[column].dataType == T.DateType() else ""
+    quoted = F.concat(F.lit(f"{column} = {date}'"), F.replace(value, F.lit("'"), F.lit("''")), F.lit("'"))
+    none = F.lit(f"{column} IS NULL")
+    return rows.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(column).alias("column_name"), F.coalesce(F.concat(F.lit(f"{column}="), value), none).alias("partition_key"),
+        F.coalesce(quoted, none).alias("predicate"), "rows")
+
+
 def read_jdbc_slices(spark: SparkSession, url: str, query: str, predicates: list[tuple[str, str]],
                      fetch_size: int = 1000, properties: dict[str, str] | None = None) -> DataFrame:
     """One partition per slice predicate, read over JDBC with a bounded fetch size."""
@@ -49,16 +61,7 @@ def read_jdbc_slices(spark: SparkSession, url: str, query: str, predicates: list
                            properties=props)
 
 
-def read_sql_slices(spark: SparkSession, query: str, views: dict[str, DataFrame], slice_column: str,
-                    since_column: str | None = None, since: str | None = None) -> DataFrame:
-    """The extraction query over the given views, rows labelled with their key-value slice.
-
-    Rows whose slice key is NULL are read too, under the label ``<column>=NULL``, so no row is lost.
-    """
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    rows = spark.sql(query)
-    if since_column and since:
-        rows = rows.where(F.col(since_column) > F.lit(since).cast("timestamp"))
-    label = F.concat(F.lit(f"{slice_column}="), F.coalesce(F.col(slice_column).cast("string"), F.lit("NULL")))
-    return rows.withColumn("partition_key", label)
+def labelled_slices(rows: DataFrame, column: str) -> DataFrame:
+    """The rows with the label of their slice; those without a key are labelled too, so no row is lost."""
+    label = F.concat(F.lit(f"{column}="), F.col(column).cast("string"))
+    return rows.withColumn("partition_key", F.coalesce(label, F.lit(f"{column} IS NULL")))

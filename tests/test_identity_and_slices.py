@@ -39,7 +39,7 @@ def test_similar_pairs_equal_all_pairs(spark):
     df = spark.createDataFrame(rows, "id long, block string, name string").withColumn(
         "tokens", trigram_set(F.col("name")))
     for t, hot in ((0.5, 100_000), (0.8, 100_000), (1.0, 100_000), (0.5, 1), (0.8, 1)):
-        got = {(r.left_id, r.right_id) for r in similar_pairs(df, df, t, hot_rows=hot, salts=3).collect()}
+        got = {(r.left_id, r.right_id) for r in similar_pairs(df, df, t, hot_rows=hot).collect()}
         want = set()
         for i, a in enumerate(names):
             for j, b in enumerate(names):

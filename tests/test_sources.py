@@ -1,26 +1,42 @@
 """Row functions, bulk delivery with retries, and the custom page source."""
 
-import json
+import datetime
 import sys
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from entwine.functions import documents as D
-from entwine.plans import customers as C
+from entwine.operators.row_functions import apply_row_function
+from entwine.operators.sync import changed_since
 from entwine.plans import extraction as X
 from entwine.sources.delivery import ClientError, TransientError, deliver
+from entwine.sources.relational import slice_predicates
 
 
-def test_row_transformer_agrees_with_native_mapping(spark, odd):
-    python_rows = {r.c_custkey: r for r in X.custom_row_transformer(spark, odd).collect()}
-    native = {r.c_custkey: r for r in C.map_to_entities(spark, odd).collect()}
-    ok = {k: r for k, r in python_rows.items() if r.error is None}
-    assert set(ok) == set(native)
-    for k, r in ok.items():
-        assert D.same(json.loads(r.context), json.loads(native[k].context)), k
-    failed = {r.c_custkey for r in C.split_transform_errors(spark, odd).collect()}
-    assert {k for k, r in python_rows.items() if r.error is not None} == failed
+def test_row_function_keeps_keys_exact_and_reports_failures(spark, odd):
+    rows = X.custom_row_transformer(spark, odd).collect()
+    names = {r.c_custkey: r.c_name for r in spark.read.parquet(odd + "/cust_source.parquet").collect()}
+    assert len(rows) == spark.read.parquet(odd + "/cust_source.parquet").count()
+    assert {r.c_custkey for r in rows if r.error is None} == {k for k, n in names.items() if n}
+    df = spark.createDataFrame([(9007199254740993,), (None,)], "k long")
+    out = apply_row_function(df, lambda r: {"k": r["k"]}, df.schema).collect()
+    assert {r.k for r in out} == {9007199254740993, None}
+
+
+def test_slice_predicates_select_every_row_once(spark, odd):
+    import duckdb
+
+    source = duckdb.read_parquet(odd + "/order_source.parquet")
+    for r in X.sql_slice_predicates(spark, odd).collect():
+        assert source.filter(r.predicate).shape[0] == r.rows, r
+    assert slice_predicates("k", ["it's", None, datetime.date(2026, 1, 2), 5]) == [
+        ("k=it's", "k = 'it''s'"), ("k IS NULL", "k IS NULL"), ("k=2026-01-02", "k = DATE '2026-01-02'"), ("k=5", "k = 5")]
+
+
+def test_an_unreadable_watermark_is_an_error(spark, odd):
+    with pytest.raises(ValueError, match="2026-13-01"):
+        changed_since(spark.read.parquet(odd + "/cust_source.parquet"), "2026-13-01")
 
 
 # The transports below are defined here; ship this module's classes to the workers by value.
@@ -58,6 +74,16 @@ def test_delivery_retries_transient_errors(spark):
     assert all(r.outcome == "accepted" and r.attempts == 2 for r in out)
 
 
+class DeadTransport:
+    def post(self, rows):
+        raise TransientError("503")
+
+
+def test_an_outage_rejects_nothing(spark):
+    with pytest.raises(Exception, match="503"):
+        deliver(_rows(spark, 5), DeadTransport, backoff_s=0.0).collect()
+
+
 def test_delivery_client_error_rejects_the_chunk(spark):
     out = deliver(_rows(spark, 50), RefusingTransport, chunk_size=20, backoff_s=0.0).collect()
     assert len(out) == 50
