@@ -129,9 +129,12 @@ def test_retention_dead_letters_and_ledger_upkeep(spark, odd):
     assert jobs.run_retention(spark, wh, retention_days=0, apply=True) == (0, 0)
 
     letters = wh.table("dead_letter").count()
-    captured = Y.capture_dead_letters(spark, odd).count()
-    jobs.run_capture_dead_letters(spark, odd, wh)
-    assert wh.table("dead_letter").count() == letters + captured
+    failures = Y.capture_dead_letters(spark, odd).where("origin = 'source'").count()
+    rejects = wh.table("stage_rows").where(
+        "mode = 'incremental' AND promoted_at IS NOT NULL AND last_error IS NOT NULL").count()
+    for _ in range(2):  # the second run finds nothing new
+        jobs.run_capture_dead_letters(spark, odd, wh)
+        assert wh.table("dead_letter").count() == letters + failures + rejects
 
     passed = Y.reprocess_dead_letters(spark, odd).where("passed").count()
     staged_before = wh.table("stage_rows").count()
