@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from entwine.session import prepare, stored
 
 DOCUMENT_END = 1
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 
 # Python's split() also cuts at these separators, which the tokenizer's white space leaves out.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
