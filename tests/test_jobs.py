@@ -148,7 +148,7 @@ def test_retention_dead_letters_and_ledger_upkeep(spark, odd):
     assert jobs.expire_orphan_runs(spark, wh) == expired
     assert Y.expire_orphan_runs(spark, odd).count() == expired
     ledger = wh.ledger()
-    assert ledger.count() == spark.read.parquet(f"{odd}/run_ledger.parquet").count() + 3
+    assert ledger.count() == spark.read.parquet(f"{odd}/run_ledger.parquet").count() + 4
     assert jobs.expire_orphan_runs(spark, wh) == 0
 
 
