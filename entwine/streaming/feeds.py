@@ -62,6 +62,18 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str, epoch: int | Non
 
 # ---- staging the change feed ---------------------------------------------------------------
 
+def feed_dead_letters(rows: DataFrame, reason, batch_id: str) -> DataFrame:
+    """Open dead letters of feed rows that could not be mapped, with the whole source row and why."""
+    return rows.select("feed_offset", F.lit(M.PIPELINE_NAME).alias("pipeline_name"),
+                       F.lit(batch_id).alias("batch_id"), M.slice_label().alias("partition_key"),
+                       F.col("c_custkey").cast("string").alias("source_ref"),
+                       F.to_json(F.struct(*[F.col(c) for c in M.CUSTOMER_COLUMNS]),
+                                 M.PAYLOAD_JSON_OPTIONS).alias("source_payload"),
+                       F.lit("transform_error").alias("reason_code"), reason.alias("reason"),
+                       F.current_timestamp().alias("rejected_at"),
+                       F.lit(None).cast("timestamp").alias("reprocessed_at"))
+
+
 def stage_feed_batch(batch: DataFrame, epoch: int, out: str, orders: DataFrame, nations: DataFrame,
                      regions: DataFrame, run_tag: str) -> None:
     """Stage one micro-batch of the feed: new offsets only, mapped rows staged, failures to dead
@@ -83,15 +95,7 @@ def stage_feed_batch(batch: DataFrame, epoch: int, out: str, orders: DataFrame,
                        F.lit(None).cast("timestamp").alias("promoted_at"),
                        F.lit(None).cast("string").alias("last_error"))
     bad = candidates.where(F.col("error_field").isNotNull())
-    dead = bad.select("feed_offset", F.lit(M.PIPELINE_NAME).alias("pipeline_name"),
-                      F.lit(batch_id).alias("batch_id"), M.slice_label().alias("partition_key"),
-                      F.col("c_custkey").cast("string").alias("source_ref"),
-                      F.to_json(F.struct(*[F.col(c) for c in M.CUSTOMER_COLUMNS]),
-                      M.PAYLOAD_JSON_OPTIONS).alias("source_payload"),
-                      F.lit("transform_error").alias("reason_code"),
-                      M.mapping_error_message(F.col("error_field")).alias("reason"),
-                      F.current_timestamp().alias("rejected_at"),
-                      F.lit(None).cast("timestamp").alias("reprocessed_at"))
+    dead = feed_dead_letters(bad, M.mapping_error_message(F.col("error_field")), batch_id)
     dead.write.mode("overwrite").parquet(f"{dead_path}/epoch={epoch}")
     staged.write.mode("overwrite").parquet(f"{staged_path}/epoch={epoch}")
 
@@ -154,13 +158,16 @@ def sync_feed_batch(batch: DataFrame, epoch: int, out: str, store0: DataFrame, o
                                            replace=True)
     else:
         written = store
-    failed = (candidates.where(F.col("error_field").isNotNull()).select("feed_offset", "c_custkey")
-              .unionByName(no_nation.select("feed_offset", "c_custkey")))
+    batch_id = f"sync-{epoch:010d}"
+    unmapped = candidates.where(F.col("error_field").isNotNull())
+    failed = feed_dead_letters(unmapped, M.mapping_error_message(F.col("error_field")), batch_id).unionByName(
+        feed_dead_letters(no_nation, F.lit("c_nationkey names no known nation"), batch_id))
     outcomes = (folded.select(F.col("order_key").alias("feed_offset"),
                               F.col("tag").cast("bigint").alias("c_custkey"), "outcome",
                               F.when(F.col("outcome") == U.UPDATED, F.array_sort("changed_paths"))
                               .otherwise(F.array().cast("array<string>")).alias("changed_paths"))
-                .unionByName(failed.select("feed_offset", "c_custkey", F.lit("failed").alias("outcome"),
+                .unionByName(failed.select("feed_offset", F.col("source_ref").cast("bigint").alias("c_custkey"),
+                                           F.lit("failed").alias("outcome"),
                                            F.array().cast("array<string>").alias("changed_paths"))))
     logged = folded.where(F.col("outcome").isin(U.CREATED, U.UPDATED)).join(
         written.select(*U.IDENTITY, F.col("object_id").alias("subject_id")), U.IDENTITY)

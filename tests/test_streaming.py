@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result, and a restart neither loses nor repeats offsets."""
 
+import json
 import os
 import tempfile
 
@@ -54,6 +55,10 @@ def test_sync_stream_restart_over_split_feed(spark, odd):
                  for r in ST.streaming_sync(spark, odd).collect()}
     split = {r.feed_offset: (r.outcome, list(r.changed_paths)) for r in outcomes}
     assert split == one_batch
+    letters = spark.read.parquet(os.path.join(out, "dead_letter")).collect()
+    assert {r.feed_offset for r in letters} == {o for o, (outcome, _) in split.items() if outcome == "failed"}
+    keys = {r["feed_offset"]: r["c_custkey"] for r in table.to_pylist()}
+    assert letters and all(r.reason and json.loads(r.source_payload)["c_custkey"] == keys[r.feed_offset] for r in letters)
 
 
 def test_sync_stream_rewrites_only_touched_buckets(spark, odd):
