@@ -19,6 +19,7 @@ from entwine.session import prepare, stored
 
 DOCUMENT_END = 1
 KNOWN_WORDS = 400_000
+BATCH_TOKENS = 1 << 19
 
 # Python's split() also cuts at these separators, which the tokenizer's white space leaves out.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -68,29 +69,35 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, with_ids:
     """The documents' token ids in pieces of at most ``capacity``, ready to be numbered by length.
 
     ``part`` and ``place`` name a piece: the task that made it, and its rank among that task's pieces of
-    the same length.
+    the same length. Tasks hand on their pieces every ``BATCH_TOKENS`` tokens, so they hold few at once.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
     end = np.array([DOCUMENT_END], dtype="<u4").tobytes()
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "place"] + ["ids"] * with_ids
 
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows, strict=True) if rows else [[]] * len(names)
+        return pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, types, strict=True)], names=names)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = _encoder(definition.value), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
+        rows, tokens = [], 0
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
                 ids = encode(text.as_py() or "") + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[start:start + 4 * capacity]
                     length = len(own) // 4
-                    rows.append((doc_id, piece, start // 4, length, zlib.crc32(own), part, int(seen[length]))
+                    rows.append((doc_id.as_py(), piece, start // 4, length, zlib.crc32(own), part, int(seen[length]))
                                 + (np.frombuffer(own, dtype="<u4").astype(np.int32),) * with_ids)
                     seen[length] += 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, type=t) for c, t in zip(list(zip(*rows, strict=True)) or [[]] * len(names), types, strict=True)],
-                names=names)
+                    tokens += length
+                    if tokens >= BATCH_TOKENS:
+                        yield table(rows)
+                        rows, tokens = [], 0
+        yield table(rows)
 
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()] + [pa.list_(pa.int32())] * with_ids
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long" + ", ids array<int>" * with_ids
