@@ -17,6 +17,12 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 18, 5
 
+# A bucket's texts are compared in a grid of tasks, each with at most so many texts on one side.
+CELL_TEXTS = 256
+
+# 64-bit words of a text's parity sketch.
+PARITY_WORDS = 8
+
 _STEP = 0xD1B54A32D192ED03
 _NEXT = np.uint64(_STEP)
 
@@ -109,17 +115,23 @@ def signed(docs: DataFrame) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and its distinct unit items, for exact comparison."""
+    """``doc_id`` and its distinct unit items, for exact comparison, and their ``parity``.
+
+    Every item flips one bit of the parity, so two texts differ in at least as many items as bits.
+    """
 
     def items_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, bounds in blocks(batch.column(1)):
                 items, text = _block_items(data, bounds)
                 offsets = np.searchsorted(text, np.arange(last - first + 1))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[first:last], _lists(items, offsets)],
-                                                 names=["doc_id", "items"])
+                parity = np.zeros((last - first, PARITY_WORDS), dtype=np.uint64)
+                np.bitwise_xor.at(parity, (text, (items >> np.uint64(6)) % np.uint64(PARITY_WORDS)), np.uint64(1) << (items & np.uint64(63)))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[first:last], _lists(items, offsets),
+                                                  _lists(parity.ravel(), np.arange(last - first + 1) * PARITY_WORDS)],
+                                                 names=["doc_id", "items", "parity"])
 
-    return docs.mapInArrow(items_of, "doc_id long, items array<long>")
+    return docs.mapInArrow(items_of, "doc_id long, items array<long>, parity array<long>")
 
 
 def _scored(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -130,6 +142,28 @@ def _scored(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("member", "leader", (common / (F.size("ours") + F.size("theirs") - common)).alias("similarity"))
 
 
+def _apart(members: DataFrame, leaders: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs that share a bucket, may be similar, and are neither connected by links nor compared yet.
+
+    The bucket's leader in ``leaders`` has been compared with all others there. Texts that differ
+    in length or parity by more items than similar ones can are left out.
+    """
+    labelled = members.join(leaders, ["band", "key"]).where("member != leader").select("band", "key", "member") \
+        .join(groups, "member", "left").withColumn("component", F.coalesce("component", "member"))
+    divided = labelled.groupBy("band", "key").agg(F.ceil(F.count(F.lit(1)) / CELL_TEXTS).cast("int").alias("cells"),
+                                                  F.min("component").alias("least"), F.max("component").alias("most")) \
+        .where("least != most").select("band", "key", "cells")
+    sketches = sets.select(F.col("doc_id").alias("member"), F.size("items").alias("size"), "parity")
+    rows = stored(labelled.join(divided, ["band", "key"]).join(sketches, "member"), "divided")
+    ours = rows.withColumn("cell", F.pmod(F.xxhash64("member"), "cells").cast("int"))
+    theirs = rows.select("band", "key", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"), F.col("member").alias("leader"),
+                         F.col("component").alias("other"), F.col("size").alias("other_size"), F.col("parity").alias("other_parity"))
+    most = (1 - similarity) / (1 + similarity) * (F.col("size") + F.col("other_size")) + 1e-6
+    bits = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY_WORDS))
+    return ours.join(theirs, ["band", "key", "cell"]).where("leader < member and component != other") \
+        .where((F.abs(F.col("size") - F.col("other_size")) <= most) & (bits <= most)).select("member", "leader").distinct()
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id`` and ``group_id``, the smallest id among its near-duplicates.
 
@@ -142,16 +176,17 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     texts. An empty table gives no rows.
 
     Documents with equal shingles are represented by one of them. Representatives that share a band key are
-    compared with one leader there, not with each other: the one that shares most keys with most others,
-    as the text does that the rest were made from. Those like no leader choose new ones among
-    themselves, until that finds nothing more. All comparisons are exact.
+    first compared with one leader there: the one that shares most keys with most others, as the text does that
+    the rest were made from. Those like no leader choose new ones among themselves, as long as that finds
+    links. This joins most copies at little cost. Then all that share a key and are not connected yet are
+    compared with each other, so every similar pair with a common key is in one group. All comparisons are exact.
     """
     prepare(docs.sparkSession)
     signatures = stored(signed(docs), "signatures")
     distinct = stored(signatures.where("print_a is not null").groupBy("print_a", "print_b")
                       .agg(F.min("doc_id").alias("member"), F.first("bands").alias("bands")), "distinct-texts")
     members = distinct.where("member is not null").select("member", F.posexplode("bands").alias("band", "key"))
-    links, sets = None, None
+    links, sets, everyone, met = None, None, None, None
     while True:
         crowds = stored(members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1"), "crowds")
         members = stored(members.join(crowds, ["band", "key"]), "members")
@@ -161,6 +196,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
                          .select("band", "key", (-F.col("first").getField("col2")).alias("leader")), "leaders")
         pairs = stored(members.join(leaders, ["band", "key"]).where("member != leader").select("member", "leader").distinct(), "pairs")
         if sets is None:
+            everyone, met = members.drop("crowd"), leaders
             wanted = stored(pairs.select(F.explode(F.array("member", "leader")).alias("doc_id")).distinct(), "compared")
             texts = docs.select(F.col("doc_id").cast("long"), folded(F.col("text")).alias("text")).join(wanted, "doc_id", "left_semi")
             sets = stored(shingle_sets(texts), "shingles")
@@ -170,11 +206,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         links = similar if links is None else links.unionByName(similar)
         linked = similar.select(F.explode(F.array("member", "leader")).alias("member")).distinct()
         members = members.drop("crowd").join(linked, "member", "left_anti")
-    if links is None:
-        groups = distinct.select("print_a", "print_b", F.col("member").alias("group_id"))
-    else:
-        component = connected_components(links, "member", "leader").withColumnRenamed("node", "member")
-        groups = distinct.drop("bands").join(component, "member", "left") \
-            .select("print_a", "print_b", F.coalesce("component", "member").alias("group_id"))
+    links = similar if links is None else links
+    component = stored(connected_components(links, "member", "leader").withColumnRenamed("node", "member"), "components")
+    apart = stored(_apart(everyone, met, component, sets, similarity), "apart")
+    late = _scored(apart, sets).where(F.col("similarity") >= similarity).select("member", "leader")
+    component = connected_components(links.unionByName(stored(late, "similar")), "member", "leader").withColumnRenamed("node", "member")
+    groups = distinct.drop("bands").join(component, "member", "left") \
+        .select("print_a", "print_b", F.coalesce("component", "member").alias("group_id"))
     return signatures.select("doc_id", "print_a", "print_b").join(stored(groups, "groups"), ["print_a", "print_b"], "left") \
         .select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
