@@ -17,7 +17,7 @@ def _header(role: Column, speaker: Column) -> Column:
 
 
 def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """One row for each conversation part and each participant who speaks in it.
+    """One row for each conversation part and each participant of the conversation, also one who is silent in that part.
 
     Input columns: ``conv_id``, ``turn``, ``role`` (the participant), ``text``; others are not read. Output:
     ``conv_id``, ``part``, ``speaker``, ``turns``, ``text`` and ``trained``, the character spans (``start``, ``end``)
@@ -29,14 +29,25 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     marks inside a text are broken up, so a text cannot pose as another turn.
 
     A part covers ``turns_per_part`` consecutive turn numbers, which bounds what a task holds of one
-    conversation; turns without a number form a part of their own, with a null ``part``. Each row is
-    gathered before its rotation, so the shuffle carries every text once.
+    conversation; turns without a number form a part of their own, with a null ``part``. Each part opens with the
+    system turns of the parts before it, and ``turns`` counts them. System turns without a number open every part, and
+    the part without numbers opens with all system turns. Each row is gathered before its rotation, so the shuffle
+    carries every other text once.
     """
     said = F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("<| im_"))
-    dialogues = turns.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).cast("long").alias("part")).agg(
-        F.sort_array(F.collect_set(F.struct("turn", "role", said.alias("said")))).alias("lines"))
-    speakers = F.array_distinct(F.filter(F.transform("lines", lambda x: x["role"]), lambda r: r != "system"))
-    rotated = dialogues.select("conv_id", "part", "lines", F.explode(speakers).alias("speaker"))
+    line = F.struct("turn", "role", said.alias("said"))
+
+    def part(turn: Column) -> Column:
+        return F.floor(turn / turns_per_part).cast("long")
+
+    dialogues = turns.groupBy("conv_id", part(F.col("turn")).alias("part")).agg(F.sort_array(F.collect_set(line)).alias("lines"))
+    whole = turns.groupBy(F.col("conv_id").alias("whole_id")).agg(
+        F.collect_set(F.when(F.col("role") != "system", F.col("role"))).alias("speakers"),
+        F.sort_array(F.collect_set(F.when(F.col("role") == "system", line))).alias("instructions"))
+    before = F.filter("instructions", lambda x: ~part(x["turn"]).eqNullSafe(F.col("part")) & (
+        F.col("part").isNull() | x["turn"].isNull() | (part(x["turn"]) < F.col("part"))))
+    rotated = dialogues.join(whole, F.col("conv_id").eqNullSafe(F.col("whole_id"))).select(
+        "conv_id", "part", F.concat(before, "lines").alias("lines"), F.explode("speakers").alias("speaker"))
 
     messages = F.transform("lines", lambda x: F.struct(
         _header(x["role"], F.col("speaker")).alias("header"), F.concat(x["said"], F.lit(END)).alias("body"),

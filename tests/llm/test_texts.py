@@ -61,6 +61,23 @@ def test_each_participant_is_the_assistant_once(spark):
     assert [bob.text[s.start:s.end] for s in bob.trained] == ["Hello<|im_end|>"]
 
 
+def test_every_part_has_the_instruction_and_all_participants(spark):
+    # Invented dialogue.
+    rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 5, "ann", "Still there?"), (1, 6, "system", "Be brief."),
+            (1, 9, "bob", "Yes"), (1, None, "ann", "?"), (None, 1, "cat", "Lost")]
+    out = rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), turns_per_part=4)
+    found = {(r.conv_id, r.part, r.speaker): r for r in out.collect()}
+    assert set(found) == {(1, p, s) for p in (0, 1, 2, None) for s in ("ann", "bob")} | {(None, 0, "cat")}
+    kind, brief = (f"<|im_start|>system\nBe {x}.<|im_end|>\n" for x in ("kind", "brief"))
+    assert "brief" not in found[1, 0, "ann"].text
+    bob = found[1, 1, "bob"]
+    assert bob.text == kind + "<|im_start|>user name=ann\nStill there?<|im_end|>\n" + brief and bob.trained == [] and bob.turns == 3
+    last = found[1, 2, "bob"]
+    assert last.text == kind + brief + "<|im_start|>assistant\nYes<|im_end|>\n"
+    assert [last.text[s.start:s.end] for s in last.trained] == ["Yes<|im_end|>"]
+    assert found[1, None, "bob"].text == kind + brief + "<|im_start|>user name=ann\n?<|im_end|>\n"
+
+
 def test_licences_are_told_apart(spark):
     wrapped = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files " \
               "(the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, " \
