@@ -89,6 +89,25 @@ def test_licences_are_told_apart(spark):
     assert found == {(1, "MIT", 7), (2, "GPL-2.0", 0), (6, "MIT", 302), (7, "CC-BY-NC-4.0", 0)}
 
 
+def test_licences_are_found_within_other_text(spark):
+    apache = "# Copyright 2020 The Authors\n#\n# Licensed under the Apache License, Version 2.0 (the \"License\");\n" \
+             "# you may not use this file except in compliance with the License.\n# You may obtain a copy of the License at\n#\n" \
+             "#     http://www.apache.org/licenses/LICENSE-2.0\n#\n# Unless required by applicable law or agreed to in writing, software"
+    gpl = "Frob, a small tool.\nCopyright (C) 2020 Its Authors\nThis program is free software: you can redistribute it and/or modify\n" \
+          "it under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n" \
+          "(at your option) any later version.\nThis program is distributed in the hope that it will be useful,"
+    bsd = "Copyright (c) 2020, Its Authors. All rights reserved.\nRedistribution and use in source and binary forms, with or without\n" \
+          "modification, are permitted provided that the following conditions are met:\n1. Redistributions of source code must retain the notice"
+    rows = [(1, "This library is small and fast. Released under the MIT License. Patches are welcome."), (2, apache), (3, apache.replace("#", "")),
+            (4, gpl), (5, bsd), (6, "Code is licensed under the MIT License. Texts are licensed under CC BY-SA 4.0. Enjoy."),
+            (7, "The tool, version 2, is licensed under the GNU General Public License, version 9.")]
+    found = scan_licenses(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [
+        (1, "MIT"), (2, "Apache-2.0"), (3, "Apache-2.0"), (4, "GPL-3.0"), (5, "BSD-3-Clause"), (6, "CC-BY-SA-4.0"), (6, "MIT")]
+    first = next(r for r in found if r.doc_id == 1)
+    assert rows[0][1][first.start:first.start + first.length] == "Released under the MIT License." and first.differences == []
+
+
 def test_bins_are_as_full_as_can_be():
     rng = np.random.default_rng(5)
     lengths = rng.integers(2, 4000, 3000)
