@@ -76,7 +76,7 @@ def closest_span(words: list[str], wording: list[str]) -> tuple[int, int, list[s
 @lru_cache(maxsize=1000)
 def wordings_in(block: str) -> list[tuple[int, int, str, float, list[str]]]:
     """``(start, length, licence, size reduction, differences)`` of the wordings in a block that the exact comparison
-    confirms. Where several fit, the one that reduces the block's size most is taken.
+    confirms. Where several fit, one without differences is taken, then the one that reduces the block's size most.
     """
     plain, primed = _wordings()
     places = list(_WORDS.finditer(block))
@@ -90,12 +90,12 @@ def wordings_in(block: str) -> list[tuple[int, int, str, float, list[str]]]:
     size = _size(data, plain)
     ranked = sorted(((1 - _size(data, own) / size, name, wording) for name, wording, own in possible), reverse=True)
     found, free = [], [(0, len(words))]
-    for gain, name, wording in ranked:
+    for edits, (gain, name, wording) in [(edits, r) for edits in (False, True) for r in ranked]:
         unsearched, free = free, []
         while unsearched:
             begin, end = unsearched.pop()
             first, last, differences = closest_span(words[begin:end], wording)
-            if first < last and _agrees(differences, wording):
+            if first < last and (_agrees(differences, wording) if edits else not differences):
                 start, stop = places[begin + first].start(), _CLOSING.match(block, places[begin + last - 1].end()).end()
                 found.append((start, stop - start, name, gain, differences))
                 unsearched += [(begin, begin + first), (begin + last, end)]
@@ -126,7 +126,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``reduction`` and ``differences``.
 
     Paragraphs that hold a licence cue are compressed with zstandard, once plainly and once with each known wording
-    as raw dictionary. Wordings are tried in order of size reduction. One is found where a span of the
+    as raw dictionary. Wordings are tried in order of size reduction, exact fits first. One is found where a span of the
     paragraph agrees with it word for word, but for one word in five and never a name or version.
 
     Only ``doc_id`` and ``text`` are read, whole texts included. A null, empty or licence-free text gives no
