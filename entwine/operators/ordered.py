@@ -74,27 +74,36 @@ def none_if_nan(value: Any) -> Any:
     return value
 
 
-ROWS_PER_BUCKET = 1 << 16
+# ``monotonically_increasing_id`` counts rows in its low bits and partitions in its high ones.
+_ROW_BITS = 33
 
 
-def dense_numbers(df: DataFrame, order: list[str], start: Column, name: str,
-                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Numbers rows ``start, start + 1, ...`` without a single-partition window.
+def places_in_order(df: DataFrame, order: list[str], name: str, group: list[str] | None = None) -> DataFrame:
+    """The 0-based place of each row within its group, or within the whole table, by the ``order`` columns.
 
-    Rows are dealt into buckets by a hash of their ``order`` columns, as many as their number asks for.
-    They are numbered by ``order`` inside each bucket, and a bucket's offset is the running total of the
-    sizes before it. A row's bucket follows from the row alone, so both sides of the join agree
-    however Spark partitions them. The rows are stored first, so they are computed once.
+    Rows are range-partitioned and sorted by group and order, so one large group spreads over many tasks.
+    A row's place is its position in its partition plus the group's rows in the partitions before. Rows that
+    agree in every order column get different places. The rows are stored before and after the sort: they are
+    computed once, and later passes see the same positions.
     """
-    df = stored(df, "numbered")
-    buckets = df.count() // rows_per_bucket + 1
-    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
-    numbered = dealt.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    sizes = dealt.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return numbered.join(offsets, "_bucket") \
-        .withColumn(name, (start + F.col("_off") + F.col("_rn") - 1).cast("bigint")).drop("_bucket", "_rn", "_off")
+    group = group or []
+    ranged = stored(df, "unnumbered").repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    positions = stored(ranged.withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    part = F.shiftright("_at", _ROW_BITS)
+    spans = positions.groupBy(part.alias("_part"), *group).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.select(F.col("_part").alias("_span"), *[F.col(g).alias(f"_of_{g}") for g in group],
+                           (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    same = part == F.col("_span")
+    for g in group:
+        same &= F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    return positions.join(offsets, same).withColumn(name, F.col("_at") + F.col("_shift")) \
+        .drop("_at", "_span", "_shift", *[f"_of_{g}" for g in group])
+
+
+def dense_numbers(df: DataFrame, order: list[str], start: Column, name: str) -> DataFrame:
+    """Numbers rows ``start, start + 1, ...`` in the order of the given columns, however many rows there are."""
+    return places_in_order(df, order, name).withColumn(name, (start + F.col(name)).cast("bigint"))
 
 
 def ordered_positions(df: DataFrame, group: list[str], order: str, name: str,
