@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from entwine.llm.chat import rotate_perspectives
 from entwine.llm.decontamination import benchmark_leaks
 from entwine.llm.exact_duplicates import exact_duplicates
+from entwine.llm.filter_audit import audit_filters
 from entwine.llm.licenses import scan_licenses
 from entwine.llm.line_dedup import repeated_lines
+from entwine.llm.manifest import corpus_manifest
 from entwine.llm.near_duplicates import near_duplicates
 from entwine.llm.packing import pack_documents
 from entwine.llm.site_quality import judge_quality
+from entwine.llm.token_counts import count_tokens
 from entwine.llm.toxicity import score_toxicity
 from entwine.llm.url_rules import Rule, judge_urls
 from entwine.tables import read_table
@@ -88,3 +91,20 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(read_table(spark, folder, "documents"), labels).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "sentence", "sentence_score")
+
+
+def manifest_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus's root digest, and which documents still lead to it once half of them have lost their line breaks."""
+    lost = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    received = F.when(lost, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return corpus_manifest(read_table(spark, folder, "documents"), received).drop("path")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has, and whether that is more than 1024."""
+    return count_tokens(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes in each language, in all 120 orders."""
+    return audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
