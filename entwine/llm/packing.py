@@ -15,22 +15,27 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from entwine.llm.text_arrays import blocks, word_places
 from entwine.session import prepare, stored
 
 DOCUMENT_END = 1
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 BATCH_TOKENS = 1 << 19
 
-# Python's split() also cuts at these separators, which the tokenizer's white space leaves out.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+
+# Latin-1 letters and signs, between which the tokenizer cuts a word; words with others are left to it one by one.
+_LETTER, _SIGN = "[A-Za-zª\u00b5ºÀ-ÖØ-öø-ÿ]", "[!-&(-/:-@\\[-`{-~¡-©«-±´¶-¸»¿×÷]"
+_PLAIN_WORD = re.compile(f"(?:{_LETTER}|{_SIGN})+")
+_PLAIN_PARTS = re.compile(f"{_LETTER}+|{_SIGN}+")
+WORDS_AT_ONCE = 1000
 
 
 class WordEncoder:
-    """Token ids of whole texts, each distinct word encoded once.
+    """Token ids of whole texts, each distinct word of a block encoded once.
 
     For tokenizers that never join text across white space and drop it, so that a text's ids are
-    those of its white-space separated words. The words seen so far are forgotten beyond
-    ``KNOWN_WORDS``, which bounds memory.
+    those of its white-space separated words. Words are remembered from block to block. Beyond ``KNOWN_WORDS`` only
+    those of the latest block are, which bounds memory.
     """
 
     def __init__(self, definition: str):
@@ -38,25 +43,48 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.last_of_part = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.last_of_part[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
-
-    def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if _SEPARATORS.search(text):
-            return self._encode([text])[0]
-        words = text.split()
-        try:
-            return b"".join([self.known[w] for w in words])
-        except KeyError:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-            new = list(set(words).difference(self.known))
-            self.known.update(zip(new, self._encode(new), strict=True))
-            return b"".join([self.known[w] for w in words])
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word. Most are encoded many in one text, which is cut again where their parts end."""
+        plain = [w for w in words if _PLAIN_WORD.fullmatch(w)]
+        encoded = {}
+        for at in range(0, len(plain), WORDS_AT_ONCE):
+            some = plain[at:at + WORDS_AT_ONCE]
+            ids = self._ids([" ".join(some)])[0]
+            parts = np.cumsum([len(_PLAIN_PARTS.findall(w)) for w in some])
+            ends = np.flatnonzero(self.last_of_part[ids]) + 1
+            if len(ends) == parts[-1]:
+                ends = ends[parts - 1]
+                encoded.update((w, ids[a:b].tobytes()) for w, a, b in zip(some, [0, *ends[:-1].tolist()], ends.tolist(), strict=True))
+        others = [w for w in words if w not in encoded]
+        encoded.update(zip(others, (ids.tobytes() for ids in self._ids(others)), strict=True))
+        return encoded
+
+    def __call__(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a block of texts, and where each text's begin and the last one's end."""
+        solid, starts = word_places(data, bounds)
+        letters = data[solid]
+        offsets = np.append(np.cumsum(solid, dtype=np.int64)[starts] - 1, len(letters))
+        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.known.update(self._encode([w for w in distinct if w not in self.known]))
+        encoded = [self.known[w] for w in distinct]
+        if len(self.known) > KNOWN_WORDS:
+            self.known = dict(zip(distinct, encoded, strict=True))
+        sizes = np.array([len(e) for e in encoded], dtype=np.int64) // 4
+        index = words.indices.to_numpy()
+        length = sizes[index]
+        ends = np.append(0, np.cumsum(length))
+        first = (np.cumsum(sizes) - sizes)[index] - ends[:-1]
+        ids = np.frombuffer(b"".join(encoded), dtype="<u4")[np.repeat(first, length) + np.arange(ends[-1])]
+        return ids, ends[np.searchsorted(starts, bounds)]
 
 
 @lru_cache(maxsize=1)
@@ -73,7 +101,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, with_ids:
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
-    end = np.array([DOCUMENT_END], dtype="<u4").tobytes()
+    end = np.array([DOCUMENT_END], dtype="<u4")
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "place"] + ["ids"] * with_ids
 
     def table(rows: list[tuple]) -> pa.RecordBatch:
@@ -85,18 +113,20 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, with_ids:
         seen = np.zeros(capacity + 1, dtype=np.int64)
         rows, tokens = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids = encode(text.as_py() or "") + end
-                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                    own = ids[start:start + 4 * capacity]
-                    length = len(own) // 4
-                    rows.append((doc_id.as_py(), piece, start // 4, length, zlib.crc32(own), part, int(seen[length]))
-                                + (np.frombuffer(own, dtype="<u4").astype(np.int32),) * with_ids)
-                    seen[length] += 1
-                    tokens += length
-                    if tokens >= BATCH_TOKENS:
-                        yield table(rows)
-                        rows, tokens = [], 0
+            doc_ids = batch.column(0).to_pylist()
+            for first, last, data, bounds in blocks(batch.column(1)):
+                every, begins = encode(data, bounds)
+                for doc_id, begin, finish in zip(doc_ids[first:last], begins[:-1], begins[1:], strict=True):
+                    ids = np.append(every[begin:finish], end)
+                    for piece, start in enumerate(range(0, len(ids), capacity)):
+                        own = ids[start:start + capacity]
+                        length = len(own)
+                        rows.append((doc_id, piece, start, length, zlib.crc32(own), part, int(seen[length])) + (own.view(np.int32),) * with_ids)
+                        seen[length] += 1
+                        tokens += length
+                        if tokens >= BATCH_TOKENS:
+                            yield table(rows)
+                            rows, tokens = [], 0
         yield table(rows)
 
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()] + [pa.list_(pa.int32())] * with_ids

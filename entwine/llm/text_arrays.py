@@ -86,7 +86,7 @@ _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 def _position_factors(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the multiplier and of its inverse modulo 2**64, kept between blocks."""
     if len(_powers[0]) < n:
-        size = 1 << max(n - 1, BLOCK_BYTES).bit_length()
+        size = 1 << (max(n, BLOCK_BYTES) - 1).bit_length()
         for i, factor in enumerate((_MULTIPLIER, pow(_MULTIPLIER, -1, 1 << 64))):
             steps = np.full(size, factor, dtype=np.uint64)
             steps[0] = 1
@@ -94,6 +94,16 @@ def _position_factors(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
+def word_places(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes of a block are no ASCII white space, and where its words begin; none crosses into the next text."""
+    solid = ~np.isin(np.arange(256), list(_WHITE))[data]
+    begins = solid.copy()
+    begins[1:] &= ~solid[:-1]
+    heads = bounds[:-1][bounds[:-1] < bounds[1:]]
+    begins[heads] = solid[heads]
+    return solid, np.flatnonzero(begins)
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray, split_punctuation: bool = False) \
         -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(hashes, starts, word_bounds)`` of the words of a block.
