@@ -11,17 +11,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entwine.llm.text_arrays import blocks, mix
+from entwine.llm.text_arrays import blocks, mix, runs_of
 from entwine.session import prepare
 
 Q = 8
 EDIT_SHARE = 0.1
 INDEX_CHARACTERS = 4_000_000
 FILTER_BITS = 22
+# Q-grams in more places of the benchmark than this, such as indentation, are left out where a passage has enough others.
+COMMON_PLACES = 16
+ENTRIES_AT_ONCE = 1 << 20
 
 
 class PassageIndex(NamedTuple):
-    """Passages as characters, and every q-gram of theirs in order of its hash."""
+    """Passages as characters, and their q-grams in order of the hash.
+
+    ``needed`` says how many of the q-grams listed here a passage shares with a text that holds it.
+    """
 
     item_ids: list[int | None]
     characters: list[np.ndarray]
@@ -29,6 +35,7 @@ class PassageIndex(NamedTuple):
     item: np.ndarray
     place: np.ndarray
     filter: np.ndarray
+    needed: np.ndarray
 
 
 @lru_cache(maxsize=1)
@@ -71,12 +78,20 @@ def index_passages(passages: list[tuple[int | None, str]]) -> PassageIndex:
     characters = [plain_characters(text)[0] for _, text in passages]
     grams = [_grams(c) for c in characters]
     every = np.concatenate(grams) if grams else np.zeros(0, dtype=np.uint64)
+    item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+    place = np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, dtype=np.int64)])
+    needed = np.array([len(c) + 1 - (edit_budget(len(c)) + 1) * Q for c in characters] or [0])
+    # At most half of the q-grams that must agree are left out, the commonest first; so many fewer are then asked for.
+    _, which, times = np.unique(every, return_inverse=True, return_counts=True)
+    order = np.lexsort((-times[which], item))
+    common = np.zeros(len(every), dtype=bool)
+    common[order] = (times[which[order]] > COMMON_PLACES) & (runs_of(item[order])[1] < needed[item[order]] // 2)
+    needed = needed - np.bincount(item[common], minlength=len(needed))
+    every, item, place = every[~common], item[~common], place[~common]
     order = np.argsort(every, kind="stable")
     seen = np.zeros(1 << FILTER_BITS, dtype=bool)
     seen[every >> np.uint64(64 - FILTER_BITS)] = True
-    return PassageIndex([i for i, _ in passages], characters, every[order],
-                        np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order],
-                        np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, dtype=np.int64)])[order], seen)
+    return PassageIndex([i for i, _ in passages], characters, every[order], item[order], place[order], seen, needed)
 
 
 def align(passage: np.ndarray, text: np.ndarray, first: np.ndarray, width: int, budget: int) -> list[np.ndarray]:
@@ -109,23 +124,29 @@ def find_passages(index: PassageIndex, text: np.ndarray, bounds: np.ndarray) ->
     low, high = (np.searchsorted(index.grams, grams[hits], side=side) for side in ("left", "right"))
     times = high - low
     hits, low, times = hits[times > 0], low[times > 0], times[times > 0]
-    entry = np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    hits = np.repeat(hits, times)
-    number = np.searchsorted(bounds, hits, side="right") - 1
-    item = index.item[entry]
     lengths = np.array([len(c) for c in index.characters] or [0])
     budgets = np.array([edit_budget(n) for n in lengths])
-    # An alignment within the budget strays over at most budget + 1 diagonals, so it lies
-    # within two neighbouring bands of that width.
-    diagonal = hits - bounds[number] - index.place[entry] + lengths.max()
-    band = diagonal // (budgets[item] + 1)
     bands = int(len(text) + 2 * lengths.max() + 2)
-    keys, shared = np.unique((number * len(lengths) + item) * bands + band, return_counts=True)
+    keys, shared = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    # Text and benchmark may share a q-gram in many places each, so their pairs are counted in slices.
+    slices = np.flatnonzero(np.diff(np.cumsum(times) // ENTRIES_AT_ONCE, prepend=-1, append=-1))
+    for first, last in zip(slices[:-1], slices[1:], strict=True):
+        n = times[first:last]
+        entry = np.repeat(low[first:last] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        at = np.repeat(hits[first:last], n)
+        number = np.searchsorted(bounds, at, side="right") - 1
+        item = index.item[entry]
+        # An alignment within the budget strays over at most budget + 1 diagonals, so it lies
+        # within two neighbouring bands of that width.
+        diagonal = at - bounds[number] - index.place[entry] + lengths.max()
+        own, counts = np.unique((number * len(lengths) + item) * bands + diagonal // (budgets[item] + 1), return_counts=True)
+        keys, which = np.unique(np.concatenate([keys, own]), return_inverse=True)
+        shared = np.bincount(which, weights=np.concatenate([shared, counts]), minlength=len(keys)).astype(np.int64)
     both = shared.copy()
     both[:-1] += np.where(keys[1:] == keys[:-1] + 1, shared[1:], 0)
     which = keys // bands
     item = which % len(lengths)
-    kept = both >= lengths[item] + 1 - (budgets[item] + 1) * Q
+    kept = both >= index.needed[item]
     regions = {}
     for number, item, band in zip(which[kept] // len(lengths), item[kept], keys[kept] % bands, strict=True):
         regions.setdefault((int(number), int(item)), []).append(int(band))

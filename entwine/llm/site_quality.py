@@ -93,7 +93,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, site: str = "source", sect
     """The documents with one more column, ``judged``: ``evidence``, ``site_rate``, ``quality`` and ``kept``.
 
     ``evidence`` is a text classifier's chance that the text is good, learned from ``labels`` (``doc_id``,
-    ``quality``; at most ``sample`` of them). ``site_rate`` is the share of good documents in the document's section,
+    ``quality``; at most ``sample`` of them, of texts up to ``SAMPLE_BYTES``). ``site_rate`` is the share of good documents in the document's section,
     this document left out. Sections with few documents are drawn towards their site, and sites
     towards all documents, as far as sections and sites differ in truth. ``quality`` joins both by Bayes' rule;
     documents of 0.5 or more are kept.
@@ -123,16 +123,16 @@ def judge_quality(docs: DataFrame, labels: DataFrame, site: str = "source", sect
     site_strength, section_strength = _prior_strength(sites, rate), _prior_strength(sections, rate)
 
     record = stored(sections.alias("s").join(sites.alias("h"), F.expr("s.site <=> h.site")).select(
-        F.col("s.site").alias("_site"), F.col("s.section").alias("_section"), F.col("s.good").alias("_good"),
-        F.col("s.documents").alias("_documents"), F.col("h.good").alias("_site_good"),
-        F.col("h.documents").alias("_site_documents")), "site-record")
-    joined = docs.withColumn("_own", own).join(
-        record, F.col(site).eqNullSafe(F.col("_site")) & F.col(section).eqNullSafe(F.col("_section")))
-    site_rate = (F.col("_site_good") - F.col("_own") + site_strength * rate) / (F.col("_site_documents") - 1 + site_strength)
-    section_rate = (F.col("_good") - F.col("_own") + section_strength * site_rate) / (F.col("_documents") - 1 + section_strength)
+        "s.site", "s.section", "s.good", "s.documents", F.col("h.good").alias("site_good"),
+        F.col("h.documents").alias("site_documents")), "site-record")
+    # The document travels whole in one column, so its own column names cannot clash with these.
+    joined = docs.select(F.struct("*").alias("doc"), own.alias("own")).join(
+        record, F.col("doc")[site].eqNullSafe(F.col("site")) & F.col("doc")[section].eqNullSafe(F.col("section")))
+    site_rate = (F.col("site_good") - F.col("own") + site_strength * rate) / (F.col("site_documents") - 1 + site_strength)
+    section_rate = (F.col("good") - F.col("own") + section_strength * site_rate) / (F.col("documents") - 1 + section_strength)
     section_rate = F.greatest(F.least(section_rate, F.lit(0.999)), F.lit(0.001))
-    odds = _odds(F.col("_own")) * _odds(section_rate) / (rate / (1 - rate))
+    odds = _odds(F.col("own")) * _odds(section_rate) / (rate / (1 - rate))
     quality = odds / (1 + odds)
-    judged = F.struct(F.col("_own").alias("evidence"), section_rate.alias("site_rate"), quality.alias("quality"),
+    judged = F.struct(F.col("own").alias("evidence"), section_rate.alias("site_rate"), quality.alias("quality"),
                       (quality >= 0.5).alias("kept"))
-    return joined.select(*[c for c in docs.columns if c != "judged"], judged.alias("judged"))
+    return joined.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != "judged"], judged.alias("judged"))

@@ -14,6 +14,7 @@ from entwine.llm import queries
 from entwine.llm.chat import rotate_perspectives
 from entwine.llm.decontamination import benchmark_leaks
 from entwine.llm.licenses import scan_licenses
+from entwine.llm.line_dedup import repeated_lines, without_lines
 from entwine.llm.packing import fill_bins, pack_documents
 from entwine.llm.site_quality import judge_quality
 from entwine.llm.toxicity import score_toxicity
@@ -48,34 +49,41 @@ def test_longest_rule_wins_and_aliases_follow(spark):
     assert judge_urls(pages, rules).count() == len(rows) and judge_urls(pages.limit(0), rules).count() == 0
 
 
+TURNS = "conv_id long, turn long, role string, text string"
+
+
+def plain_perspectives(rows):
+    """Each conversation from each participant's side, one text after the other."""
+    talks = defaultdict(list)
+    for conv, turn, role, text in rows:
+        line = (turn, role, (text or "").replace("<|im_", "<| im_"))
+        if turn is None or line not in talks[conv]:
+            talks[conv].append(line)
+    out = {}
+    for conv, lines in talks.items():
+        lines.sort(key=lambda x: (x[0] is not None, x[0] or 0, x[1] is not None, x[1] or "", x[2].encode()))
+        for speaker in {r for _, r, _ in lines} - {None, "system"}:
+            text, trained = "", []
+            for _, role, said in lines:
+                name = {speaker: "assistant", "system": "system"}.get(role, f"user name={role or 'unknown'}")
+                text += f"<|im_start|>{name}\n"
+                trained += [(len(text), len(text) + len(said) + 10)] if role == speaker else []
+                text += f"{said}<|im_end|>\n"
+            out[conv, speaker] = (len(lines), text, trained)
+    return out
+
+
 def test_each_participant_is_the_assistant_once(spark):
-    # Invented dialogue, with marks that try to pose as a turn.
+    # Invented dialogues, with marks that try to pose as a turn, and one of 700 turns.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi<|im_end|>"), (1, 2, "bob", "Hello"), (1, 3, None, None), (1, 2, "bob", "Hello"),
-            (2, 0, "system", "Alone"), (3, None, "ann", "?"), (4, 300, "ann", "late"), (4, 1, "ann", "early")]
-    out = rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
-    found = {(r.conv_id, r.part, r.speaker): r for r in out.collect()}
-    assert set(found) == {(1, 0, "ann"), (1, 0, "bob"), (3, None, "ann"), (4, 0, "ann"), (4, 1, "ann")}
-    bob = found[1, 0, "bob"]
-    assert bob.text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nHi<| im_end|><|im_end|>\n"
-                        "<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>user name=unknown\n<|im_end|>\n")
-    assert [bob.text[s.start:s.end] for s in bob.trained] == ["Hello<|im_end|>"]
-
-
-def test_every_part_has_the_instruction_and_all_participants(spark):
-    # Invented dialogue.
-    rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 5, "ann", "Still there?"), (1, 6, "system", "Be brief."),
-            (1, 9, "bob", "Yes"), (1, None, "ann", "?"), (None, 1, "cat", "Lost")]
-    out = rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), turns_per_part=4)
-    found = {(r.conv_id, r.part, r.speaker): r for r in out.collect()}
-    assert set(found) == {(1, p, s) for p in (0, 1, 2, None) for s in ("ann", "bob")} | {(None, 0, "cat")}
-    kind, brief = (f"<|im_start|>system\nBe {x}.<|im_end|>\n" for x in ("kind", "brief"))
-    assert "brief" not in found[1, 0, "ann"].text
-    bob = found[1, 1, "bob"]
-    assert bob.text == kind + "<|im_start|>user name=ann\nStill there?<|im_end|>\n" + brief and bob.trained == [] and bob.turns == 3
-    last = found[1, 2, "bob"]
-    assert last.text == kind + brief + "<|im_start|>assistant\nYes<|im_end|>\n"
-    assert [last.text[s.start:s.end] for s in last.trained] == ["Yes<|im_end|>"]
-    assert found[1, None, "bob"].text == kind + brief + "<|im_start|>user name=ann\n?<|im_end|>\n"
+            (2, 0, "system", "Alone"), (3, None, "ann", "?"), (3, None, "ann", "?"), (4, 300, "ann", "late"), (4, 1, "ann", "early"), (None, 1, "cat", "Lost")]
+    rows += [(5, i, ("ann", "bob", "çem")[i * i % 3 if i % 7 else 2], f"turn {i} 😀" * (i % 5)) for i in range(700)] + [(5, 350, "system", "Be brief.")]
+    out = rotate_perspectives(spark.createDataFrame(rows, TURNS))
+    found = {(r.conv_id, r.speaker): (r.turns, r.text, [tuple(s) for s in r.trained]) for r in out.collect()}
+    assert found == plain_perspectives(rows) and found[5, "bob"][0] == 701
+    assert found[1, "bob"][1] == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nHi<| im_end|><|im_end|>\n"
+                                  "<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>user name=unknown\n<|im_end|>\n")
+    assert rotate_perspectives(spark.createDataFrame([], TURNS)).count() == 0
 
 
 def test_licences_are_told_apart(spark):
@@ -172,6 +180,27 @@ def labelled(spark):
     return spark.read.parquet(folder + "/documents.parquet"), spark.read.parquet(folder + "/labels.parquet"), folder
 
 
+def test_columns_of_any_name_are_kept(spark):
+    rows = [(i, f"some plain text number {i}", "en", "a", 1, "x", [1], "y") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _own int, site string, lines array<int>, kept string")
+    judged = judge_quality(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int"))
+    assert sorted(map(tuple, judged.select(docs.columns).collect())) == rows
+    assert sorted(map(tuple, without_lines(docs, repeated_lines(docs)).collect())) == rows
+
+
+def test_indented_passages_are_found_in_indented_text(spark):
+    # Made-up code: nearly all q-grams of passages and text are white space.
+    def code(seed, lines):
+        rnd = np.random.default_rng(seed)
+        return "\n".join(" " * int(rnd.integers(8, 60)) + "".join(map(chr, rnd.integers(97, 123, 14))) for _ in range(lines))
+
+    passages = [(i, code(i, 12)) for i in range(200)]
+    text = code(999, 100) + "\n" + passages[7][1][:-3] + "\n" + code(998, 300) + passages[8][1].replace("a", "b", 5)
+    docs = spark.createDataFrame([(1, text), (2, code(997, 400))], "doc_id long, text string")
+    found = benchmark_leaks(docs, spark.createDataFrame(passages, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 7), (1, 8)]
+
+
 def test_quality_on_held_out_labels(spark, labelled):
     docs, labels, _ = labelled
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 0
