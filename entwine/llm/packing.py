@@ -19,7 +19,9 @@ from entwine.llm.text_arrays import blocks, word_places
 from entwine.session import prepare, stored
 
 DOCUMENT_END = 1
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 300_000
+# The larger a block, the more often its words repeat.
+BLOCK_BYTES = 1 << 22
 BATCH_TOKENS = 1 << 19
 
 
@@ -114,7 +116,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, with_ids:
         rows, tokens = [], 0
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
-            for first, last, data, bounds in blocks(batch.column(1)):
+            for first, last, data, bounds in blocks(batch.column(1), BLOCK_BYTES):
                 every, begins = encode(data, bounds)
                 for doc_id, begin, finish in zip(doc_ids[first:last], begins[:-1], begins[1:], strict=True):
                     ids = np.append(every[begin:finish], end)

@@ -17,6 +17,8 @@ from entwine.session import prepare
 LETTER, NUMBER, SPACE, OTHER = range(4)
 CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
 _NO_RANK = np.int32(2 ** 31 - 1)
+# The larger a block, the more often its words repeat.
+BLOCK_BYTES = 1 << 21
 
 
 class Vocabulary(NamedTuple):
@@ -226,7 +228,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> Dat
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Vocabulary(*vocabulary.value)
         for batch in batches:
-            tokens = [token_lengths(data, bounds, own) for _, _, data, bounds in blocks(batch.column(2))]
+            tokens = [token_lengths(data, bounds, own) for _, _, data, bounds in blocks(batch.column(2), BLOCK_BYTES)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.concatenate(tokens or [[]]), type=pa.int64())],
                                              names=["doc_id", "n_bytes", "n_tokens"])
 
