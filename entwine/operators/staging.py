@@ -100,12 +100,17 @@ def promote_outcomes(staging: DataFrame, store: DataFrame) -> DataFrame:
 
 def drain_outcomes(staging: DataFrame, store: DataFrame,
                    chunk_width: int = U.DEFAULT_CHUNK_WIDTH) -> DataFrame:
-    """Outcome of every pending incremental row, applied in numeric staging_id order.
+    """Outcome of every pending incremental row, applied in numeric staging_id order; see :func:`apply_rows`."""
+    return apply_rows(pending_incremental(staging), store, chunk_width)
+
+
+def apply_rows(rows: DataFrame, store: DataFrame, chunk_width: int = U.DEFAULT_CHUNK_WIDTH, against_merged: bool = False) -> DataFrame:
+    """Outcome of every staged row, applied in numeric staging_id order.
 
     Returns staging_id, batch_id, the envelope, outcome, error, changed_paths (sorted, empty unless
     updated), and the fold's per-chunk end documents for building the new entity table.
     """
-    pending = materialize(validate_bulk(pending_incremental(staging)))
+    pending = materialize(validate_bulk(rows))
     rejected = pending.where(F.col("error").isNotNull()).select(
         "staging_id", "batch_id", *ENVELOPE, F.lit(U.REJECTED).alias("outcome"), "error",
         F.array().cast("array<string>").alias("changed_paths"),
@@ -113,7 +118,7 @@ def drain_outcomes(staging: DataFrame, store: DataFrame,
     valid = pending.where(F.col("error").isNull()).select(
         F.col("staging_id").alias("order_key"), *U.IDENTITY, "source", "source_ref", "context",
         F.col("batch_id").alias("tag"))
-    folded = U.fold_in_order(valid, store, chunk_width)
+    folded = U.fold_in_order(valid, store, chunk_width, against_merged)
     accepted = folded.select(
         F.col("order_key").alias("staging_id"), F.col("tag").alias("batch_id"), *ENVELOPE, "outcome",
         F.lit(None).cast("string").alias("error"),

@@ -19,6 +19,8 @@ Only step 2 looks at a whole identity, and it sees one short patch per chunk, no
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,7 +89,7 @@ def _chunk_starts(key: tuple, rows: list[dict]):
         exists = True
 
 
-def _fold_chunk(key: tuple, rows: list[dict]):
+def _fold_chunk(key: tuple, rows: list[dict], against_merged: bool = False):
     # The chunk's starting document sorts first (kind 0), then its rows in order.
     state, exists = D.MISSING, False
     body = []
@@ -102,9 +104,10 @@ def _fold_chunk(key: tuple, rows: list[dict]):
         if not exists:
             outcome, paths, state, exists = CREATED, [], incoming, True
         else:
-            paths = [D.escaped(p) for p in D.changed_paths(state, incoming)]
+            merged = D.merge(state, incoming)
+            paths = [D.escaped(p) for p in D.changed_paths(state, merged if against_merged else incoming)]
             if paths:
-                outcome, state = UPDATED, D.merge(state, incoming)
+                outcome, state = UPDATED, merged
             else:
                 outcome = UNCHANGED
         last = i == len(body) - 1
@@ -116,9 +119,12 @@ def _fold_chunk(key: tuple, rows: list[dict]):
 
 
 def fold_in_order(rows: DataFrame, store: DataFrame,
-                  chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                  chunk_width: int = DEFAULT_CHUNK_WIDTH, against_merged: bool = False) -> DataFrame:
     """Outcome of every row applied in ``order_key`` order against the stored documents.
 
+    A row changes what it holds otherwise than the stored document, keys that it lacks included. With ``against_merged``
+    only what the merge changes counts, so a partial row whose values are stored already is unchanged.
+
     ``rows``: order_key (unique bigint), subtype, canonical_name, source, source_ref and context
     (JSON text of an object or array), and optionally ``tag``, a string passed through unchanged.
     ``store``: subtype, canonical_name, context.
@@ -162,8 +168,8 @@ def fold_in_order(rows: DataFrame, store: DataFrame,
                                              F.lit(None).cast("string").alias("tag"),
                                              F.col("start_context").alias("context"),
                                              F.lit(0).alias("kind"), "start_exists")))
-    return scan_sorted_groups(fold_input, IDENTITY + ["chunk"], ["kind", "order_key"], _fold_chunk,
-                              _OUTCOME_SCHEMA)
+    return scan_sorted_groups(fold_input, IDENTITY + ["chunk"], ["kind", "order_key"],
+                              partial(_fold_chunk, against_merged=against_merged), _OUTCOME_SCHEMA)
 
 
 def touched_finals(outcomes: DataFrame, order_key: str = "order_key") -> DataFrame:

@@ -6,8 +6,8 @@ entity table lives in identity-hash buckets, and the staging and dead-letter tab
 as ``VersionedPartitions``: a run rewrites only the buckets and batches it touches, under its
 epoch (the time of its start event) and appends events to ``run_ledger/``: one when it
 starts and one when it finishes, the finish written last. A run's output counts only once its
-``succeeded`` event is in the ledger, so a run that fails half-way leaves nothing visible and a
-rerun starts from the same state. This assumes one writer per warehouse.
+``succeeded`` event is in the ledger, so a run that fails half-way changes no entity and a
+rerun starts from the same state. Only the batch that a sync has staged stays, pending. This assumes one writer per warehouse.
 """
 
 from __future__ import annotations
@@ -29,6 +29,19 @@ STAGING_COLUMNS = ["staging_id", "subtype", "source", "source_ref", "canonical_n
 ENTITY_COLUMNS = ["object_id", "subtype", "source", "source_ref", "canonical_name", "context",
                   "created_at", "updated_at"]
 SEED_EPOCH = -1
+STAGING = "stage_rows"
+# What a loader table looks like where no seed has it yet.
+EMPTY_TABLES = {
+    "stage_rows": "staging_id bigint, subtype string, source string, source_ref string, canonical_name string, context string, "
+                  "batch_id string, partition_key string, mode string, ingested_at timestamp, promoted_at timestamp, last_error string",
+    "entity_store": "object_id bigint, subtype string, source string, source_ref string, canonical_name string, context string, "
+                    "created_at timestamp, updated_at timestamp",
+    "change_log": "log_id bigint, change_type string, subject_id bigint, metadata string, created_at timestamp",
+    "dead_letter": "rejection_id bigint, pipeline_name string, batch_id string, partition_key string, source_ref string, "
+                   "source_payload string, reason_code string, reason string, rejected_at timestamp, reprocessed_at timestamp",
+    "run_ledger": "run_id string, pipeline_name string, mode string, batch_id string, started_at timestamp, finished_at timestamp, "
+                  "watermark_used string, watermark_set string, status string, error string, rows_inserted int, rows_rejected int",
+}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -38,16 +51,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, seed: str, buckets: int = 64):
+    """Loader tables under ``root``. They start as those of the folder ``seed``, or empty.
+
+    Each kind of entity is staged in a table of its own, ``staging``; the other tables are shared.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None, buckets: int = 64, staging: str = STAGING):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
+        self.buckets = buckets
+        self.staging_name = staging
         self.entities = identity_buckets(spark, f"{self.root}/entity_buckets", buckets)
-        self.staging = VersionedPartitions(spark, f"{self.root}/staging", "batch_id",
+        self.staging = VersionedPartitions(spark, f"{self.root}/staging/{staging}", "batch_id",
                                            id_column="staging_id")
         self.letters = VersionedPartitions(spark, f"{self.root}/dead_letters", "batch_id",
                                            id_column="rejection_id")
 
+    def staged_in(self, staging: str) -> Warehouse:
+        """The same warehouse, seen by the runs that stage in another table."""
+        return self if staging == self.staging_name else Warehouse(self.spark, self.root, self.seed, self.buckets, staging)
+
+    def _seed_table(self, name: str) -> DataFrame:
+        if self.seed is not None and name in EMPTY_TABLES:
+            return read_table(self.spark, self.seed, name)
+        return self.spark.createDataFrame([], EMPTY_TABLES.get(name, EMPTY_TABLES[STAGING]))
+
     # ---- ledger ------------------------------------------------------------------------------
 
     def _events(self) -> DataFrame | None:
@@ -56,7 +85,7 @@ class Warehouse:
 
     def ledger(self) -> DataFrame:
         """The run ledger: seed rows, replaced by each run's latest event."""
-        seed = read_table(self.spark, self.seed, "run_ledger").select(*LEDGER_COLUMNS)
+        seed = self._seed_table("run_ledger").select(*LEDGER_COLUMNS)
         events = self._events()
         if events is None:
             return seed
@@ -79,18 +108,18 @@ class Warehouse:
         return [SEED_EPOCH] + sorted(r.epoch for r in starts.join(ok, "run_id").collect())
 
     def _schema(self, name: str, columns: list[str]):
-        return read_table(self.spark, self.seed, name).select(*columns).schema
+        return self._seed_table(name).select(*columns).schema
 
     def _seeded(self) -> None:
         """Bucket the seed's entities and partition its staging rows once (epoch -1)."""
         if not self.entities.written(SEED_EPOCH):
-            seed = read_table(self.spark, self.seed, "entity_store").select(*ENTITY_COLUMNS)
+            seed = self._seed_table("entity_store").select(*ENTITY_COLUMNS)
             self.entities.write_tracked(seed, SEED_EPOCH, [], seed.schema)
         if not self.staging.written(SEED_EPOCH):
-            seed = read_table(self.spark, self.seed, "stage_rows").select(*STAGING_COLUMNS)
+            seed = self._seed_table(self.staging_name).select(*STAGING_COLUMNS)
             self.staging.write_tracked(seed, SEED_EPOCH, [], seed.schema)
         if not self.letters.written(SEED_EPOCH):
-            seed = read_table(self.spark, self.seed, "dead_letter").select(*LETTER_COLUMNS)
+            seed = self._seed_table("dead_letter").select(*LETTER_COLUMNS)
             self.letters.write_tracked(seed, SEED_EPOCH, [], seed.schema)
 
     def entity_table(self, buckets: list[int] | None = None) -> DataFrame:
@@ -113,22 +142,37 @@ class Warehouse:
                                            self.committed_epochs(),
                                            self._schema("entity_store", ENTITY_COLUMNS))
 
+    def _staging_epochs(self) -> list[int]:
+        """Staging epochs that count: the seed, pending batches as soon as they are staged, and what succeeded runs wrote."""
+        path = f"{self.root}/staging_epochs/{self.staging_name}"
+        if not _exists(self.spark, path):
+            return [SEED_EPOCH]
+        written = self.spark.read.parquet(path)
+        succeeded = self._events().where(F.col("status") == SUCCEEDED).select("run_id").distinct()
+        counted = written.where("pending").unionByName(written.where("not pending").join(succeeded, "run_id", "left_semi"))
+        return [SEED_EPOCH] + sorted(r.epoch for r in counted.select("epoch").collect())
+
     def staging_table(self, batches: list[str] | None = None) -> DataFrame:
         """The current staging table, or only the given batches of it."""
         self._seeded()
-        return self.staging.read(self.committed_epochs(), self._schema("stage_rows", STAGING_COLUMNS),
-                                 batches)
+        return self.staging.read(self._staging_epochs(), self._schema(STAGING, STAGING_COLUMNS), batches)
 
     def next_staging_id(self) -> int:
         self._seeded()
-        top = self.staging.max_id(self.committed_epochs())
+        top = self.staging.max_id(self._staging_epochs())
         return 0 if top is None else top + 1
 
-    def write_staging(self, run_id: str, rows: DataFrame, removed: list[str] | None = None) -> DataFrame:
-        """Write whole batches as this run's version of them; ``removed`` batches vanish."""
-        return self.staging.write_tracked(rows.select(*STAGING_COLUMNS), self.run_epoch(run_id),
-                                          self.committed_epochs(),
-                                          self._schema("stage_rows", STAGING_COLUMNS), removed)
+    def write_staging(self, run_id: str, rows: DataFrame, removed: list[str] | None = None, pending: bool = False) -> DataFrame:
+        """Write whole batches as this run's version of them; ``removed`` batches vanish.
+
+        A ``pending`` batch counts from now on, whatever becomes of the run; other versions count once the run succeeds.
+        """
+        epoch = time.time_ns()
+        written = self.staging.write_tracked(rows.select(*STAGING_COLUMNS), epoch, self._staging_epochs(),
+                                             self._schema(STAGING, STAGING_COLUMNS), removed)
+        self.spark.createDataFrame([(run_id, epoch, pending)], "run_id string, epoch bigint, pending boolean").coalesce(1) \
+            .write.mode("append").parquet(f"{self.root}/staging_epochs/{self.staging_name}")
+        return written
 
     def dead_letter_table(self, batches: list[str] | None = None) -> DataFrame:
         """The current dead letters, or only those of the given batches."""
@@ -170,13 +214,13 @@ class Warehouse:
         """The current version of a loader table, following the ledger."""
         if name == "entity_store":
             return self.entity_table()
-        if name == "stage_rows":
+        if name == self.staging_name:
             return self.staging_table()
         if name == "dead_letter":
             return self.dead_letter_table()
         runs = self.succeeded_runs()
         if name in APPENDED_TABLES:
-            base = read_table(self.spark, self.seed, name)
+            base = self._seed_table(name)
             for run_id in runs:
                 path = f"{self.run_dir(run_id)}/{name}"
                 if _exists(self.spark, path):
@@ -184,7 +228,11 @@ class Warehouse:
             return base
         if name == "run_ledger":
             return self.ledger()
-        return read_table(self.spark, self.seed, name)
+        return self._seed_table(name)
+
+    def run_table(self, run_id: str, name: str) -> DataFrame:
+        """What a run wrote under ``name``."""
+        return self.spark.read.parquet(f"{self.run_dir(run_id)}/{name}")
 
     def write(self, run_id: str, name: str, df: DataFrame) -> DataFrame:
         """Write a run's version of a table and read it back (which also cuts the lineage).

@@ -14,7 +14,7 @@ from entwine.functions.values import number_from_text, seconds_between
 from entwine.operators import ledger as LG
 from entwine.operators import upsert as U
 from entwine.session import prepare
-from entwine.tables import Tables
+from entwine.tables import Tables, read_table
 
 WINDOW_SECONDS = 300
 
@@ -496,3 +496,44 @@ SELECT 'c_nationkey', count(*), count(*) FILTER (WHERE c_nationkey IS NULL), 0,
 UNION ALL
 SELECT 'updated_at', count(*), count(*) FILTER (WHERE updated_at IS NULL), 0, 0, 0, 0, 0 FROM src
 """
+
+
+DRAFT_CONTEXT_SCHEMA = """
+WITH found AS (
+    SELECT e.subtype, d.key AS dimension, f.key AS field, f.value, schema_of_variant(f.value) AS kind
+    FROM {entities} e, LATERAL variant_explode(try_parse_json(e.context)) d, LATERAL variant_explode(d.value) f
+    WHERE d.key IS NOT NULL AND f.key IS NOT NULL
+), judged AS (
+    SELECT subtype, dimension, field, CASE
+        WHEN kind = 'VOID' THEN NULL
+        WHEN kind = 'BIGINT' THEN 'integer'
+        WHEN kind = 'DOUBLE' OR kind LIKE 'DECIMAL%' THEN
+            if(coalesce(try_variant_get(value, '$', 'decimal(38,18)') % 1 = 0, variant_get(value, '$', 'double') % 1 = 0), 'integer', 'number')
+        WHEN kind = 'STRING' THEN
+            if(value::string RLIKE r'^\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d\\.\\d{{3}}Z$' AND try_cast(value::string AS timestamp) IS NOT NULL, 'datetime', 'string')
+        WHEN kind = 'BOOLEAN' THEN 'boolean'
+        WHEN kind LIKE 'ARRAY%' THEN 'array'
+        ELSE 'object' END AS type
+    FROM found
+), fields AS (
+    SELECT subtype, dimension, field, collect_set(type) AS types, count_if(type IS NULL) > 0 AS nullable, count(*) AS entities
+    FROM judged GROUP BY ALL
+)
+SELECT f.subtype, dimension, field,
+       CASE WHEN size(types) = 0 THEN NULL
+            WHEN size(types) = 1 THEN types[0]
+            WHEN size(array_except(types, array('integer', 'number'))) = 0 THEN 'number'
+            WHEN size(array_except(types, array('datetime', 'string'))) = 0 THEN 'string'
+            ELSE 'mixed' END AS type,
+       nullable, NOT nullable AND f.entities = s.entities AS required, f.entities
+FROM fields f JOIN (SELECT subtype, count(*) AS entities FROM {entities} GROUP BY subtype) s ON f.subtype <=> s.subtype
+"""
+
+
+def draft_context_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields that stored contexts hold, per entity type: their type, whether they are ever null or missing, and how often they occur.
+
+    One pass over the documents; per field only the set of its types, at most seven, is kept. Contexts that are no JSON
+    object hold no field.
+    """
+    return prepare(spark).sql(DRAFT_CONTEXT_SCHEMA, entities=read_table(spark, folder, "entity_store"))

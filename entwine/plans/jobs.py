@@ -21,6 +21,7 @@ from entwine.operators import upsert as U
 from entwine.operators.ordered import dense_numbers
 from entwine.operators.sync import changed_since
 from entwine.operators.warehouse import Warehouse, ledger_event
+from entwine.plans.definition import EntityMapping, EntityPipeline, EntitySource, EntityTarget
 from entwine.plans.loading import change_log_rows, load_markers
 from entwine.session import materialize, prepare
 from entwine.tables import Tables
@@ -32,12 +33,27 @@ MAINTENANCE = "maintenance"
 UPKEEP_PIPELINE = f"{M.PIPELINE_NAME}_upkeep"
 
 
+CUSTOMERS = EntityPipeline(
+    name=M.PIPELINE_NAME,
+    source=EntitySource(
+        everything=lambda spark, folder: _customer_rows(Tables(spark, folder)),
+        changes=lambda spark, folder, since, lookback_seconds: _customer_rows(Tables(spark, folder), since, lookback_seconds),
+        order=("c_custkey",), change_order=("c_custkey",), watermark=lambda spark, folder: _source_watermark(Tables(spark, folder).cust_source)),
+    mapping=EntityMapping(error=lambda rows: M.mapping_error_message(M.mapping_error_field(rows)), entity=M.entity_columns, key="c_custkey",
+                          payload=tuple(M.CUSTOMER_COLUMNS), partition_key=M.slice_label),
+    target=EntityTarget(staging="stage_rows"))
+
+
 class GateFailed(RuntimeError):
     """A staged batch holds fewer rows than the minimum."""
 
 
+class CountsDiffer(RuntimeError):
+    """Staged and failed rows do not add up to the rows read."""
+
+
 class InjectedFailure(RuntimeError):
-    """Raised on request just before the ledger write, to exercise recovery."""
+    """Raised on request after staging or just before the ledger write, to exercise recovery."""
 
 
 def _next_ids(df: DataFrame, column: str) -> int:
@@ -49,8 +65,35 @@ def _source_watermark(src: DataFrame) -> str:
     return src.agg(watermark_text(F.max("updated_at")).alias("w")).first()["w"]
 
 
-def _staged_rows(mapped: DataFrame, first_id: int, batch_id: str, mode: str, as_of) -> DataFrame:
-    numbered = dense_numbers(mapped, ["c_custkey"], F.lit(first_id), "staging_id")
+def _customer_rows(t: Tables, since: str | None = None, lookback_seconds: int = 0) -> DataFrame:
+    """Source customers with geography and orders: all of them, or those changed after ``since``."""
+    changed = changed_since(t.cust_source, since, lookback_seconds=lookback_seconds)
+    return M.customer_candidates(changed, t.order_source, t.src_nation, t.src_region, restrict_orders=since is not None)
+
+
+def _read_source(wh: Warehouse, run_id: str, rows: DataFrame, pipeline: EntityPipeline) -> DataFrame:
+    """The run's source rows, read once, each with the reason why it can't be mapped or null."""
+    return wh.write(run_id, "candidates", rows.withColumn("mapping_error", pipeline.mapping.error(rows)))
+
+
+def _mapped(candidates: DataFrame, pipeline: EntityPipeline, order: tuple[str, ...]) -> DataFrame:
+    rows = candidates.where(F.col("mapping_error").isNull())
+    return rows.select(*order, *pipeline.mapping.entity(rows), pipeline.mapping.partition_key().alias("partition_key"))
+
+
+def _dead_letters(candidates: DataFrame, pipeline: EntityPipeline, order: tuple[str, ...], batch_id: str, first_id: int, as_of) -> DataFrame:
+    bad = candidates.where(F.col("mapping_error").isNotNull())
+    return dense_numbers(bad.select(
+        *order, F.lit(pipeline.name).alias("pipeline_name"), F.lit(batch_id).alias("batch_id"),
+        pipeline.mapping.partition_key().alias("partition_key"), F.col(pipeline.mapping.key).cast("string").alias("source_ref"),
+        F.to_json(F.struct(*pipeline.mapping.payload), M.PAYLOAD_JSON_OPTIONS).alias("source_payload"),
+        F.lit("transform_error").alias("reason_code"), F.col("mapping_error").alias("reason"), as_of.alias("rejected_at"),
+        F.lit(None).cast("timestamp").alias("reprocessed_at")), [*order], F.lit(first_id), "rejection_id")
+
+
+def _staged_rows(mapped: DataFrame, first_id: int, batch_id: str, mode: str, as_of,
+                 order: tuple[str, ...] = ("c_custkey",)) -> DataFrame:
+    numbered = dense_numbers(mapped, [*order], F.lit(first_id), "staging_id")
     return numbered.select("staging_id", "subtype", "source", "source_ref", "canonical_name", "context",
                            F.lit(batch_id).alias("batch_id"), "partition_key", F.lit(mode).alias("mode"),
                            as_of.alias("ingested_at"), F.lit(None).cast("timestamp").alias("promoted_at"),
@@ -79,7 +122,7 @@ def _batches(rows: DataFrame) -> list[str]:
 
 
 def _promote(wh: Warehouse, run_id: str, considered: DataFrame, ts,
-             new_rows: DataFrame | None = None) -> tuple[int, int]:
+             new_rows: DataFrame | None = None, pipeline: str = M.PIPELINE_NAME) -> tuple[int, int]:
     """Promote the pending initial rows of ``considered``; write staging, entities and markers.
 
     Identities live in their hash bucket, so only the buckets of the considered rows are read and
@@ -105,7 +148,7 @@ def _promote(wh: Warehouse, run_id: str, considered: DataFrame, ts,
             ts.alias("created_at"), ts.alias("updated_at")))
         wh.write_entities(run_id, table)
     first_rows = outcomes.groupBy("batch_id").agg(F.min("staging_id").alias("first_row"))
-    markers = load_markers(outcomes).join(first_rows, "batch_id").withColumnRenamed("first_row", "seq")
+    markers = load_markers(outcomes, pipeline).join(first_rows, "batch_id").withColumnRenamed("first_row", "seq")
     log = _log_rows(markers.select(
         "change_type", "subject_id", "seq",
         F.to_json(F.struct("pipeline_name", "batch_id", "inserted_count", "rejected_count"))
@@ -117,26 +160,31 @@ def _promote(wh: Warehouse, run_id: str, considered: DataFrame, ts,
     return counts["i"], counts["r"]
 
 
-def _drain(wh: Warehouse, run_id: str, to_drain: DataFrame, ts,
-           new_rows: DataFrame | None = None) -> tuple[int, int]:
+def _drain(wh: Warehouse, run_id: str, to_drain: DataFrame, ts) -> tuple[int, int]:
     """Drain the pending incremental rows of ``to_drain``; write entities, staging and log.
     Only the buckets of the drained identities and the batches of the drained rows are read and
-    rewritten. ``new_rows`` are staged rows not yet in the staging table."""
-    pending = materialize(S.pending_incremental(to_drain))
-    touched = wh.touched_buckets(pending)
+    rewritten."""
+    outcomes = _apply(wh, run_id, S.pending_incremental(to_drain), ts)
+    wh.write_staging(run_id, S.write_back(wh.staging_table(_batches(outcomes)), outcomes, ts))
+    return _changed_and_rejected(outcomes)
+
+
+def _apply(wh: Warehouse, run_id: str, rows: DataFrame, ts, against_merged: bool = False) -> DataFrame:
+    """Apply staged rows to the entity table and log the changes; returns the outcomes."""
+    rows = materialize(rows)
+    touched = wh.touched_buckets(rows)
     store = wh.entity_table(touched)
-    outcomes = wh.write(run_id, "drain_outcomes", S.drain_outcomes(pending, store))
+    outcomes = wh.write(run_id, "drain_outcomes", S.apply_rows(rows, store, against_merged=against_merged))
     finals = U.touched_finals(outcomes.where(F.col("outcome") != U.REJECTED), "staging_id")
     top = wh.max_object_id()
     table = U.apply_to_table(store, finals, ts, first_new_id=(top if top is not None else -1) + 1)
     written = wh.write_entities(run_id, table.drop("touched")) if touched else store
-    base = wh.staging_table(_batches(outcomes))
-    if new_rows is not None:
-        base = base.unionByName(new_rows.select(*base.columns))
-    log = _log_rows(change_log_rows(outcomes, written).withColumn("seq", F.col("staging_id")),
-                    _next_ids(wh.table("change_log"), "log_id"), ts)
-    wh.write_staging(run_id, S.write_back(base, outcomes, ts))
-    wh.write(run_id, "change_log", log)
+    wh.write(run_id, "change_log", _log_rows(change_log_rows(outcomes, written).withColumn("seq", F.col("staging_id")),
+                                             _next_ids(wh.table("change_log"), "log_id"), ts))
+    return outcomes
+
+
+def _changed_and_rejected(outcomes: DataFrame) -> tuple[int, int]:
     totals = outcomes.agg(F.count_if(F.col("outcome").isin(U.CREATED, U.UPDATED)).alias("i"),
                           F.count_if(F.col("outcome") == U.REJECTED).alias("r")).first()
     return totals["i"], totals["r"]
@@ -163,74 +211,66 @@ def _run(wh: Warehouse, run_id: str, mode: str, batch_id: str, as_of, body, wate
 
 
 def run_initial_load(spark: SparkSession, source: str, wh: Warehouse, run_id: str | None = None,
-                     batch_id: str | None = None, min_rows: int = 1,
-                     as_of: str = "2026-04-01 00:00:00+00") -> str:
+                     batch_id: str | None = None, min_rows: int | None = None,
+                     as_of: str = "2026-04-01 00:00:00+00", pipeline: EntityPipeline = CUSTOMERS) -> str:
     """Backfill: capture the watermark, map and stage one initial batch, gate it, promote it,
     append the load marker and record the run. Returns the run id."""
     prepare(spark)
+    wh = wh.staged_in(pipeline.target.staging)
     run_id = run_id or str(uuid.uuid4())
     batch_id = batch_id or str(uuid.uuid4())
-    t = Tables(spark, source)
+    least = pipeline.target.min_rows if min_rows is None else min_rows
     ts = F.lit(as_of).cast("timestamp")
 
     def body():
-        watermark = _source_watermark(t.cust_source)
-        mapped = M.mapped_customers(M.customer_candidates(t.cust_source, t.order_source,
-                                                          t.src_nation, t.src_region))
-        batch = wh.write(run_id, "staged_batch",
-                         _staged_rows(mapped, wh.next_staging_id(), batch_id, S.INITIAL, ts))
+        watermark = pipeline.source.watermark(spark, source)
+        order = pipeline.source.order
+        candidates = _read_source(wh, run_id, pipeline.source.everything(spark, source), pipeline)
+        read = candidates.agg(F.count(F.lit(1)).alias("rows"), F.count("mapping_error").alias("failed")).first()
+        batch = wh.write(run_id, "staged_batch", _staged_rows(
+            _mapped(candidates, pipeline, order), wh.next_staging_id(), batch_id, S.INITIAL, ts, order))
         staged = batch.count()
-        if staged < min_rows:
-            raise GateFailed(f"batch {batch_id} staged {staged} rows, below the minimum {min_rows}")
-        inserted, rejected = _promote(wh, run_id, batch, ts, new_rows=batch)
+        if staged + read["failed"] != read["rows"]:
+            raise CountsDiffer(f"batch {batch_id}: {staged} rows staged and {read['failed']} failed of {read['rows']}")
+        if staged < least:
+            raise GateFailed(f"batch {batch_id} staged {staged} rows, below the minimum {least}")
+        inserted, rejected = _promote(wh, run_id, batch, ts, new_rows=batch, pipeline=pipeline.name)
         return watermark, inserted, rejected
 
-    _run(wh, run_id, S.INITIAL, batch_id, ts, body)
+    _run(wh, run_id, S.INITIAL, batch_id, ts, body, pipeline=pipeline.name)
     return run_id
 
 
 def run_incremental_sync(spark: SparkSession, source: str, wh: Warehouse, run_id: str | None = None,
                          batch_id: str | None = None, since: str | None = None,
                          as_of: str = "2026-04-01 00:00:00+00", fail_before_ledger: bool = False,
-                         lookback_seconds: int = 0) -> str:
-    """Sync customers changed after the saved watermark (or ``since``): stage them as one
+                         lookback_seconds: int = 0, pipeline: EntityPipeline = CUSTOMERS, fail_after_staging: bool = False) -> str:
+    """Sync the rows changed after the saved watermark (or ``since``): stage them as one
     incremental batch, drain it in key order, write back the staging rows, the entity table, the
-    change log and dead letters, and save the captured watermark only on success."""
+    change log and dead letters, and save the captured watermark only on success. The staged batch stays pending
+    if the run fails; the next run reads and stages the same changes again."""
     prepare(spark)
+    wh = wh.staged_in(pipeline.target.staging)
     run_id = run_id or str(uuid.uuid4())
     batch_id = batch_id or str(uuid.uuid4())
-    t = Tables(spark, source)
     ts = F.lit(as_of).cast("timestamp")
-    bound = since if since is not None else LG.saved_watermark(wh.ledger(), M.PIPELINE_NAME)
+    bound = since if since is not None else LG.saved_watermark(wh.ledger(), pipeline.name)
 
     def body():
-        watermark = _source_watermark(t.cust_source)
-        changed = changed_since(t.cust_source, bound, lookback_seconds=lookback_seconds)
-        candidates = wh.write(run_id, "candidates", M.with_mapping_check(
-            M.customer_candidates(changed, t.order_source, t.src_nation, t.src_region,
-                                  restrict_orders=True)))
-        ok = candidates.where(F.col("error_field").isNull())
-        mapped = ok.select("c_custkey", *M.entity_columns(ok), M.slice_label().alias("partition_key"))
-        batch = wh.write(run_id, "staged_batch", _staged_rows(
-            mapped, wh.next_staging_id(), batch_id, S.INCREMENTAL, ts))
-        created_or_updated, rejected = _drain(wh, run_id, batch, ts, new_rows=batch)
-        bad = candidates.where(F.col("error_field").isNotNull())
-        dead = dense_numbers(bad.select(
-            F.lit(M.PIPELINE_NAME).alias("pipeline_name"), F.lit(batch_id).alias("batch_id"),
-            M.slice_label().alias("partition_key"), F.col("c_custkey").cast("string").alias("source_ref"),
-            F.to_json(F.struct(*[F.col(c) for c in M.CUSTOMER_COLUMNS]),
-                      M.PAYLOAD_JSON_OPTIONS).alias("source_payload"),
-            F.lit("transform_error").alias("reason_code"),
-            M.mapping_error_message(F.col("error_field")).alias("reason"),
-            ts.alias("rejected_at"), F.lit(None).cast("timestamp").alias("reprocessed_at"),
-            "c_custkey"), ["c_custkey"], F.lit(wh.next_rejection_id()),
-            "rejection_id").drop("c_custkey")
-        wh.write_letters(run_id, dead)
+        watermark = pipeline.source.watermark(spark, source)
+        order = pipeline.source.change_order
+        candidates = _read_source(wh, run_id, pipeline.source.changes(spark, source, bound, lookback_seconds), pipeline)
+        batch = wh.write_staging(run_id, _staged_rows(
+            _mapped(candidates, pipeline, order), wh.next_staging_id(), batch_id, S.INCREMENTAL, ts, order), pending=True)
+        if fail_after_staging:
+            raise InjectedFailure("failure injected after staging")
+        created_or_updated, rejected = _drain(wh, run_id, batch, ts)
+        wh.write_letters(run_id, _dead_letters(candidates, pipeline, order, batch_id, wh.next_rejection_id(), ts))
         if fail_before_ledger:
             raise InjectedFailure("failure injected before the ledger write")
         return watermark, created_or_updated, rejected
 
-    _run(wh, run_id, S.INCREMENTAL, batch_id, ts, body, watermark_used=bound)
+    _run(wh, run_id, S.INCREMENTAL, batch_id, ts, body, watermark_used=bound, pipeline=pipeline.name)
     return run_id
 
 
@@ -266,6 +306,23 @@ def run_drain(spark: SparkSession, wh: Warehouse, run_id: str | None = None,
     return run_id
 
 
+def run_replay(spark: SparkSession, wh: Warehouse, rows: DataFrame, run_id: str | None = None, as_of: str = DEFAULT_AS_OF) -> str:
+    """Apply staged rows again, in staging_id order, and leave the staging table as it is.
+
+    A row counts as a change only if merging it changes the stored document, so a second replay changes nothing that
+    the first has settled.
+    """
+    prepare(spark)
+    run_id = run_id or str(uuid.uuid4())
+    ts = F.lit(as_of).cast("timestamp")
+
+    def body():
+        return None, *_changed_and_rejected(_apply(wh, run_id, rows, ts, against_merged=True))
+
+    _run(wh, run_id, S.INCREMENTAL, f"replay-{run_id}", ts, body, pipeline=UPKEEP_PIPELINE)
+    return run_id
+
+
 def run_retention(spark: SparkSession, wh: Warehouse, retention_days: int = 7,
                   as_of: str = DEFAULT_AS_OF, apply: bool = False, run_id: str | None = None) -> tuple[int, int]:
     """Count staging rows resolved before ``as_of - retention_days``; remove them when applied.

@@ -172,7 +172,8 @@ def test_runs_rewrite_only_touched_batches_and_buckets(spark, odd):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="entwine-wh-"), odd)
     jobs.run_drain(spark, wh, run_id="drain-touch")
     epoch = wh.run_epoch("drain-touch")
-    written = {n.split("=", 1)[1] for n in os.listdir(f"{wh.root}/staging/epoch={epoch}")
+    staged = spark.read.parquet(f"{wh.root}/staging_epochs/stage_rows").where("run_id = 'drain-touch'").first().epoch
+    written = {n.split("=", 1)[1] for n in os.listdir(f"{wh.root}/staging/stage_rows/epoch={staged}")
                if n.startswith("batch_id=")}
     t = Tables(spark, odd)
     pending = {r.batch_id for r in S.pending_incremental(t.stage_rows).select("batch_id").distinct().collect()}
