@@ -38,3 +38,23 @@ def diff_json(stored: pd.Series, incoming: pd.Series) -> pd.Series:
     """Dot paths where two JSON columns differ, in visiting order; ``$`` for the whole document."""
     out = [[D.escaped(p) for p in D.changed_paths(_doc(a), _doc(b))] for a, b in zip(stored, incoming)]
     return pd.Series(out, dtype=object)
+
+
+def _unlike(stored, wanted, path: str, out: list[str]) -> None:
+    for key, value in wanted.items():
+        held = stored.get(key, D.MISSING) if isinstance(stored, dict) else D.MISSING
+        name = f"{path}{key}"
+        if isinstance(value, dict):
+            _unlike(held, value, f"{name}.", out)
+        elif held is D.MISSING or not D.same(held, value):
+            out.append(name)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def unlike_paths(stored: pd.Series, wanted: pd.Series) -> pd.Series:
+    """Dot paths of the values of ``wanted`` that ``stored`` lacks or holds otherwise."""
+    found = []
+    for a, b in zip(stored, wanted):
+        found.append([])
+        _unlike(_doc(a), D.parse(b), "", found[-1])
+    return pd.Series(found, dtype=object)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from entwine.session import new_work_dir, prepare
-from entwine.streaming import feeds
+from entwine.streaming import feeds, order_totals
 from entwine.tables import Tables
 
 
@@ -48,3 +48,11 @@ def streaming_run_health(spark: SparkSession, folder: str) -> DataFrame:
                                    f"{work}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{work}/out")
+
+
+def streaming_order_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored customers whose orders changed in the order feed, with their figures now and the values that were out of date."""
+    t = Tables(prepare(spark), folder)
+    work = new_work_dir(spark, "order-totals")
+    order_totals.start_order_changes(_stream(spark, t, "order_feed"), f"{work}/out", f"{work}/checkpoint", t.order_source).awaitTermination()
+    return order_totals.refresh_customers(spark, f"{work}/out", t.order_source, t.entity_store)
