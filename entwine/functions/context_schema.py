@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ CUSTOMER_CONTEXT = {
     "processes": {"activity_state": ("enum:active|prospect", ""), "order_count": ("integer", "")},
 }
 
-_ISO = re.compile(r"(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2})?)(?:(?<=:\d{2}:\d{2})\.\d+)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?", re.ASCII)
+_ISO = re.compile(r"(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2})?)(?:(?<=:\d{2}:\d{2})\.\d+)?(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?)?", re.ASCII)
 
 
 def is_real_time(text: str) -> bool:
@@ -43,10 +44,10 @@ def _type_ok(kind: str, value) -> bool:
     if kind == "string" or kind.startswith("enum:"):
         return isinstance(value, str)
     if kind == "number":
-        return isinstance(value, (int, float)) and not isinstance(value, bool)
+        return isinstance(value, (int, float, Decimal)) and not isinstance(value, bool)
     if kind == "integer":
         return (isinstance(value, int) and not isinstance(value, bool)) or \
-            (isinstance(value, float) and value.is_integer())
+            (isinstance(value, (float, Decimal)) and value == int(value))
     if kind == "datetime":
         return isinstance(value, str) and is_real_time(value)
     return False

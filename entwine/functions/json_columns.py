@@ -21,6 +21,12 @@ def json_kind(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else D.kind(t))
 
 
+@F.pandas_udf(T.StringType())
+def strict_json(texts: pd.Series) -> pd.Series:
+    """The same document without repeated keys, of which the last counts; NULL for NULL or invalid text."""
+    return texts.map(lambda t: D.dumps(D.try_parse(t)[1]) if D.try_parse(t)[0] else None)
+
+
 def _doc(text):
     ok, value = D.try_parse(text)
     return value if ok else D.MISSING

@@ -50,7 +50,8 @@ def iso_midnight(day: Column) -> Column:
 
 def timestamp_from_text(text: Column) -> Column:
     """A real instant from ISO-8601 text (no zone means UTC), else NULL."""
-    return F.when(text.rlike(ISO_DATETIME_TEXT), text.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(text, r"^(.{10}[T ]\d\d:\d\d)(?!:)", "$1:00")
+    return F.when(text.rlike(ISO_DATETIME_TEXT), with_seconds.try_cast("timestamp"))
 
 
 def watermark_from_text(text: Column) -> Column:

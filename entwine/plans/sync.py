@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from entwine.functions.json_columns import strict_json
 from entwine.functions.values import (iso_millis, number_from_text, seconds_between,
                                       timestamp_from_text, watermark_from_text)
 from entwine.operators import ledger as LG
@@ -321,7 +322,7 @@ def _variant_kind(v: Column, path: str) -> Column:
 
 def reprocess_check(dead_letters: DataFrame) -> DataFrame:
     """Whether each dead letter's payload now maps, and the first failing field otherwise."""
-    v = F.try_parse_json("source_payload")
+    v = F.try_parse_json(strict_json("source_payload"))
     df = dead_letters.withColumn("_v", v)
     payload = F.col("_v")
 
@@ -358,7 +359,7 @@ def reprocess_check(dead_letters: DataFrame) -> DataFrame:
 
 def payload_rows(dead_letters: DataFrame) -> DataFrame:
     """Dead-letter payloads as denormalised customer rows (text or JSON numbers accepted)."""
-    v = F.try_parse_json("source_payload")
+    v = F.try_parse_json(strict_json("source_payload"))
 
     def get(path, kind):
         return F.try_variant_get(v, f"$.{path}", kind)
