@@ -59,7 +59,7 @@ def test_positions_avoid_single_partition_exchanges(spark, odd):
     lines = _plan(Y.stage_batch(spark, odd)).splitlines()
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
-            assert "HashAggregate(keys=[_bucket" in lines[i + 1], lines[i + 1]
+            assert "HashAggregate(keys=[_groupingexpression" in lines[i + 1] and "min(_at" in lines[i + 1], lines[i + 1]
 
 
 def test_extraction_laws(spark, odd):
