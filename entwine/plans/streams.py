@@ -30,14 +30,14 @@ def streaming_stage_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """The change feed applied by micro-batch to the entity store, in offset order."""
+    """The change feed applied by micro-batch to the entity store, with the result of offset order however it arrives."""
     t = Tables(prepare(spark), folder)
     work = new_work_dir(spark, "sync-feed")
     query = feeds.start_sync_feed(spark, _stream(spark, t, "cust_feed"), f"{work}/out",
                                   f"{work}/checkpoint", t.entity_store, t.order_source,
                                   t.src_nation, t.src_region)
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/out/outcomes").select(*feeds.OUTCOME_COLUMNS)
+    return feeds.current_outcomes(spark, f"{work}/out").select(*feeds.OUTCOME_COLUMNS)
 
 
 def streaming_run_health(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ epoch folders it wrote itself. Replays therefore neither lose nor duplicate rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,14 +118,48 @@ ENTITY_COLUMNS = ["object_id", "subtype", "source", "source_ref", "canonical_nam
 SEED_EPOCH = -1
 
 
+HISTORY = ("order_key bigint, subtype string, canonical_name string, source string, source_ref string, "
+           "context string, tag string")
+SNAPSHOTS = "subtype string, canonical_name string, first_key bigint, last_key bigint, context string"
+
+
+def _earlier(spark: SparkSession, path: str, schema: str, epoch: int, buckets: list[int]) -> DataFrame:
+    """What micro-batches before ``epoch`` wrote about the identities of some buckets."""
+    schema = f"{schema}, epoch int, bucket int"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where((F.col("epoch") < epoch) & F.col("bucket").isin(buckets))
+
+
+def replay_input(rows: DataFrame, history: DataFrame, snapshots: DataFrame, seed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(rows, store)`` for :func:`fold_in_order`, so that rows which arrive late still take their place.
+
+    An identity starts from its last snapshot before its earliest new row, or from ``seed``, and all its rows in
+    ``history`` since then are applied again with the new ones. A snapshot counts as long as no later fold began
+    before its last row. Rows that arrive in order start from the newest snapshot and find no rows since.
+    """
+    firsts = rows.groupBy(*U.IDENTITY).agg(F.min("order_key").alias("from_key"))
+    newer = Window.partitionBy(*U.IDENTITY).orderBy(F.desc("epoch")).rowsBetween(Window.unboundedPreceding, -1)
+    standing = (snapshots.join(firsts, U.IDENTITY).withColumn("refolded_from", F.min("first_key").over(newer))
+                .where("last_key < from_key AND (refolded_from IS NULL OR refolded_from > last_key)")
+                .groupBy(*U.IDENTITY).agg(F.max_by("context", "epoch").alias("context"), F.max("last_key").alias("last_key")))
+    since = firsts.join(standing.select(*U.IDENTITY, "last_key"), U.IDENTITY, "left")
+    again = history.join(since, U.IDENTITY).where("last_key IS NULL OR order_key > last_key").select(rows.columns)
+    standing = standing.drop("last_key")
+    untouched = seed.select(*U.IDENTITY, "context").join(standing, U.IDENTITY, "left_anti")
+    return rows.unionByName(again), standing.unionByName(untouched)
+
+
 def sync_feed_batch(batch: DataFrame, epoch: int, out: str, store0: DataFrame, orders: DataFrame,
                     nations: DataFrame, regions: DataFrame) -> None:
-    """Apply one micro-batch of the feed in offset order to the current entity table.
-
-    The entity table lives in identity-hash buckets (``identity_buckets``): a micro-batch reads and
-    rewrites only the buckets its identities fall in. Its new bucket versions, change-log rows and
-    dead letters are written under its epoch, and the outcomes last, as the commit marker; a
-    committed epoch is skipped on replay, and an uncommitted one is invisible to readers.
+    """Apply one micro-batch of the feed to the entity table, as if all rows so far had come in offset order.
+
+    A row that arrives after later rows of its identity is put in its place and those are applied again
+    (:func:`replay_input`), so their outcomes are written anew; :func:`current_outcomes` and
+    :func:`current_change_log` read the latest ones. History, snapshots and the entity table are kept in identity-hash
+    buckets, and a micro-batch reads only the buckets its identities fall in. All it writes lies under its epoch, the
+    outcomes last, as the commit marker; a committed epoch is skipped on replay, and an uncommitted one is invisible
+    to readers.
     """
     spark = batch.sparkSession
     outcomes_path = f"{out}/outcomes"
@@ -146,16 +180,30 @@ def sync_feed_batch(batch: DataFrame, epoch: int, out: str, store0: DataFrame, o
     ok = candidates.where(F.col("error_field").isNull())
     rows = ok.select(F.col("feed_offset").alias("order_key"), *M.entity_columns(ok),
                      F.col("c_custkey").cast("string").alias("tag"))
+    rows = materialize(rows.select("order_key", *U.IDENTITY, "source", "source_ref", "context", "tag"))
     touched = table_root.touched(rows)
-    store = table_root.read(committed, schema, touched)
-    folded = materialize(U.fold_in_order(rows, store))
+    bucket = table_root.partition_key().alias("bucket")
+    history_path, snapshots_path = f"{out}/history", f"{out}/snapshots"
+    replayed, starts = replay_input(rows, _earlier(spark, history_path, HISTORY, epoch, touched),
+                                    _earlier(spark, snapshots_path, SNAPSHOTS, epoch, touched),
+                                    table_root.read([SEED_EPOCH], schema, touched))
+    folded = materialize(U.fold_in_order(replayed, starts))
     as_of = F.current_timestamp()
+    store = table_root.read(committed, schema, touched)
     if touched:
         top = table_root.max_id(committed)
-        table = U.apply_to_table(store, U.touched_finals(folded), as_of,
+        # An identity that an earlier micro-batch created is in the table already, though its first row is applied again.
+        stored = store.select(*U.IDENTITY, F.lit(False).alias("created"))
+        finals = U.touched_finals(folded).drop("created").join(stored, U.IDENTITY, "left").fillna({"created": True})
+        table = U.apply_to_table(store, finals, as_of,
                                  first_new_id=(top if top is not None else -1) + 1).drop("touched")
         written = table_root.write_tracked(table.select(*ENTITY_COLUMNS), epoch, committed, schema,
                                            replace=True)
+        last_document = F.max_by("end_context", F.when(F.col("end_context").isNotNull(), F.col("order_key")))
+        snapshots = folded.groupBy(*U.IDENTITY).agg(F.min("order_key").alias("first_key"), F.max("order_key").alias("last_key"),
+                                                    last_document.alias("context"))
+        for path, table in ((history_path, rows), (snapshots_path, snapshots)):
+            table.select("*", bucket).write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/epoch={epoch}")
     else:
         written = store
     batch_id = f"sync-{epoch:010d}"
@@ -183,6 +231,19 @@ def sync_feed_batch(batch: DataFrame, epoch: int, out: str, store0: DataFrame, o
     outcomes.write.mode("overwrite").parquet(f"{outcomes_path}/epoch={epoch}")
 
 
+def current_outcomes(spark: SparkSession, out: str) -> DataFrame:
+    """The outcome of every offset applied so far, with the epoch that settled it."""
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    latest = F.max_by(F.struct("c_custkey", "outcome", "changed_paths", "epoch"), "epoch").alias("latest")
+    return outcomes.groupBy("feed_offset").agg(latest).select("feed_offset", "latest.*")
+
+
+def current_change_log(spark: SparkSession, out: str) -> DataFrame:
+    """The created and updated rows so far, without entries that a late row has overturned."""
+    settled = current_outcomes(spark, out).select("feed_offset", "epoch")
+    return spark.read.parquet(f"{out}/change_log").join(settled, ["feed_offset", "epoch"], "left_semi")
+
+
 def current_entities(spark: SparkSession, out: str, store0: DataFrame) -> DataFrame:
     """The entity table a sync stream has produced so far (committed epochs only)."""
     outcomes_path = f"{out}/outcomes"

@@ -4,6 +4,7 @@ import json
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from entwine.plans import streams as ST
@@ -61,6 +62,30 @@ def test_sync_stream_restart_over_split_feed(spark, odd):
     assert letters and all(r.reason and json.loads(r.source_payload)["c_custkey"] == keys[r.feed_offset] for r in letters)
 
 
+def test_sync_stream_does_not_depend_on_the_order_of_files(spark, odd):
+    """The feed in four files, the newest offsets first, and one of them mixed from old and new."""
+    t = Tables(spark, odd)
+    table = pq.read_table(t.path("cust_feed")).sort_by("feed_offset")
+    n = table.num_rows // 4
+    oldest, second, third, newest = table.slice(0, n), table.slice(n, n), table.slice(2 * n, n), table.slice(3 * n)
+    results = []
+    for files in ([table], [newest, pa.concat_tables([oldest, third.slice(0, n // 2)]), third, second]):
+        work = tempfile.mkdtemp(prefix="entwine-order-test-")
+        feed_dir, out = os.path.join(work, "feed"), os.path.join(work, "out")
+        os.makedirs(feed_dir)
+        for i, part in enumerate(files):
+            pq.write_table(part, os.path.join(feed_dir, f"part-{i}.parquet"))
+            feeds.start_sync_feed(spark, feeds.stream_table(spark, feed_dir), out, os.path.join(work, "ckpt"), t.entity_store,
+                                  t.order_source, t.src_nation, t.src_region).awaitTermination()
+        outcomes = {r.feed_offset: (r.outcome, tuple(r.changed_paths)) for r in feeds.current_outcomes(spark, out).collect()}
+        entities = {(r.subtype, r.canonical_name): (r.source, r.source_ref, r.context and json.loads(r.context))
+                    for r in feeds.current_entities(spark, out, t.entity_store).collect()}
+        log = sorted((r.feed_offset, r.change_type) for r in feeds.current_change_log(spark, out).collect())
+        results.append((outcomes, entities, log))
+    assert results[0] == results[1]
+    assert {"created", "updated", "failed"} <= {outcome for outcome, _ in results[0][0].values()}
+
+
 def test_sync_stream_rewrites_only_touched_buckets(spark, odd):
     from pyspark.sql import functions as F
 
