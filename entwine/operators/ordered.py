@@ -124,3 +124,23 @@ def ordered_positions(df: DataFrame, group: list[str], order: str, name: str,
     return (ranked.join(offsets, [*group, "_bucket"])
             .withColumn(name, (F.col("_off") + F.col("_rn") - 1).cast("bigint"))
             .drop("_bucket", "_off", "_rn"))
+
+
+def largest_before(rows: DataFrame, time: str, steps: DataFrame, at: str, value: str) -> DataFrame:
+    """The rows with the largest ``value`` of all ``steps`` whose ``at`` lies strictly before the row's ``time``.
+
+    ``value`` is null where there is none. Rows and steps are sorted together by time over many tasks. A row takes the
+    running maximum within its task, or that of the tasks before, so no row is joined with several steps, and a
+    time that many rows share spreads over tasks.
+    """
+    kind = steps.schema[value].dataType
+    events = rows.select(F.col(time).alias("_time"), F.lit(0).alias("_step"), F.lit(None).cast(kind).alias("_value"), F.struct("*").alias("_row"))
+    events = events.unionByName(steps.where(F.col(at).isNotNull()).select(
+        F.col(at).alias("_time"), F.lit(1).alias("_step"), F.col(value).alias("_value"), F.lit(None).alias("_row")))
+    ranged = events.repartitionByRange("_time", "_step", F.xxhash64("_row"))
+    parts = stored(ranged.withColumn("_part", F.spark_partition_id()), "in-time-order")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.groupBy("_part").agg(F.max("_value").alias("_top")).select("_part", F.max("_top").over(before).alias("_carried"))
+    so_far = Window.partitionBy("_part").orderBy("_time", "_step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = parts.withColumn("_here", F.max("_value").over(so_far)).where("_step = 0").join(carried, "_part")
+    return found.select("_row.*", F.greatest("_carried", "_here").alias(value))

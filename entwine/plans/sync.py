@@ -9,7 +9,7 @@ so the bound reaches Parquet as a pushed filter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entwine.functions.json_columns import strict_json
@@ -19,7 +19,7 @@ from entwine.operators import ledger as LG
 from entwine.operators import mapping as M
 from entwine.operators import staging as S
 from entwine.operators import upsert as U
-from entwine.operators.ordered import dense_numbers
+from entwine.operators.ordered import dense_numbers, largest_before
 from entwine.operators.sync import changed_since
 from entwine.session import prepare
 from entwine.tables import Tables
@@ -209,34 +209,15 @@ def missed_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rows a strict watermark sync never reads: a run had already saved a watermark at or
     past their updated_at before they arrived.
 
-    An as-of lookup without a range join: runs are bucketed by UTC day. A feed row takes the
-    largest watermark of runs that started earlier the same day (an equi-join on the day, bounded
-    by runs per day) or the running maximum carried in from earlier days (an equi-join to a
-    calendar with one row per day).
+    Each feed row is matched with the largest watermark of all runs that started before it arrived.
     """
     t = _tables(spark, folder)
     runs = (t.run_ledger
             .where((F.col("pipeline_name") == M.PIPELINE_NAME) & (F.col("status") == LG.SUCCEEDED))
-            .select("started_at", watermark_from_text(F.col("watermark_set")).alias("wm"))
-            .where(F.col("wm").isNotNull())
-            .withColumn("day", F.to_date("started_at")))
-    feed = t.cust_feed.select("feed_offset", "c_custkey", "updated_at", "arrived_at").dropDuplicates(
-        ["feed_offset"]).withColumn("day", F.to_date("arrived_at"))
-    per_day = runs.groupBy("day").agg(F.max("wm").alias("day_max"))
-    span = feed.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).unionByName(
-        per_day.agg(F.min("day").alias("lo"), F.max("day").alias("hi")))
-    calendar = span.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("day"))
-    carried = (calendar.join(per_day, "day", "left")
-               .withColumn("carry", F.max("day_max").over(
-                   Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)))
-               .select("day", "carry"))
-    same_day = (feed.join(runs.select("day", "started_at", "wm"), "day", "inner")
-                .where(F.col("started_at") < F.col("arrived_at"))
-                .groupBy("feed_offset").agg(F.max("wm").alias("same_day")))
-    looked = (feed.join(carried, "day", "left").join(same_day, "feed_offset", "left")
-              .withColumn("watermark", F.greatest("carry", "same_day")))
-    missed = looked.where(F.col("watermark").isNotNull() & (F.col("watermark") >= F.col("updated_at")))
+            .select("started_at", watermark_from_text(F.col("watermark_set")).alias("watermark"))
+            .where(F.col("watermark").isNotNull()))
+    feed = t.cust_feed.select("feed_offset", "c_custkey", "updated_at", "arrived_at").dropDuplicates(["feed_offset"])
+    missed = largest_before(feed, "arrived_at", runs, "started_at", "watermark").where(F.col("watermark") >= F.col("updated_at"))
     return missed.select("feed_offset", "c_custkey", "updated_at", "arrived_at", "watermark",
                          seconds_between(F.col("arrived_at"), F.col("updated_at")).alias("lag_seconds"))
 
