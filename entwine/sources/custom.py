@@ -2,8 +2,8 @@
 
 A source lists its slices in ``partitions()`` (every slice becomes one input partition, read by one
 task) and yields the rows of one slice in ``read()``, in Arrow batches. ``ParquetPagesSource``
-reads a Parquet file page by page, one row group per slice, the way a paginated service hands
-out pages; a service client follows the same two methods.
+reads a Parquet table, one file or a folder of files, page by page, one row group per slice, the way a
+paginated service hands out pages; a service client follows the same two methods.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 
 class SlicePartition(InputPartition):
-    def __init__(self, value):
-        super().__init__(value)
-        self.value = value
+    def __init__(self, file: str, page: int):
+        super().__init__((file, page))
+        self.file = file
+        self.page = page
 
 
 class ParquetPagesReader(DataSourceReader):
@@ -25,21 +26,25 @@ class ParquetPagesReader(DataSourceReader):
         self.columns = columns
 
     def partitions(self):
-        import pyarrow.parquet as pq
+        import pyarrow.dataset as ds
+        from pyarrow import fs
 
-        groups = pq.ParquetFile(self.path).metadata.num_row_groups
-        return [SlicePartition(i) for i in range(groups)]
+        store, path = fs.FileSystem.from_uri(self.path)
+        files = ds.dataset(path, filesystem=store, format="parquet").get_fragments()
+        return [SlicePartition(file.path, page) for file in files for page in range(file.num_row_groups)]
 
     def read(self, partition: SlicePartition) -> Iterator:
         import pyarrow.parquet as pq
+        from pyarrow import fs
 
-        table = pq.ParquetFile(self.path).read_row_group(partition.value, columns=self.columns)
-        for batch in table.to_batches():
-            yield batch
+        store, _ = fs.FileSystem.from_uri(self.path)
+        with store.open_input_file(partition.file) as file:
+            for batch in pq.ParquetFile(file).iter_batches(row_groups=[partition.page], columns=self.columns):
+                yield batch.select(self.columns)
 
 
 class ParquetPagesSource(DataSource):
-    """Options: ``path`` (a Parquet file), ``schema`` (DDL of the columns to read)."""
+    """Options: ``path`` (a Parquet file or a folder of them, as a path or URI), ``schema`` (DDL of the columns to read)."""
 
     @classmethod
     def name(cls) -> str:

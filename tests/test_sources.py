@@ -108,3 +108,17 @@ def test_custom_page_source_reads_every_row(spark, odd):
     src = Tables(spark, odd).cust_source
     assert pages.count() == src.count()
     assert pages.exceptAll(src).count() == 0
+
+
+def test_custom_page_source_reads_a_folder_of_files(spark, odd, tmp_path):
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(odd + "/cust_source.parquet")
+    folder = tmp_path / "cust_source.parquet"
+    folder.mkdir()
+    for i in range(3):
+        pq.write_table(table.slice(i * 300, 300 if i < 2 else None), folder / f"part-{i}.parquet", row_group_size=100)
+    for place in (str(tmp_path), f"file://{tmp_path}"):
+        pages = X.scan_custom_source(spark, place)
+        assert sorted(r.c_custkey for r in pages.collect()) == sorted(table["c_custkey"].to_pylist())
+        assert pages.exceptAll(spark.read.parquet(str(folder))).isEmpty()
