@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from entwine.functions.names import normal_name_column, trigram_set
 from entwine.operators.similarity import connected_components, similar_pairs
-from entwine.session import checkpoint_root, prepare
+from entwine.session import checkpoint_root, materialize, prepare
 from entwine.tables import Tables
 
 DEFAULT_THRESHOLD = 0.8
@@ -58,22 +58,27 @@ def source_ref_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def fuzzy_identity_candidates(spark: SparkSession, folder: str,
                               threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Pending staging rows paired with stored entities of the same subtype whose names are
-    similar (trigram Jaccard >= threshold) but not identical."""
+    similar (trigram Jaccard >= threshold) but not identical.
+
+    Each staged name is compared once, however many rows carry it.
+    """
     t = _tables(spark, folder)
-    pending = (t.stage_rows.where(F.col("promoted_at").isNull() & F.col("canonical_name").isNotNull()
-                                  & (F.col("canonical_name") != ""))
-               .select(F.col("staging_id").alias("id"), F.col("subtype").alias("block"),
-                       "canonical_name", trigram_set(F.col("canonical_name")).alias("tokens")))
-    stored = t.entity_store.select(F.col("object_id").alias("id"), F.col("subtype").alias("block"),
-                                   "canonical_name",
-                                   trigram_set(F.col("canonical_name")).alias("tokens"))
-    pairs = similar_pairs(pending.where(F.col("block").isNotNull()), stored, threshold)
-    names_l = pending.select(F.col("id").alias("left_id"), F.col("canonical_name").alias("ln"))
-    names_r = stored.select(F.col("id").alias("right_id"), F.col("canonical_name").alias("rn"))
-    return (pairs.join(names_l, "left_id").join(names_r, "right_id")
-            .where(F.col("ln") != F.col("rn"))
-            .select(F.col("left_id").alias("staging_id"), F.col("right_id").alias("object_id"),
-                    "similarity"))
+    pending = (t.stage_rows.where(F.col("promoted_at").isNull() & F.col("subtype").isNotNull()
+                                  & F.col("canonical_name").isNotNull() & (F.col("canonical_name") != ""))
+               .select("staging_id", "subtype", "canonical_name"))
+    names = materialize(pending.groupBy("subtype", "canonical_name").agg(F.min("staging_id").alias("left_id")))
+    stored = t.entity_store.select("object_id", "subtype", "canonical_name")
+    pairs = similar_pairs(_records(names, "left_id"), _records(stored, "object_id"), threshold)
+    entities = stored.select(F.col("object_id").alias("right_id"), F.col("canonical_name").alias("stored_name"))
+    alike = (pairs.join(names, "left_id").join(entities, "right_id")
+             .where(F.col("canonical_name") != F.col("stored_name")))
+    return (pending.join(alike, ["subtype", "canonical_name"])
+            .select("staging_id", F.col("right_id").alias("object_id"), "similarity"))
+
+
+def _records(names: DataFrame, key: str) -> DataFrame:
+    return names.select(F.col(key).alias("id"), F.col("subtype").alias("block"),
+                        trigram_set(F.col("canonical_name")).alias("tokens"))
 
 
 def identity_clusters(spark: SparkSession, folder: str,

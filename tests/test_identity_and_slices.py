@@ -121,3 +121,15 @@ def test_fuzzy_candidates_equal_all_pairs_on_odd(spark, odd):
                 want.add((p.staging_id, e.object_id))
     got = {(r.staging_id, r.object_id) for r in I.fuzzy_identity_candidates(spark, odd).collect()}
     assert got == want
+
+
+def test_few_unlike_records_meet_in_the_join(spark):
+    from entwine.operators.similarity import _combinations
+
+    # Made-up numbers of six digits: each two digits in a row are a token, twelve more tokens are the same for all.
+    numbers = [(i, 0, [*(100 * at + i // 10 ** at % 100 for at in range(5)), 500 + i // 7 % 100, *range(600, 612)])
+               for i in range(0, 1_000_000, 71)]
+    records = spark.createDataFrame(numbers, "id long, block int, ranks array<bigint>")
+    meetings = _combinations(records, 0.8).groupBy("tokens").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0]
+    on_single_tokens = 4 * len(numbers) * len(numbers) // 100
+    assert meetings < on_single_tokens / 4
