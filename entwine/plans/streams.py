@@ -1,6 +1,6 @@
 """Streaming jobs over the standard tables, run to completion and read back.
 
-Each job streams a table of the folder through a file source (``maxFilesPerTrigger`` bounds a
+Each job streams a table of the folder through a file source (``BATCH_BYTES`` bounds a
 micro-batch), keeps its checkpoint and output in a fresh folder under the session's checkpoint
 folder, runs with ``availableNow`` and returns its final output.
 """
@@ -14,15 +14,19 @@ from entwine.streaming import feeds, order_totals
 from entwine.tables import Tables
 
 
+# What a micro-batch reads at most. Each one also reads the tables that the stream is joined with, so there are few.
+BATCH_BYTES = 256 << 20
+
+
 def _stream(spark: SparkSession, t: Tables, name: str) -> DataFrame:
-    return feeds.stream_table(spark, t.path(name))
+    return feeds.stream_table(spark, t.path(name), bytes_per_trigger=BATCH_BYTES)
 
 
 def streaming_stage_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The change feed staged as incremental rows, one staging batch per micro-batch."""
     t = Tables(prepare(spark), folder)
     work = new_work_dir(spark, "stage-feed")
-    query = feeds.start_stage_feed(spark, _stream(spark, t, "cust_feed"), f"{work}/out",
+    query = feeds.start_stage_feed(spark, feeds.stream_table(spark, t.path("cust_feed")), f"{work}/out",
                                    f"{work}/checkpoint", t.order_source, t.src_nation, t.src_region)
     query.awaitTermination()
     staged = spark.read.parquet(f"{work}/out/stage_rows")
@@ -44,7 +48,7 @@ def streaming_run_health(spark: SparkSession, folder: str) -> DataFrame:
     """Run and failure counts per five-minute window, maintained as ledger rows arrive."""
     t = Tables(prepare(spark), folder)
     work = new_work_dir(spark, "run-health")
-    query = feeds.start_run_health(spark, _stream(spark, t, "run_ledger"), f"{work}/out",
+    query = feeds.start_run_health(spark, feeds.stream_table(spark, t.path("run_ledger")), f"{work}/out",
                                    f"{work}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{work}/out")
@@ -54,5 +58,5 @@ def streaming_order_sync(spark: SparkSession, folder: str) -> DataFrame:
     """The stored customers whose orders changed in the order feed, with their figures now and the values that were out of date."""
     t = Tables(prepare(spark), folder)
     work = new_work_dir(spark, "order-totals")
-    order_totals.start_order_changes(_stream(spark, t, "order_feed"), f"{work}/out", f"{work}/checkpoint", t.order_source).awaitTermination()
+    order_totals.start_order_changes(feeds.stream_table(spark, t.path("order_feed")), f"{work}/out", f"{work}/checkpoint", t.order_source).awaitTermination()
     return order_totals.refresh_customers(spark, f"{work}/out", t.order_source, t.entity_store)

@@ -291,11 +291,17 @@ def table_schema(spark: SparkSession, path: str) -> T.StructType:
     return spark.read.parquet(path).schema
 
 
-def stream_table(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, files_per_trigger: int = 1,
+                 bytes_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table as a file stream: a folder is streamed as it is; a single file is streamed
-    through its parent folder, filtered to its name."""
+    through its parent folder, filtered to its name.
+
+    A micro-batch takes ``files_per_trigger`` files or, if given, as many as ``bytes_per_trigger``
+    allows, so that a table of many small files costs no more micro-batches than one of few large files.
+    """
     schema = table_schema(spark, path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    limit = ("maxBytesPerTrigger", bytes_per_trigger) if bytes_per_trigger else ("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option(*limit)
     fs, p = _fs(spark, path)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
