@@ -110,3 +110,15 @@ def test_sync_stream_rewrites_only_touched_buckets(spark, odd):
     assert entities.select("object_id").distinct().count() == entities.count()
     assert identity_buckets(spark, os.path.join(out, "entities")).max_id([-1, 0]) == \
         entities.agg(F.max("object_id")).first()[0]
+
+
+def test_small_files_share_a_micro_batch(spark, odd, tmp_path):
+    for name in ("order_source", "src_nation", "src_region"):
+        os.symlink(f"{odd}/{name}.parquet", tmp_path / f"{name}.parquet")
+    table = pq.read_table(f"{odd}/cust_feed.parquet")
+    (tmp_path / "cust_feed.parquet").mkdir()
+    for i in range(4):
+        pq.write_table(table.slice(i * 100, 100), tmp_path / "cust_feed.parquet" / f"part-{i}.parquet")
+    staged = ST.streaming_stage_feed(spark, str(tmp_path)).collect()
+    assert len({r.batch_id for r in staged}) == 1
+    assert {r.feed_offset for r in staged} <= set(table["feed_offset"].to_pylist()[:400])
