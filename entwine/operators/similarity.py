@@ -59,7 +59,7 @@ def _combinations(records: DataFrame, threshold: float, common_from: int = 0) ->
         return rows
 
     rows = reduce(DataFrame.unionAll, [picked(k) for k in (1, 2, 3, 4)])
-    return rows.select("id", "block", "ranks", "k", F.xxhash64("block", "picked").alias("tokens"),
+    return rows.select("id", "block", "ranks", "k", _joined_on(n, threshold).alias("own_k"), F.xxhash64("block", "picked").alias("tokens"),
                        F.array_position("ranks", F.element_at("picked", -1)).alias("pos"))
 
 
@@ -108,8 +108,8 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float,
                 .withColumn(line, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).drop("rows", "columns")
 
         lp, rp = dealt(lp, "rows", "row", "columns", "column"), dealt(rp, "columns", "column", "rows", "row")
-    lp = lp.withColumnsRenamed({"id": "left_id", "ranks": "lt", "pos": "lpos"})
-    rp = rp.withColumnsRenamed({"id": "right_id", "ranks": "rt", "pos": "rpos"})
+    lp = lp.withColumnsRenamed({"id": "left_id", "ranks": "lt", "pos": "lpos", "own_k": "lk"})
+    rp = rp.withColumnsRenamed({"id": "right_id", "ranks": "rt", "pos": "rpos", "own_k": "rk"})
     ln, rn = F.size("lt"), F.size("rt")
     needed = F.ceil(F.lit(threshold / (1 + threshold)) * (ln + rn) - F.lit(EPS))
     bound = F.col("k") + F.least(ln - F.col("lpos"), rn - F.col("rpos"))
@@ -120,10 +120,9 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float,
     lp, rp = (side.repartition(tasks, *key) for side in (lp, rp))
     return (lp.join(rp.hint("merge"), key)
             .where(wanted & (rn >= ln * threshold - EPS) & (rn <= ln / threshold + EPS) & (bound >= needed)
-                   & (F.col("k") == _joined_on(F.greatest(ln, rn), threshold)))
+                   & (F.col("k") == F.when(ln >= rn, F.col("lk")).otherwise(F.col("rk"))))
             .where((F.size(common) >= needed) & (F.xxhash64("block", F.slice(common, 1, F.col("k"))) == F.col("tokens")))
-            .select("left_id", "right_id", (F.size(common) / (ln + rn - F.size(common))).alias("similarity"))
-            .where(F.col("similarity") >= threshold))
+            .select("left_id", "right_id", (F.size(common) / (ln + rn - F.size(common))).alias("similarity")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from entwine.functions.names import normal_name_column, trigram_set
 from entwine.operators.similarity import connected_components, similar_pairs
-from entwine.session import checkpoint_root, materialize, prepare
+from entwine.session import discard, materialize, prepare
 from entwine.tables import Tables
 
 DEFAULT_THRESHOLD = 0.8
@@ -83,20 +83,23 @@ def _records(names: DataFrame, key: str) -> DataFrame:
 
 def identity_clusters(spark: SparkSession, folder: str,
                       threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Source names grouped into clusters of transitively similar names (two or more names)."""
-    checkpoint_root(spark)
+    """Source names grouped into clusters of transitively similar names (two or more names).
+
+    Names with the same trigrams are always in one cluster, so each set of trigrams is compared once.
+    """
     src = _tables(spark, folder).cust_source
-    names = (src.where(F.col("c_name").isNotNull() & (F.col("c_name") != ""))
-             .select("c_name").distinct()
-             .select(F.col("c_name").alias("id"), F.lit(0).alias("block"),
-                     trigram_set(F.col("c_name")).alias("tokens")))
-    pairs = similar_pairs(names, names, threshold).where(F.col("left_id") < F.col("right_id"))
-    labels = connected_components(pairs.select(F.col("left_id").alias("a"),
-                                               F.col("right_id").alias("b")))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label")
-            .select(F.col("node").alias("c_name"), F.col("label").alias("cluster_id"),
-                    "cluster_size"))
+    names = materialize(src.where(F.col("c_name").isNotNull() & (F.col("c_name") != "")).select("c_name").distinct()
+                        .withColumn("tokens", F.array_sort(trigram_set(F.col("c_name")))).where(F.size("tokens") > 0))
+    sets = materialize(names.select("tokens").distinct().withColumn("id", F.monotonically_increasing_id()))
+    records = sets.withColumn("block", F.lit(0))
+    pairs = similar_pairs(records, records, threshold, once=True)
+    labels = connected_components(pairs.select(F.col("left_id").alias("a"), F.col("right_id").alias("b")))
+    clustered = materialize(names.join(sets, "tokens").join(labels, F.col("id") == F.col("node"), "left")
+                            .select("c_name", F.coalesce("label", "id").alias("cluster")))
+    discard(names, sets, labels)
+    clusters = clustered.groupBy("cluster").agg(F.min("c_name").alias("cluster_id"),
+                                                F.count(F.lit(1)).alias("cluster_size")).where("cluster_size > 1")
+    return clustered.join(clusters, "cluster").select("c_name", "cluster_id", "cluster_size")
 
 
 # Staged rows whose identity names a stored entity of another source record.

@@ -133,3 +133,19 @@ def test_few_unlike_records_meet_in_the_join(spark):
     meetings = _combinations(records, 0.8).groupBy("tokens").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0]
     on_single_tokens = 4 * len(numbers) * len(numbers) // 100
     assert meetings < on_single_tokens / 4
+
+
+def test_clusters_equal_all_pairs(spark, tmp_path):
+    # Made-up names: near copies in a chain, equal trigrams in other order or case, and unrelated names.
+    names = ["Account#00000000000000007", "ACCOUNT 00000000000000007", "Account#00000000000000117", "Brava Imports", "Brava Import",
+             "Zeta", "zeta!", "Omega", "...", "", None, *[f"Account#{i:017d}" for i in range(123400, 123480)]]
+    spark.createDataFrame([(n,) for n in names], "c_name string").write.parquet(str(tmp_path / "cust_source.parquet"))
+    cluster = {n: {n} for n in names if n and trigrams(n)}
+    for a in list(cluster):
+        for b in list(cluster):
+            if len(trigrams(a) & trigrams(b)) / len(trigrams(a) | trigrams(b)) >= 0.8 and cluster[a] is not cluster[b]:
+                cluster[a] |= cluster[b]
+                for n in cluster[b]:
+                    cluster[n] = cluster[a]
+    got = {(r.c_name, r.cluster_id, r.cluster_size) for r in I.identity_clusters(spark, str(tmp_path)).collect()}
+    assert got == {(n, min(c), len(c)) for n, c in cluster.items() if len(c) > 1}
