@@ -80,10 +80,19 @@ def identity_winners(valid: DataFrame, store: DataFrame) -> DataFrame:
     return first.join(store.select(*U.IDENTITY), U.IDENTITY, "left_anti")
 
 
+def unpromoted() -> Column:
+    """Whether a staging row is an initial one that no promotion has answered."""
+    return (F.col("mode") == INITIAL) & F.col("promoted_at").isNull()
+
+
 def promote_outcomes(staging: DataFrame, store: DataFrame) -> DataFrame:
-    """Outcome of promoting every pending initial row: rejected, held, inserted or skipped."""
-    considered = with_context_kind(
-        staging.where((F.col("mode") == INITIAL) & F.col("promoted_at").isNull()))
+    """Outcome of promoting every pending initial row: rejected, held, inserted or skipped.
+
+    Rows that have their ``context_kind`` need no ``context``.
+    """
+    considered = staging.where(unpromoted())
+    if "context_kind" not in staging.columns:
+        considered = with_context_kind(considered)
     considered = considered.withColumn("_missing", missing_required())
     valid = considered.where(~F.col("_missing") & F.col("last_error").isNull())
     winners = identity_winners(valid, store).select("staging_id", F.lit(True).alias("_wins"))
@@ -94,7 +103,7 @@ def promote_outcomes(staging: DataFrame, store: DataFrame) -> DataFrame:
                .otherwise(F.lit("skipped")))
     last_error = (F.when(F.col("_missing"), F.lit(MISSING_REQUIRED))
                   .when(F.col("last_error").isNotNull(), F.col("last_error")))
-    return joined.select("staging_id", "batch_id", *ENVELOPE, "context",
+    return joined.select("staging_id", "batch_id", *ENVELOPE, *[c for c in staging.columns if c == "context"],
                          outcome.alias("outcome"), last_error.alias("last_error"))
 
 

@@ -18,6 +18,7 @@ from entwine.operators import ledger as LG
 from entwine.operators import mapping as M
 from entwine.operators import staging as S
 from entwine.operators import upsert as U
+from entwine.operators.key_filter import split_by_keys
 from entwine.operators.ordered import dense_numbers
 from entwine.operators.sync import changed_since
 from entwine.operators.warehouse import Warehouse, ledger_event
@@ -76,9 +77,11 @@ def _read_source(wh: Warehouse, run_id: str, rows: DataFrame, pipeline: EntityPi
     return wh.write(run_id, "candidates", rows.withColumn("mapping_error", pipeline.mapping.error(rows)))
 
 
-def _mapped(candidates: DataFrame, pipeline: EntityPipeline, order: tuple[str, ...]) -> DataFrame:
-    rows = candidates.where(F.col("mapping_error").isNull())
-    return rows.select(*order, *pipeline.mapping.entity(rows), pipeline.mapping.partition_key().alias("partition_key"))
+def _staged_batch(candidates: DataFrame, pipeline: EntityPipeline, order: tuple[str, ...], first_id: int, batch_id: str, mode: str, as_of) -> DataFrame:
+    """The staging rows of the candidates that map. They are numbered before they are mapped, while they are still small."""
+    rows = dense_numbers(candidates.where(F.col("mapping_error").isNull()), [*order], F.lit(first_id), "_number", from_files=True)
+    return _staging_columns(rows.select(F.col("_number").alias("staging_id"), *pipeline.mapping.entity(rows),
+                                        pipeline.mapping.partition_key().alias("partition_key")), batch_id, mode, as_of)
 
 
 def _dead_letters(candidates: DataFrame, pipeline: EntityPipeline, order: tuple[str, ...], batch_id: str, first_id: int, as_of) -> DataFrame:
@@ -91,9 +94,11 @@ def _dead_letters(candidates: DataFrame, pipeline: EntityPipeline, order: tuple[
         F.lit(None).cast("timestamp").alias("reprocessed_at")), [*order], F.lit(first_id), "rejection_id")
 
 
-def _staged_rows(mapped: DataFrame, first_id: int, batch_id: str, mode: str, as_of,
-                 order: tuple[str, ...] = ("c_custkey",)) -> DataFrame:
-    numbered = dense_numbers(mapped, [*order], F.lit(first_id), "staging_id")
+def _staged_rows(mapped: DataFrame, first_id: int, batch_id: str, mode: str, as_of) -> DataFrame:
+    return _staging_columns(dense_numbers(mapped, ["c_custkey"], F.lit(first_id), "staging_id"), batch_id, mode, as_of)
+
+
+def _staging_columns(numbered: DataFrame, batch_id: str, mode: str, as_of) -> DataFrame:
     return numbered.select("staging_id", "subtype", "source", "source_ref", "canonical_name", "context",
                            F.lit(batch_id).alias("batch_id"), "partition_key", F.lit(mode).alias("mode"),
                            as_of.alias("ingested_at"), F.lit(None).cast("timestamp").alias("promoted_at"),
@@ -107,53 +112,47 @@ def _log_rows(rows: DataFrame, first_id: int, as_of) -> DataFrame:
                            "metadata", as_of.alias("created_at"))
 
 
-def _stamp(base: DataFrame, answered: DataFrame, ts) -> DataFrame:
-    """Staging rows with answered rows stamped and their last_error set from the answer."""
-    hits = answered.select("staging_id", F.col("last_error").alias("_err"), F.lit(True).alias("_hit"))
-    return (base.join(hits, "staging_id", "left")
-            .withColumn("promoted_at", F.when(F.col("_hit"), ts).otherwise(F.col("promoted_at")))
-            .withColumn("last_error", F.when(F.col("_hit"), F.col("_err")).otherwise(F.col("last_error")))
-            .drop("_err", "_hit"))
-
-
 def _batches(rows: DataFrame) -> list[str]:
     """The staging batches ``rows`` belong to (one id per batch reaches the driver)."""
     return [r.batch_id for r in rows.select("batch_id").distinct().collect()]
 
 
 def _promote(wh: Warehouse, run_id: str, considered: DataFrame, ts,
-             new_rows: DataFrame | None = None, pipeline: str = M.PIPELINE_NAME) -> tuple[int, int]:
-    """Promote the pending initial rows of ``considered``; write staging, entities and markers.
+             new: bool = False, pipeline: str = M.PIPELINE_NAME) -> tuple[int, int]:
+    """Promote ``considered``, all pending initial rows of their batches with their ``context_kind``; write staging, entities and markers.
 
     Identities live in their hash bucket, so only the buckets of the considered rows are read and
     only buckets that gain entities are rewritten; only the batches with answered rows are
-    rewritten in staging. ``new_rows`` are staged rows not yet in the staging table.
+    rewritten in staging. ``new`` rows are not yet in the staging table. New object ids follow the staging order, with
+    gaps where a row inserts nothing.
     """
-    considered = materialize(considered.where((F.col("mode") == S.INITIAL)
-                                              & F.col("promoted_at").isNull()))
     store = wh.entity_table(wh.touched_buckets(considered))
-    outcomes = wh.write(run_id, "promote_outcomes", S.promote_outcomes(considered, store))
-    answered = outcomes.where(F.col("outcome").isin("rejected", "inserted", "skipped"))
-    base = wh.staging_table(_batches(answered))
-    if new_rows is not None:
-        base = base.unionByName(new_rows.select(*base.columns))
-    inserted = outcomes.where(F.col("outcome") == "inserted")
-    gaining = wh.touched_buckets(inserted)
+    outcomes = wh.write(run_id, "promote_outcomes", S.promote_outcomes(considered.drop("context"), store))
+    answered = F.col("outcome").isin("rejected", "inserted", "skipped")
+    # The rows with their contexts meet only the outcomes of those that insert nothing, mostly few.
+    idle = outcomes.where(F.col("outcome") != "inserted").select("staging_id", "outcome", F.col("last_error").alias("_error"))
+    some, others = split_by_keys(considered, idle, ["staging_id"])
+    resolved = some.join(idle, "staging_id", "left").unionByName(others, allowMissingColumns=True) \
+        .withColumn("outcome", F.coalesce("outcome", F.lit("inserted"))).withColumn("last_error", F.col("_error"))
+    gaining = wh.touched_buckets(outcomes.where(F.col("outcome") == "inserted"))
     if gaining:
-        top = wh.max_object_id()
-        new_entities = dense_numbers(inserted.select(*U.IDENTITY, "source", "source_ref", "context"),
-                                     U.IDENTITY, F.lit((top if top is not None else -1) + 1), "object_id")
-        table = wh.entity_table(gaining).unionByName(new_entities.select(
-            "object_id", *U.IDENTITY, "source", "source_ref", "context",
-            ts.alias("created_at"), ts.alias("updated_at")))
-        wh.write_entities(run_id, table)
+        top, first = wh.max_object_id(), outcomes.agg(F.min("staging_id")).first()[0]
+        new_id = F.col("staging_id") + F.lit((top if top is not None else -1) + 1 - first)
+        wh.write_entities(run_id, wh.entity_table(gaining).unionByName(resolved.where(F.col("outcome") == "inserted").select(
+            new_id.alias("object_id"), *U.IDENTITY, "source", "source_ref", "context",
+            ts.alias("created_at"), ts.alias("updated_at"))))
     first_rows = outcomes.groupBy("batch_id").agg(F.min("staging_id").alias("first_row"))
     markers = load_markers(outcomes, pipeline).join(first_rows, "batch_id").withColumnRenamed("first_row", "seq")
     log = _log_rows(markers.select(
         "change_type", "subject_id", "seq",
         F.to_json(F.struct("pipeline_name", "batch_id", "inserted_count", "rejected_count"))
         .alias("metadata")), _next_ids(wh.table("change_log"), "log_id"), ts)
-    wh.write_staging(run_id, _stamp(base, answered, ts))
+    batches = _batches(outcomes.where(answered))
+    settled = wh.staging_table(batches)
+    if not new:
+        settled = settled.where(~F.coalesce(S.unpromoted(), F.lit(False)))
+    stamped = resolved.where(F.col("batch_id").isin(batches)).withColumn("promoted_at", F.when(answered, ts))
+    wh.write_staging(run_id, settled.unionByName(stamped.select(*settled.columns)))
     wh.write(run_id, "change_log", log)
     counts = outcomes.agg(F.count_if(F.col("outcome") == "inserted").alias("i"),
                           F.count_if(F.col("outcome") == "rejected").alias("r")).first()
@@ -171,15 +170,17 @@ def _drain(wh: Warehouse, run_id: str, to_drain: DataFrame, ts) -> tuple[int, in
 
 def _apply(wh: Warehouse, run_id: str, rows: DataFrame, ts, against_merged: bool = False) -> DataFrame:
     """Apply staged rows to the entity table and log the changes; returns the outcomes."""
-    rows = materialize(rows)
     touched = wh.touched_buckets(rows)
-    store = wh.entity_table(touched)
+    # Most entities are not among the rows; they are written again as they are, without a join.
+    store, others = split_by_keys(wh.entity_table(touched), rows, U.IDENTITY)
+    store = materialize(store)
     outcomes = wh.write(run_id, "drain_outcomes", S.apply_rows(rows, store, against_merged=against_merged))
     finals = U.touched_finals(outcomes.where(F.col("outcome") != U.REJECTED), "staging_id")
     top = wh.max_object_id()
-    table = U.apply_to_table(store, finals, ts, first_new_id=(top if top is not None else -1) + 1)
-    written = wh.write_entities(run_id, table.drop("touched")) if touched else store
-    wh.write(run_id, "change_log", _log_rows(change_log_rows(outcomes, written).withColumn("seq", F.col("staging_id")),
+    table = materialize(U.apply_to_table(store, finals, ts, first_new_id=(top if top is not None else -1) + 1))
+    if touched:
+        wh.write_entities(run_id, table.drop("touched").unionByName(others))
+    wh.write(run_id, "change_log", _log_rows(change_log_rows(outcomes, table).withColumn("seq", F.col("staging_id")),
                                              _next_ids(wh.table("change_log"), "log_id"), ts))
     return outcomes
 
@@ -227,14 +228,14 @@ def run_initial_load(spark: SparkSession, source: str, wh: Warehouse, run_id: st
         order = pipeline.source.order
         candidates = _read_source(wh, run_id, pipeline.source.everything(spark, source), pipeline)
         read = candidates.agg(F.count(F.lit(1)).alias("rows"), F.count("mapping_error").alias("failed")).first()
-        batch = wh.write(run_id, "staged_batch", _staged_rows(
-            _mapped(candidates, pipeline, order), wh.next_staging_id(), batch_id, S.INITIAL, ts, order))
+        batch = wh.write(run_id, "staged_batch", S.with_context_kind(
+            _staged_batch(candidates, pipeline, order, wh.next_staging_id(), batch_id, S.INITIAL, ts)))
         staged = batch.count()
         if staged + read["failed"] != read["rows"]:
             raise CountsDiffer(f"batch {batch_id}: {staged} rows staged and {read['failed']} failed of {read['rows']}")
         if staged < least:
             raise GateFailed(f"batch {batch_id} staged {staged} rows, below the minimum {least}")
-        inserted, rejected = _promote(wh, run_id, batch, ts, new_rows=batch, pipeline=pipeline.name)
+        inserted, rejected = _promote(wh, run_id, batch, ts, new=True, pipeline=pipeline.name)
         return watermark, inserted, rejected
 
     _run(wh, run_id, S.INITIAL, batch_id, ts, body, pipeline=pipeline.name)
@@ -260,8 +261,8 @@ def run_incremental_sync(spark: SparkSession, source: str, wh: Warehouse, run_id
         watermark = pipeline.source.watermark(spark, source)
         order = pipeline.source.change_order
         candidates = _read_source(wh, run_id, pipeline.source.changes(spark, source, bound, lookback_seconds), pipeline)
-        batch = wh.write_staging(run_id, _staged_rows(
-            _mapped(candidates, pipeline, order), wh.next_staging_id(), batch_id, S.INCREMENTAL, ts, order), pending=True)
+        batch = wh.write_staging(run_id, _staged_batch(
+            candidates, pipeline, order, wh.next_staging_id(), batch_id, S.INCREMENTAL, ts), pending=True)
         if fail_after_staging:
             raise InjectedFailure("failure injected after staging")
         created_or_updated, rejected = _drain(wh, run_id, batch, ts)
@@ -284,7 +285,7 @@ def run_promote(spark: SparkSession, wh: Warehouse, run_id: str | None = None,
     ts = F.lit(as_of).cast("timestamp")
 
     def body():
-        inserted, rejected = _promote(wh, run_id, wh.staging_table(), ts)
+        inserted, rejected = _promote(wh, run_id, materialize(S.with_context_kind(wh.staging_table().where(S.unpromoted()))), ts)
         return None, inserted, rejected
 
     _run(wh, run_id, S.INITIAL, f"promote-{run_id}", ts, body, pipeline=UPKEEP_PIPELINE)
@@ -317,7 +318,7 @@ def run_replay(spark: SparkSession, wh: Warehouse, rows: DataFrame, run_id: str
     ts = F.lit(as_of).cast("timestamp")
 
     def body():
-        return None, *_changed_and_rejected(_apply(wh, run_id, rows, ts, against_merged=True))
+        return None, *_changed_and_rejected(_apply(wh, run_id, materialize(rows), ts, against_merged=True))
 
     _run(wh, run_id, S.INCREMENTAL, f"replay-{run_id}", ts, body, pipeline=UPKEEP_PIPELINE)
     return run_id

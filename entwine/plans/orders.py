@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entwine.functions.values import iso_midnight, iso_millis, watermark_text
+from entwine.operators.key_filter import split_by_keys
 from entwine.operators.mapping import context_json
 from entwine.operators.warehouse import Warehouse
 from entwine.plans import jobs
@@ -65,8 +66,9 @@ def stored_orders(warehouse: Warehouse) -> DataFrame:
     """Each order of the warehouse with its document, the mode of the run that created it and how often it was updated."""
     log = warehouse.table("change_log").where(F.col("subject_id").isNotNull()).groupBy("subject_id").agg(
         F.count_if(F.col("change_type") == "created").alias("created"), F.count_if(F.col("change_type") == "updated").alias("updates"))
-    entities = warehouse.entity_table().where(F.col("subtype") == SUBTYPE)
-    return entities.join(log, F.col("object_id") == F.col("subject_id"), "left").select(
+    log = log.withColumnRenamed("subject_id", "object_id")
+    logged, others = split_by_keys(warehouse.entity_table().where(F.col("subtype") == SUBTYPE), log, ["object_id"])
+    return logged.join(log, "object_id", "left").unionByName(others, allowMissingColumns=True).select(
         "source_ref", "canonical_name", "context", F.when(F.col("created") > 0, "incremental").otherwise("initial").alias("loaded_by"),
         F.coalesce("updates", F.lit(0).cast("bigint")).alias("updates"))
 
