@@ -59,10 +59,13 @@ class VersionedPartitions:
 
     # ---- reading -----------------------------------------------------------------------------
 
-    def _current(self, committed: list[int]) -> dict[str, int]:
+    def _current(self, committed: list[int], wanted: set[str] | None = None) -> dict[str, int]:
         latest: dict[str, int | None] = {}
         for epoch in sorted(committed):
-            for name in _children(self.spark, f"{self.root}/epoch={epoch}"):
+            folder = f"{self.root}/epoch={epoch}"
+            # Buckets are few, but a table may hold any number of other partitions, so only the wanted ones are looked up.
+            listed = wanted is None or self.key is not None
+            for name in _children(self.spark, folder) if listed else [n for n in wanted if _exists(self.spark, f"{folder}/{n}")]:
                 if name.startswith(f"{self.column}="):
                     latest[name] = epoch
             removed = f"{self.root}/_removed/epoch={epoch}"
@@ -73,15 +76,17 @@ class VersionedPartitions:
 
     def read(self, committed: list[int], schema, values: list | None = None) -> DataFrame:
         """The current rows, or those of the given partition values."""
-        current = self._current(committed)
-        if values is not None:
-            wanted = {self._dir(v) for v in values}
+        wanted = None if values is None else {self._dir(v) for v in values}
+        current = self._current(committed, wanted)
+        if wanted is not None:
             current = {n: e for n, e in current.items() if n in wanted}
         paths = [f"{self.root}/epoch={e}/{n}" for n, e in sorted(current.items())]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
-        return df.select(*schema.fieldNames())
+        return self._files(paths, schema)
+
+    def _files(self, paths: list[str], schema) -> DataFrame:
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths).select(*schema.fieldNames())
 
     def touched(self, rows: DataFrame) -> list:
         """The partition values of ``rows`` (one value per partition reaches the driver)."""
@@ -123,7 +128,7 @@ class VersionedPartitions:
         """Write, read the written partitions back, and record the new running maximum id."""
         before = self.max_id(committed)
         self.write(table, epoch, removed, replace)
-        written = self.read([epoch], schema)
+        written = self._files([f"{self.root}/epoch={epoch}"], schema)
         top = written.agg(F.max(self.id_column)).first()[0] if self.id_column else None
         values = [v for v in (before, top) if v is not None]
         self.record_max_id(epoch, max(values) if values else None, replace)

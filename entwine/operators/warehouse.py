@@ -111,16 +111,19 @@ class Warehouse:
         return self._seed_table(name).select(*columns).schema
 
     def _seeded(self) -> None:
-        """Bucket the seed's entities and partition its staging rows once (epoch -1)."""
+        """Bucket the seed's entities and partition its staging rows and dead letters once (epoch -1).
+
+        The rows of a batch are brought together first: else every task writes a file for every batch, and both grow with the tables.
+        """
         if not self.entities.written(SEED_EPOCH):
             seed = self._seed_table("entity_store").select(*ENTITY_COLUMNS)
             self.entities.write_tracked(seed, SEED_EPOCH, [], seed.schema)
         if not self.staging.written(SEED_EPOCH):
             seed = self._seed_table(self.staging_name).select(*STAGING_COLUMNS)
-            self.staging.write_tracked(seed, SEED_EPOCH, [], seed.schema)
+            self.staging.write_tracked(seed.hint("rebalance", "batch_id"), SEED_EPOCH, [], seed.schema)
         if not self.letters.written(SEED_EPOCH):
             seed = self._seed_table("dead_letter").select(*LETTER_COLUMNS)
-            self.letters.write_tracked(seed, SEED_EPOCH, [], seed.schema)
+            self.letters.write_tracked(seed.hint("rebalance", "batch_id"), SEED_EPOCH, [], seed.schema)
 
     def entity_table(self, buckets: list[int] | None = None) -> DataFrame:
         """The current entity table, or only the given buckets of it."""
