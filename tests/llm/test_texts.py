@@ -211,6 +211,14 @@ def test_quality_on_held_out_labels(spark, labelled):
     assert np.mean(good) > 0.99 and np.mean(bad) < 0.1
 
 
+def test_each_text_is_judged_once_when_documents_are_filtered(spark):
+    docs = documents(spark, [(i, f"some plain text number {i}") for i in range(20)])
+    judged = judge_quality(docs, spark.createDataFrame([(i, i % 2) for i in range(9)], "doc_id long, quality int"))
+    for kept in ("judged.kept", "judged.evidence > 0.1"):
+        plan = judged.where(kept).select("doc_id", "text")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
+
+
 def test_toxicity_on_held_out_labels(spark, labelled):
     rows = queries.toxic_documents(spark, labelled[2]).where("held_out").join(labelled[1], "doc_id").collect()
     assert np.mean([r.predicted for r in rows if r.toxic]) > 0.8
